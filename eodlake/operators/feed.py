@@ -84,12 +84,12 @@ def merge_candidates(*tables: DataFrame) -> DataFrame:
     return union.groupBy("ticker", "date").agg(F.max("bar").alias("bar"))
 
 
-def finalize_bars(candidates: DataFrame) -> DataFrame:
-    """Round the winning values into the price-table layout."""
+def bar_columns() -> list[Column]:
+    """The price-table columns of a candidate's winning delivery, rounded."""
     close = rnd("bar.close", 4)
     volume = round_volume("bar.volume")
-    return candidates.select(
-        "date", "ticker",
+    return [
+        F.col("date"), F.col("ticker"),
         rnd("bar.open", 4).alias("open"),
         rnd("bar.high", 4).alias("high"),
         rnd("bar.low", 4).alias("low"),
@@ -97,7 +97,12 @@ def finalize_bars(candidates: DataFrame) -> DataFrame:
         volume.alias("volume"),
         rnd("bar.adj_close", 4).alias("adjusted_close"),
         rnd(close * volume, 2).alias("traded_value"),
-    )
+    ]
+
+
+def finalize_bars(candidates: DataFrame) -> DataFrame:
+    """Round the winning values into the price-table layout."""
+    return candidates.select(*bar_columns())
 
 
 def build_price_panel(feed: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -304,3 +309,48 @@ def merge_feed_into_prices(prices: DataFrame, bars: DataFrame) -> DataFrame:
         keys, (target["_k"] == keys["_k_ticker"]) & (target["date"] == keys["_k_date"]), "left_anti"
     ).drop("_k")
     return kept.unionByName(bars.select(*PRICE_COLUMNS))
+
+
+WIDE_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
+
+
+def unpivot_feed(
+    wide: DataFrame, date_column: str = "date", separator: str = "_", ticker_level: str = "first"
+) -> DataFrame:
+    """Reshape a wide download (one column per ticker and field) into one row per ticker and session.
+
+    Column names join the two header levels with ``separator``; the ticker is the
+    ``first`` or ``last`` level. All tickers are reshaped at once with ``inline`` over
+    an array of structs, a narrow transformation without a shuffle; a ticker with
+    no value on a date yields no row. Values stay as delivered.
+    """
+    if ticker_level not in ("first", "last"):
+        raise ValueError("ticker_level must be 'first' or 'last'")
+    by_ticker: dict[str, dict[str, str]] = {}
+    for name in wide.columns:
+        if name == date_column:
+            continue
+        if ticker_level == "first":
+            ticker, _, field = name.partition(separator)
+        else:
+            field, _, ticker = name.rpartition(separator)
+        field = _normalise_name(field)
+        if field == "adj close":
+            field = "adj_close"
+        if field in WIDE_FIELDS and ticker:
+            by_ticker.setdefault(ticker, {})[field] = name
+    if not by_ticker:
+        raise ValueError("no ticker columns found in the wide frame")
+    entries = []
+    for ticker, fields in sorted(by_ticker.items()):
+        values = [
+            (F.col(f"`{fields[f]}`").cast("string") if f in fields else F.lit(None).cast("string")).alias(f)
+            for f in WIDE_FIELDS
+        ]
+        entries.append(F.struct(F.lit(ticker).alias("ticker"), F.col(f"`{date_column}`").cast("string").alias("date"), *values))
+    long = wide.select(F.inline(F.array(*entries)))
+    present = None
+    for f in WIDE_FIELDS:
+        cond = F.col(f).isNotNull()
+        present = cond if present is None else present | cond
+    return long.filter(present)

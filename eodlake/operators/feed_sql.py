@@ -7,7 +7,7 @@ BUILD_PRICE_PANEL_SQL = f"""WITH {VALID_BARS_CTE},
 SELECT * FROM bars"""
 
 PANEL_AS_OF_SQL = f"""WITH {VALID_BARS_CTE},
-cut AS (SELECT * FROM valid WHERE received_at <= TIMESTAMP '2024-01-01 00:00:00'),
+cut AS (SELECT * FROM feed_valid WHERE received_at <= TIMESTAMP '2024-01-01 00:00:00'),
 {bars_cte('cut')}
 SELECT * FROM bars"""
 
@@ -50,7 +50,7 @@ FEED_REVISIONS_SQL = f"""WITH {VALID_BARS_CTE},
 r AS (
   SELECT ticker, date, received_at, {rnd('open', 4)} AS open, {rnd('high', 4)} AS high, {rnd('low', 4)} AS low,
          {rnd('close', 4)} AS close, CAST(round_even(volume, 0) AS BIGINT) AS volume
-  FROM valid WHERE NOT starts_with(batch_file, 'intraday_poll')
+  FROM feed_valid WHERE NOT starts_with(batch_file, 'intraday_poll')
 ),
 g AS (
   SELECT ticker, date, CAST(count(*) AS BIGINT) AS deliveries,

@@ -219,7 +219,7 @@ FEED_PARSED_CTE = """parsed AS (
 )"""
 
 VALID_BARS_CTE = f"""{FEED_PARSED_CTE},
-valid AS (
+feed_valid AS (
   SELECT * FROM parsed
   WHERE ticker IS NOT NULL AND ticker <> '' AND date IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
     AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
@@ -227,7 +227,7 @@ valid AS (
 )"""
 
 
-def bars_cte(source: str = "valid") -> str:
+def bars_cte(source: str = "feed_valid") -> str:
     """One current bar per key from ``source``, rounded into the price-table layout."""
     return f"""ranked_bars AS (
   SELECT *, row_number() OVER (PARTITION BY ticker, date
