@@ -55,7 +55,6 @@ def momentum_factors(prices: DataFrame, liquidity_threshold: float = 20_000_000)
     traded_value = rnd(F.col("close") * F.col("volume"), 2)
     base = panel.select(
         "date", "ticker", "volume",
-        F.col("close").alias("_raw_close"),
         rnd("close", 4).alias("close"),
         traded_value.alias("traded_value"),
     )
@@ -67,13 +66,16 @@ def momentum_factors(prices: DataFrame, liquidity_threshold: float = 20_000_000)
         "date", "ticker", "close", "volume", "traded_value",
         F.when(full20, mean_value).alias("_avg_value"),
         F.when(full20, rounded_rolling_mean("traded_value", 2, 20, w)).alias("avg_traded_value_20d"),
-        (div("close", F.lag("close", 63).over(w)) - 1).alias("rs_63d"),
-        (div("close", F.lag("close", 126).over(w)) - 1).alias("rs_126d"),
+        F.lag("close", 63).over(w).alias("_close_63"),
+        F.lag("close", 126).over(w).alias("_close_126"),
         F.when(full20, mean_volume).alias("avg_volume_20d"),
         F.when(session >= 252, high_252).alias("high_close_252d"),
     )
     return (
-        out.withColumn("liquid", F.coalesce(F.col("_avg_value") >= F.lit(float(liquidity_threshold)), F.lit(False)))
+        out.withColumn("rs_63d", div("close", "_close_63") - 1)
+        .withColumn("rs_126d", div("close", "_close_126") - 1)
+        .drop("_close_63", "_close_126")
+        .withColumn("liquid", F.coalesce(F.col("_avg_value") >= F.lit(float(liquidity_threshold)), F.lit(False)))
         .withColumn(
             "volume_expansion",
             F.when(F.col("avg_volume_20d") != 0, F.col("volume") / F.col("avg_volume_20d")),

@@ -35,6 +35,10 @@ def coerce_panel(prices: DataFrame, required: list[str] | None = None) -> DataFr
     unknown = [c for c in required if c not in prices.columns]
     if unknown:
         raise ValueError(f"unknown required columns: {', '.join(unknown)}")
+    # Plain IS NOT NULL tests on the stored columns reach the Parquet scan; the
+    # derived checks (NaN, upper-casing) follow on the projected values.
+    for c in required:
+        prices = prices.filter(F.col(c).isNotNull())
     cols = []
     for field in prices.schema.fields:
         name = field.name

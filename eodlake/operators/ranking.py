@@ -41,28 +41,31 @@ def cross_section_rank(prices: DataFrame, factor: str = "rs_126d") -> DataFrame:
     )
 
 
-def momentum_ranking(factors: DataFrame) -> DataFrame:
+def momentum_ranking(factors: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Rank liquid rows with all four factors per date by the weighted percentile score.
 
     Factors are computed on every row first, then filtered, so a ticker is ranked
     from its 252nd session at the earliest. The score terms are added left to right
-    in doubles; ``rank`` orders the unrounded score, then ticker.
+    in doubles; ``rank`` orders the unrounded score, then ticker. ``by`` (for example
+    a market or sector column carried by ``factors``) ranks each group's
+    cross-section separately and spreads one date over several partitions.
     """
+    groups = ["date", *(by or [])]
     eligible = factors.filter(
         F.col("liquid") & F.col("rs_63d").isNotNull() & F.col("rs_126d").isNotNull()
         & F.col("volume_expansion").isNotNull() & F.col("distance_52w_high").isNotNull()
     )
     score: Column | None = None
     for name, weight in SCORE_WEIGHTS:
-        term = F.lit(weight) * percentile(name)
+        term = F.lit(weight) * percentile(name, groups)
         score = term if score is None else score + term
     scored = eligible.withColumn("score", score)
-    order = Window.partitionBy("date").orderBy(
+    order = Window.partitionBy(*groups).orderBy(
         F.col("score").desc(), F.col("ticker").asc(), F.col("close").asc(), F.col("volume").asc()
     )
     ranked = scored.withColumn("rank", F.row_number().over(order).cast("long"))
     return ranked.select(
-        "date", "ticker",
+        "date", *(by or []), "ticker",
         rnd("close", 4).alias("close"),
         F.col("avg_traded_value_20d"),
         "liquid",

@@ -22,8 +22,8 @@ UNAVAILABLE = "REGIME_UNAVAILABLE"
 def daily_equal_weight_return(prices: DataFrame) -> DataFrame:
     """Per panel date, the mean of the finite daily returns of all rows (0 when none), unrounded."""
     panel = coerce_panel(prices.select("date", "ticker", "close", "volume"), PANEL_REQUIRED)
-    ret = div("close", F.lag("close", 1).over(ticker_window())) - 1
-    rows = panel.select("date", ret.alias("r"))
+    prev = panel.select("date", "close", F.lag("close", 1).over(ticker_window()).alias("prev_close"))
+    rows = prev.select("date", (div("close", "prev_close") - 1).alias("r"))
     return rows.groupBy("date").agg(
         F.coalesce(F.avg(F.when(is_finite("r"), F.col("r"))), F.lit(0.0)).alias("equal_weight_return")
     )

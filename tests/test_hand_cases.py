@@ -199,3 +199,15 @@ def test_small_counts_are_exact(spark):
     df = spark.createDataFrame(rows, "date date, ticker string")
     row = coverage.approx_daily_ticker_count(df).collect()[0]
     assert (row.exact_rows, row.approx_tickers) == (200, 100)
+
+
+def test_ranking_by_market_ranks_each_market_separately(spark, data_root):
+    from eodlake.sources.tables import read_prices
+
+    prices = read_prices(spark, f"{data_root}/sf0.01")
+    factors = indicators.momentum_factors(prices).withColumn("market", F.substring_index("ticker", ".", -1))
+    ranked = ranking.momentum_ranking(factors, by=["market"])
+    per = ranked.groupBy("date", "market").agg(F.count("*").alias("n"), F.max("rank").alias("m"))
+    assert per.filter(F.col("n") != F.col("m")).count() == 0
+    whole = ranking.momentum_ranking(indicators.momentum_factors(prices))
+    assert ranked.count() == whole.count()
