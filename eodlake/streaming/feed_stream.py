@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eodlake.functions.expressions import clean_ticker, parse_decimal, parse_iso_date, rnd, round_volume
-from eodlake.operators import adjustments, indicators, regime
+from eodlake.operators import adjustments
 from eodlake.operators.feed import bar_columns, candidate, merge_candidates, quarantine_feed_rows, valid_bars
 from eodlake.sources.storage import commit_version, path_exists, read_latest
 from eodlake.sources.tables import FEED_SCHEMA, PRICE_COLUMNS, as_instant
@@ -265,17 +265,25 @@ def stream_market_regime(
 ) -> StreamingQuery:
     """Maintain prices and relabel the daily market regime after every micro-batch.
 
-    The regime table is a snapshot per micro-batch (``v=<batch_id + 1>``); a replayed
-    micro-batch rewrites its own snapshot from the same prices.
+    Only the touched tickers' contributions from their first changed session, and
+    the sums of the dates those contributions fall on, are recomputed (see
+    ``regime_state``); the regime is then relabelled from the one-row-per-date
+    series and stored as snapshot ``v=<batch_id + 1>``, which a replayed micro-batch
+    rewrites identically.
     """
+    from eodlake.streaming import regime_state
+
     root = out_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _quarantine(batch, batch_id, f"{root}/quarantine")
-        upsert_price_batch(batch, f"{root}/prices")
-        prices = read_stream_prices(spark, f"{root}/prices")
-        labels = regime.market_regime(prices, indicators.sma200(prices))
-        commit_version(labels, f"{root}/regime", version=batch_id + 1)
+        changed = upsert_price_batch(batch, f"{root}/prices")
+        if changed.isEmpty():
+            return
+        prices = spark.read.schema(PRICE_STATE_SCHEMA).parquet(f"{root}/prices")
+        dates = regime_state.refresh_contributions(prices, changed, f"{root}/contributions")
+        daily = regime_state.refresh_daily(spark, f"{root}/contributions", dates, f"{root}/daily", batch_id)
+        commit_version(regime_state.regime_from_daily(daily), f"{root}/regime", version=batch_id + 1)
 
     return _start(landed_feed_stream(spark, landing_glob, files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 

@@ -79,6 +79,11 @@ def test_regime_stream_equals_batch(spark, scratch):
     fs.run_to_end(fs.stream_market_regime(spark, f"{scratch}/land/*", f"{scratch}/out"))
     _land(spark, rows[300:], f"{scratch}/land/b")
     fs.run_to_end(fs.stream_market_regime(spark, f"{scratch}/land/*", f"{scratch}/out"))
+    # A late revision deep into one history is recomputed from a bounded look-back.
+    late = _rows("AAA", [round(100 * 1.001 ** i, 4) for i in range(226)], delay=30, bump=5.0)[225:]
+    _land(spark, late, f"{scratch}/land/c")
+    fs.run_to_end(fs.stream_market_regime(spark, f"{scratch}/land/*", f"{scratch}/out"))
+    rows = rows + late
     from eodlake.operators import indicators, regime
 
     bars = feed.build_price_panel(landed_rows(spark, rows))
