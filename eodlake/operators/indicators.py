@@ -2,9 +2,9 @@
 
 All trailing windows include the current session and give no value until they are
 full; a ``row_number() >= n`` guard enforces that, because Spark would otherwise
-aggregate a partial frame. Every factor uses the same window specification (ticker,
-ordered by date, close, volume), so the plan has one shuffle and one sort by ticker
-for all of them.
+aggregate a partial frame. Every factor uses the same window specification (a
+ticker's sessions ordered by date, close, volume; see ``series`` for how a very
+large ticker is split), so the plan has one shuffle and one sort for all of them.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.functions.expressions import div, rnd, rounded_rolling_mean, scaled_rolling_mean
-from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel, momentum_panel, ticker_window
+from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel, momentum_panel
+from eodlake.operators.series import series_window, session_frames, session_number
 
 
-def sma200(prices: DataFrame, window: int = 200) -> DataFrame:
+def sma200(prices: DataFrame, window: int = 200, hot_rows: int | None = None) -> DataFrame:
     """Moving average of close over ``window`` sessions and whether the close is above it.
 
     Warm-up sessions are left out. The mean is summed over exact scaled integers, so
@@ -27,14 +28,15 @@ def sma200(prices: DataFrame, window: int = 200) -> DataFrame:
         raise ValueError(f"window must be positive, got {window!r}")
     n = int(window)
     panel = coerce_panel(prices.select("date", "ticker", "close", "volume"), PANEL_REQUIRED)
-    w = ticker_window()
-    rows = panel.select(
-        "date", "ticker", "close",
-        F.row_number().over(w).alias("_session"),
+    frames = session_frames(panel, lookback=n - 1, hot_rows=hot_rows)
+    w = series_window()
+    rows = frames.select(
+        "date", "ticker", "close", "_own",
+        session_number().alias("_n"),
         rounded_rolling_mean("close", 4, n, w).alias("_sma"),
     )
     close = rnd("close", 4)
-    return rows.filter(F.col("_session") >= n).select(
+    return rows.filter(F.col("_own") & (F.col("_n") >= n)).select(
         "date", "ticker",
         close.alias("close"),
         F.col("_sma").alias("sma200"),
@@ -42,7 +44,9 @@ def sma200(prices: DataFrame, window: int = 200) -> DataFrame:
     )
 
 
-def momentum_factors(prices: DataFrame, liquidity_threshold: float = 20_000_000) -> DataFrame:
+def momentum_factors(
+    prices: DataFrame, liquidity_threshold: float = 20_000_000, hot_rows: int | None = None
+) -> DataFrame:
     """Liquidity and the four unrounded momentum factors for every panel row.
 
     Columns: date, ticker, close (rounded to 4), volume, traded_value, the unrounded
@@ -50,11 +54,11 @@ def momentum_factors(prices: DataFrame, liquidity_threshold: float = 20_000_000)
     volume_expansion, high_close_252d and distance_52w_high.
     """
     panel = momentum_panel(prices)
-    w = ticker_window()
-    session = F.row_number().over(w)
+    w = series_window()
+    session = session_number()
     traded_value = rnd(F.col("close") * F.col("volume"), 2)
-    base = panel.select(
-        "date", "ticker", "volume",
+    base = session_frames(panel, lookback=251, hot_rows=hot_rows).select(
+        "date", "ticker", "volume", "_chunk", "_session", "_own",
         rnd("close", 4).alias("close"),
         traded_value.alias("traded_value"),
     )
@@ -63,7 +67,7 @@ def momentum_factors(prices: DataFrame, liquidity_threshold: float = 20_000_000)
     mean_volume = F.sum("volume").over(w.rowsBetween(-19, 0)) / F.lit(20.0)
     high_252 = F.max("close").over(w.rowsBetween(-251, 0))
     out = base.select(
-        "date", "ticker", "close", "volume", "traded_value",
+        "date", "ticker", "close", "volume", "traded_value", "_own",
         F.when(full20, mean_value).alias("_avg_value"),
         F.when(full20, rounded_rolling_mean("traded_value", 2, 20, w)).alias("avg_traded_value_20d"),
         F.lag("close", 63).over(w).alias("_close_63"),
@@ -72,7 +76,9 @@ def momentum_factors(prices: DataFrame, liquidity_threshold: float = 20_000_000)
         F.when(session >= 252, high_252).alias("high_close_252d"),
     )
     return (
-        out.withColumn("rs_63d", div("close", "_close_63") - 1)
+        out.filter(F.col("_own"))
+        .drop("_own")
+        .withColumn("rs_63d", div("close", "_close_63") - 1)
         .withColumn("rs_126d", div("close", "_close_126") - 1)
         .drop("_close_63", "_close_126")
         .withColumn("liquid", F.coalesce(F.col("_avg_value") >= F.lit(float(liquidity_threshold)), F.lit(False)))
