@@ -9,7 +9,7 @@ large ticker is split), so the plan has one shuffle and one sort for all of them
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.expressions import div, rnd, rounded_rolling_mean, scaled_rolling_mean
@@ -127,3 +127,35 @@ def distance_from_high(prices: DataFrame) -> DataFrame:
         "date", "ticker", "close", "high_close_252d",
         rnd("distance_52w_high", 6).alias("distance_52w_high"),
     )
+
+
+def max_drawdown(prices: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Per ticker, the largest fall of the close from its running peak, and when it bottomed.
+
+    The running peak is a running maximum over the ticker's sessions. For a ticker
+    split into year chunks the maximum of all earlier chunks is carried in from a
+    small per-chunk table, so the running maximum never needs the whole history in
+    one task. On a tie of drawdowns the earliest trough is reported.
+    """
+    panel = coerce_panel(prices.select("date", "ticker", "close", "volume"), PANEL_REQUIRED)
+    frames = session_frames(panel, lookback=0, hot_rows=hot_rows).filter(F.col("_own"))
+    running = F.max("close").over(series_window().rowsBetween(Window.unboundedPreceding, 0))
+    rows = frames.select("ticker", "_chunk", "date", "close", running.alias("_peak_in_chunk"))
+    chunk_max = rows.groupBy("ticker", "_chunk").agg(F.max("close").alias("_chunk_max"))
+    earlier = Window.partitionBy("ticker").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunk_max.withColumn("_carry", F.max("_chunk_max").over(earlier)).select("ticker", "_chunk", "_carry")
+    peaks = rows.join(carry, ["ticker", "_chunk"]).withColumn(
+        "peak_close", F.greatest(F.col("_peak_in_chunk"), F.coalesce(F.col("_carry"), F.col("_peak_in_chunk")))
+    )
+    drawdown = div("close", "peak_close") - 1
+    worst = peaks.select("ticker", "date", "peak_close", drawdown.alias("_dd")).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.min_by(F.struct("date", "peak_close", "_dd"), F.struct("_dd", "date")).alias("_w"),
+    )
+    return worst.select(
+        "ticker",
+        F.col("sessions").cast("long"),
+        rnd("_w._dd", 6).alias("max_drawdown"),
+        F.col("_w.date").alias("trough_date"),
+        rnd("_w.peak_close", 4).alias("peak_close"),
+    )

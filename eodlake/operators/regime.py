@@ -241,3 +241,19 @@ def regime_diagnostics(periods: DataFrame) -> DataFrame:
         F.count_if(is_p & d.between(1, 3)).cast("long").alias("very_short_regime_count_1_3_days"),
     )
     return row
+
+
+def breadth_by_sector(sma: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Breadth per sector and date; tickers without a sector (or unknown) form a NULL sector."""
+    sectors = instruments.select("ticker", "sector")
+    rows = sma.join(sectors, "ticker", "left")
+    grouped = rows.groupBy("sector", "date").agg(
+        F.countDistinct("ticker").alias("tickers_with_sma200"),
+        F.count_if(F.col("above_sma200") == 1).alias("tickers_above_sma200"),
+    )
+    return grouped.select(
+        "sector", "date",
+        F.col("tickers_with_sma200").cast("long"),
+        F.col("tickers_above_sma200").cast("long"),
+        rnd(F.col("tickers_above_sma200") / F.col("tickers_with_sma200"), 6).alias("breadth"),
+    )

@@ -19,6 +19,13 @@ SELECT i.market_code, s.date, CAST(count(DISTINCT s.ticker) AS BIGINT) AS ticker
 FROM sma s LEFT JOIN instruments i ON i.ticker = s.ticker
 GROUP BY i.market_code, s.date"""
 
+BREADTH_BY_SECTOR_SQL = f"""WITH {SMA_CTE}
+SELECT i.sector, s.date, CAST(count(DISTINCT s.ticker) AS BIGINT) AS tickers_with_sma200,
+       CAST(count_if(s.above_sma200 = 1) AS BIGINT) AS tickers_above_sma200,
+       {rnd('count_if(s.above_sma200 = 1) / count(DISTINCT s.ticker)', 6)} AS breadth
+FROM sma s LEFT JOIN instruments i ON i.ticker = s.ticker
+GROUP BY i.sector, s.date"""
+
 MARKET_REGIME_SQL = f"""WITH {REGIME_CTE}
 SELECT date, index_close, index_sma200, above_index_sma200, breadth, regime_valid, regime FROM regime"""
 
@@ -64,6 +71,7 @@ STATEMENTS = {
     "market_index": MARKET_INDEX_SQL,
     "market_breadth": MARKET_BREADTH_SQL,
     "breadth_by_market": BREADTH_BY_MARKET_SQL,
+    "breadth_by_sector": BREADTH_BY_SECTOR_SQL,
     "market_regime": MARKET_REGIME_SQL,
     "valid_regime_days": VALID_REGIME_DAYS_SQL,
     "regime_periods": REGIME_PERIODS_SQL,

@@ -275,6 +275,14 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return regime.market_breadth(_sma(spark, data_dir))
 
 
+def breadth_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regime.breadth_by_sector(_sma(spark, data_dir), read_named(spark, data_dir, "instruments"))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.max_drawdown(_prices(spark, data_dir))
+
+
 def breadth_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return regime.breadth_by_market(_sma(spark, data_dir), read_named(spark, data_dir, "instruments"))
 

@@ -64,3 +64,13 @@ def test_splitting_hot_tickers_by_year_changes_nothing(spark, data_root):
     assert same(indicators.sma200(prices, hot_rows=1), indicators.sma200(prices))
     assert same(indicators.momentum_factors(prices, hot_rows=1), indicators.momentum_factors(prices))
     assert same(regime.daily_equal_weight_return(prices, hot_rows=1), regime.daily_equal_weight_return(prices))
+
+
+def test_drawdown_with_split_tickers_matches_whole_history(spark, data_root):
+    from oracle_compare import canonical_rows
+
+    prices = read_prices(spark, f"{data_root}/odd")
+    whole = indicators.max_drawdown(prices)
+    split = indicators.max_drawdown(prices, hot_rows=1)
+    assert canonical_rows([tuple(r) for r in whole.collect()]) == canonical_rows([tuple(r) for r in split.collect()])
+    assert whole.filter(F.col("max_drawdown") > 0).count() == 0
