@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the adjustment audit (tests compare the operators with it)."""
+"""DuckDB check SQL for the adjustment audit (tests compare the operators with it)."""
 
 from eodlake.operators.sql_fragments import RETURNS_CTE, rnd
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for coverage reporting and research-list status."""
+"""DuckDB check SQL for coverage reporting and research-list status."""
 
 from eodlake.operators.adjustments_sql import TICKER_QUALITY_SQL
 

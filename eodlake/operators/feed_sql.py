@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the feed: parsing, the current-bar build, quarantine and monitoring."""
+"""DuckDB check SQL for the feed: parsing, the current-bar build, quarantine and monitoring."""
 
 from eodlake.operators.sql_fragments import FEED_PARSED_CTE, VALID_BARS_CTE, bars_cte, nn, rnd
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the moving average and the momentum factors."""
+"""DuckDB check SQL for the moving average and the momentum factors."""
 
 from eodlake.operators.sql_fragments import MOMENTUM_CTE, PANEL_CTE, SESSION_ORDER, SMA_CTE, div, rnd
 

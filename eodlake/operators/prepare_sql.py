@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for reading, coercing, cutting and selecting the price panel."""
+"""DuckDB check SQL for reading, coercing, cutting and selecting the price panel."""
 
 from eodlake.operators.sql_fragments import nn
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the quality report rows."""
+"""DuckDB check SQL for the quality report rows."""
 
 from eodlake.operators.adjustments_sql import SUSPICIOUS_MOVES_SQL
 from eodlake.operators.sql_fragments import nn, rnd

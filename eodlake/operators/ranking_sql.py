@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the cross-sectional ranking and its reviews."""
+"""DuckDB check SQL for the cross-sectional ranking and its reviews."""
 
 from eodlake.operators.adjustments_sql import TICKER_QUALITY_SQL
 from eodlake.operators.regime_sql import MARKET_REGIME_SQL

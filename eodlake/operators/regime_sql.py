@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the market index, breadth, regime and diagnostics."""
+"""DuckDB check SQL for the market index, breadth, regime and diagnostics."""
 
 from eodlake.operators.sql_fragments import BREADTH_CTE, INDEX_CTE, REGIME_CTE, SMA_CTE, rnd
 

@@ -1,4 +1,4 @@
-"""All DuckDB reference statements, keyed by the analytic they state."""
+"""All DuckDB check statements, keyed by the analytic they state."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL used to test the operators.
+"""Shared pieces of the DuckDB check SQL used to test the operators.
 
 The tables are registered as views under their own names (``eod_prices``,
 ``bar_feed`` ...). Spark orders NULLs first in ascending order, so the SQL says

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from eodlake.operators import adjustments, indicators, quality, ranking, regime
 from eodlake.operators.feed import build_price_panel, merge_feed_into_prices
 from eodlake.operators.prepare import clip_dates
+from eodlake.sources.storage import new_work_dir
 from eodlake.sources.tables import PRICE_COLUMNS, check_targets_absent, write_one, write_tables
 
 RESEARCH_TABLES = [
@@ -61,15 +62,15 @@ def sma200(prices: DataFrame, out_root: str, window: int = 200) -> dict[str, int
 def momentum_strategy(prices: DataFrame, out_root: str, liquidity_threshold: float = 20_000_000) -> dict[str, int]:
     """Write the liquidity and ranking tables; refuses if either exists.
 
-    The factors are written once as the liquidity table's source and the ranking
-    reads them back, so the per-ticker windows run once.
+    The factors are staged once in the shared work folder; the liquidity table and
+    the ranking both read them back, so the per-ticker windows run once.
     """
     spark = prices.sparkSession
     check_targets_absent(spark, [_target(out_root, "liquidity"), _target(out_root, "ranking")])
     factors = indicators.momentum_factors(prices, liquidity_threshold)
     counts = {}
     liquidity_cols = ["date", "ticker", "close", "volume", "traded_value", "avg_traded_value_20d", "liquid"]
-    staged = _target(out_root, "_factors")
+    staged = new_work_dir(spark, "momentum_factors")
     write_one(factors, staged, "replace")
     stored = spark.read.parquet(staged)
     counts["liquidity"] = write_one(stored.select(*liquidity_cols), _target(out_root, "liquidity"), "refuse")

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the streaming jobs' final tables.
+"""DuckDB check SQL for the streaming jobs' final tables.
 
 Once every landed row has arrived, each stream must equal a batch result over the
 price table built from the whole feed. A CTE named ``eod_prices`` holding that

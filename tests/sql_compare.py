@@ -1,4 +1,4 @@
-"""Run a DuckDB reference statement over the same Parquet tables and compare with a Spark result."""
+"""Run a DuckDB check statement over the same Parquet tables and compare with a Spark result."""
 
 from __future__ import annotations
 

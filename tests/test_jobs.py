@@ -9,7 +9,7 @@ from eodlake.operators import feed, indicators
 from eodlake.plans import jobs
 from eodlake.plans.incremental import FeedIngest, extend_sma200, merge_into_price_table
 from eodlake.sources.tables import read_feed, read_prices, write_table
-from oracle_compare import canonical_rows
+from sql_compare import canonical_rows
 
 
 def same_rows(a, b) -> bool:

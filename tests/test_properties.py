@@ -52,7 +52,7 @@ def test_appending_later_dates_keeps_earlier_rows(spark, data_root):
 
 def test_splitting_hot_tickers_by_year_changes_nothing(spark, data_root):
     from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel
-    from oracle_compare import canonical_rows
+    from sql_compare import canonical_rows
 
     prices = read_prices(spark, f"{data_root}/odd")
 
@@ -67,7 +67,7 @@ def test_splitting_hot_tickers_by_year_changes_nothing(spark, data_root):
 
 
 def test_drawdown_with_split_tickers_matches_whole_history(spark, data_root):
-    from oracle_compare import canonical_rows
+    from sql_compare import canonical_rows
 
     prices = read_prices(spark, f"{data_root}/odd")
     whole = indicators.max_drawdown(prices)

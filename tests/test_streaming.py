@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eodlake.operators import adjustments, feed
 from eodlake.streaming import feed_stream as fs
 from helpers import feed as landed_rows
-from oracle_compare import canonical_rows
+from sql_compare import canonical_rows
 
 T0 = dt.datetime(2021, 3, 1, 2, 0)
 
