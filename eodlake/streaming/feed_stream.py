@@ -95,8 +95,13 @@ def landed_feed_stream(spark: SparkSession, landing_glob: str, files_per_trigger
 
 
 def _overwrite_partitions(df: DataFrame, table_root: str, partition_col: str) -> None:
+    """Rewrite the partitions present in ``df``.
+
+    The ``rebalance`` hint lets adaptive execution keep each partition value in few
+    files while splitting an oversized one over several tasks.
+    """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .sortWithinPartitions(partition_col, "ticker")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
