@@ -57,10 +57,20 @@ def _audited(prices: DataFrame) -> DataFrame:
     return prices.select(*cols)
 
 
-def dataset_summary(prices: DataFrame) -> DataFrame:
-    rows = _audited(prices.select("date", "ticker"))
-    agg = rows.agg(
-        F.count(F.lit(1)).alias("issue_count"),
+def key_counts(prices: DataFrame) -> DataFrame:
+    """Rows per (date, upper-case ticker) key, NULL keys included.
+
+    The dataset summary, the ticker coverage and the duplicate check are all derived
+    from this one partially aggregated table, so the report shuffles the panel's
+    keys once and Spark reuses that exchange for the three of them.
+    """
+    return _audited(prices.select("date", "ticker")).groupBy("date", "ticker").agg(F.count(F.lit(1)).alias("n"))
+
+
+def dataset_summary(prices: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    keys = key_counts(prices) if keys is None else keys
+    agg = keys.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("issue_count"),
         F.countDistinct("date").alias("trading_day_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -73,10 +83,10 @@ def dataset_summary(prices: DataFrame) -> DataFrame:
     )
 
 
-def ticker_coverage(prices: DataFrame) -> DataFrame:
-    rows = _audited(prices.select("date", "ticker")).filter(F.col("ticker").isNotNull())
-    agg = rows.groupBy("ticker").agg(
-        F.countDistinct("date").alias("trading_day_count"),
+def ticker_coverage(prices: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    keys = key_counts(prices) if keys is None else keys
+    agg = keys.filter(F.col("ticker").isNotNull()).groupBy("ticker").agg(
+        F.count_if(F.col("date").isNotNull()).alias("trading_day_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
@@ -176,9 +186,9 @@ def ohlc_range_checks(prices: DataFrame) -> DataFrame:
     return _check_rows(prices, ("range",))
 
 
-def duplicate_keys(prices: DataFrame) -> DataFrame:
+def duplicate_keys(prices: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Rows whose (date, upper-case ticker) key occurs more than once; NULL keys equal each other."""
-    keys = _audited(prices.select("date", "ticker")).groupBy("date", "ticker").agg(F.count(F.lit(1)).alias("n"))
+    keys = key_counts(prices) if keys is None else keys
     repeated = keys.filter(F.col("n") > 1)
     agg = repeated.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("issue_count"),
@@ -223,11 +233,12 @@ def quality_report(prices: DataFrame, threshold: float = 0.15) -> tuple[DataFram
     require_columns(prices, AUDITED_COLUMNS, "price panel")
     _check_positive(threshold=threshold)
     moves = suspicious_moves(prices, threshold)
+    keys = key_counts(prices)
     report = (
-        dataset_summary(prices)
-        .unionByName(ticker_coverage(prices))
+        dataset_summary(prices, keys)
+        .unionByName(ticker_coverage(prices, keys))
         .unionByName(_check_rows(prices, ("missing", "nonpositive", "range")))
-        .unionByName(duplicate_keys(prices))
+        .unionByName(duplicate_keys(prices, keys))
         .unionByName(move_summary(moves, threshold))
     )
     return report, moves
