@@ -93,19 +93,26 @@ def split(texts: list[bytes | None], letters: Alphabet) -> Words:
     return Words(code, doc, start, end, text, first)
 
 
-def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of ``length`` consecutive words and the number of each window's first word.
-
-    Windows never reach into the next document.
-    """
-    n = len(words.code) - length + 1
-    if n <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    at = np.flatnonzero(words.doc[:n] == words.doc[length - 1 :])
+def prefixes(words: Words, length: int) -> Iterator[np.ndarray]:
+    """For 1, 2, ... ``length`` words: codes of the words from each place that has ``length`` words ahead."""
+    n = max(len(words.code) - length + 1, 0)
     code = np.zeros(n, dtype=np.uint64)
     for i in range(length):
         code = (code ^ words.code[i : i + n]) * _STEP
         code ^= code >> np.uint64(31)
+        yield code
+
+
+def window_starts(words: Words, length: int) -> np.ndarray:
+    """Words that start a window of ``length`` words within their document."""
+    n = max(len(words.code) - length + 1, 0)
+    return np.flatnonzero(words.doc[:n] == words.doc[length - 1 :][:n])
+
+
+def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of ``length`` consecutive words and the number of each window's first word."""
+    at = window_starts(words, length)
+    *_, code = prefixes(words, length)
     return code[at], at
 
 
