@@ -75,6 +75,20 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return table(_BASE), table(pow(_BASE, -1, 1 << 64))
 
 
+def byte_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums over byte values from which ``span_codes`` takes the code of any span."""
+    up, _ = _powers(max(22, int(len(values)).bit_length()))
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[: len(values)], out=total[1:])
+    return total
+
+
+def span_codes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Codes of byte spans; equal bytes have equal codes wherever they are."""
+    _, down = _powers(max(22, int(len(sums) - 1).bit_length()))
+    return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def split(texts: list[bytes | None], letters: Alphabet) -> Words:
     """Words of the texts; NULL counts as empty."""
     texts = [t or b"" for t in texts]
@@ -85,10 +99,7 @@ def split(texts: list[bytes | None], letters: Alphabet) -> Words:
     inside[first[1:] - 1] = False
     change = np.flatnonzero(np.diff(inside, prepend=False))
     start, end = change[::2], change[1::2]
-    up, down = _powers(max(22, int(len(text)).bit_length()))
-    total = np.zeros(len(text) + 1, dtype=np.uint64)
-    np.cumsum(letters.value[text] * up[: len(text)], out=total[1:])
-    code = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    code = span_codes(byte_sums(letters.value[text]), start, end)
     doc = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, first)))
     return Words(code, doc, start, end, text, first)
 
