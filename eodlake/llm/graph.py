@@ -23,7 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     tidy = lambda e: e.where("node > other").distinct()
     state = None
-    edges = tidy(edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")))
+    edges = tidy(edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))).checkpoint()
     while True:
         both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = _lowest(both).where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))
