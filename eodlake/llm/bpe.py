@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -30,12 +31,13 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Words kept with their ids in each worker process, about 100 MB.
-CACHED_PIECES = 600_000
+#: Words kept with their ids in each worker process, about 150 MB.
+CACHED_PIECES = 800_000
 #: Bytes; longer words are merged one by one with a queue, whose time grows evenly with length.
 LONG_WORD = 64
 _UNUSUAL_SPACE = re.compile(r"\s (?:\s|\Z)")
 _BEFORE_SPACED_WORD = re.compile(r"(?= (?!\s|\Z))")
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _NEVER = np.int64(1 << 40)
 _GAP = "Ā"
 
@@ -100,6 +102,7 @@ class Encoder:
                 self._automaton.add_word(self.piece[i].decode("latin-1"), i)
         self._automaton.make_automaton()
         self._known: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
 
     def _uncrossed(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
         """Whether no merge (of a rank under ``before``) joins bytes on both sides of the cut between a and b.
@@ -190,7 +193,7 @@ class Encoder:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         edges = np.zeros(len(words) + 1, dtype=np.int64)
         np.cumsum(sizes + 1, out=edges[1:])
-        found = np.array(list(self._automaton.iter_long(_GAP.join(words))), dtype=np.int64).reshape(-1, 2)
+        found = np.fromiter(chain.from_iterable(self._automaton.iter_long(_GAP.join(words))), np.int64).reshape(-1, 2)
         owner = np.searchsorted(edges, found[:, 0], side="right") - 1
         ids = found[:, 1]
         inner = np.flatnonzero(owner[1:] == owner[:-1])
@@ -207,10 +210,25 @@ class Encoder:
         return out
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
-        found = [(p,) if p[1:].isalpha() and p[0] == " " else PRE_TOKEN.findall(p) for p in pieces]
+        found = [PRE_TOKEN.findall(p) for p in pieces]
         words = list({w for f in found for w in f})
         known = dict(zip(words, self._words([w.encode().decode("latin-1") for w in words]), strict=True))
-        return [known[f[0]] if len(f) == 1 else b"".join([known[w] for w in f]) for f in found]
+        return [b"".join([known[w] for w in f]) for f in found]
+
+    def _learn(self, new: set[str]) -> None:
+        """Add pieces that follow a space to the cache. Most are a word with marks after it, which are separate pre-tokens."""
+        known = self._known
+        plain = {p for p in new if p.isalpha()}
+        bare = {p: p.rstrip(_MARKS) for p in new - plain}
+        marked = {p: word for p, word in bare.items() if word.isalpha()}
+        other = list(bare.keys() - marked.keys())
+        words = list(plain.union(w for w in marked.values() if w not in known))
+        known.update(zip(words, self._words([f" {w}".encode().decode("latin-1") for w in words]), strict=True))
+        known.update(zip(other, self._pieces([f" {p}" for p in other]), strict=True))
+        marks = {piece[len(word) :] for piece, word in marked.items()} - self._marks.keys()
+        self._marks.update(zip(marks, self._words(list(marks)), strict=True))
+        for piece, word in marked.items():
+            known[piece] = known[word] + self._marks[piece[len(word) :]]
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -228,8 +246,8 @@ class Encoder:
         rest = [c[1:] for c in cut]
         if len(self._known) > CACHED_PIECES:
             self._known.clear()
-        if new := list(set().union(*rest) - self._known.keys()):
-            self._known.update(zip(new, self._pieces([f" {p}" for p in new]), strict=True))
+            self._marks.clear()
+        self._learn(set().union(*rest) - self._known.keys())
         known = self._known.__getitem__
         out = [head + b"".join(map(known, r)) for head, r in zip(heads, rest, strict=True)]
         for i in np.flatnonzero(special):

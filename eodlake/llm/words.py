@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-BLOCK_BYTES = 2 << 20
+#: Text handled at once; arrays over it take about fifty times as much memory.
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -77,7 +78,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_sums(values: np.ndarray) -> np.ndarray:
     """Running sums over byte values from which ``span_codes`` takes the code of any span."""
-    up, _ = _powers(max(22, int(len(values)).bit_length()))
+    up, _ = _powers(max(21, int(len(values)).bit_length()))
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return total
@@ -85,7 +86,7 @@ def byte_sums(values: np.ndarray) -> np.ndarray:
 
 def span_codes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Codes of byte spans; equal bytes have equal codes wherever they are."""
-    _, down = _powers(max(22, int(len(sums) - 1).bit_length()))
+    _, down = _powers(max(21, int(len(sums) - 1).bit_length()))
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
 
 
