@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm.words import blocks
+from eodlake.llm.words import as_texts, blocks
 
 #: Pre-tokens of the byte-level vocabulary.
 PRE_TOKEN = regex.compile(
@@ -302,7 +302,7 @@ def round_trip(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text
             yield result
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(
+    return as_texts(docs, id=id_column, text=text_column).mapInPandas(
         digests, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, same boolean"
     ).withColumnRenamed("id", id_column)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eodlake.llm.bpe import text_blocks
 from eodlake.llm.toxicity import held_out
+from eodlake.llm.words import as_texts
 
 ORDER = 4
 #: Texts of each language that its model learns from, and as many that set its limit, on average.
@@ -142,7 +143,7 @@ def fit_languages(docs: DataFrame) -> Model:
     nats per character beyond which a text is rejected. Rows without text or language are
     left out; without any the model knows no language.
     """
-    docs = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    docs = as_texts(docs, doc_id="doc_id", text="text", lang="lang").where("text IS NOT NULL AND lang IS NOT NULL")
     totals = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
     languages = sorted(totals)
     if not languages:
@@ -208,7 +209,7 @@ def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colu
             yield pd.DataFrame({"id": rows["id"].array, "lang_pred": names[best], "score": chance, "rejected": far})
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(
+    return as_texts(docs, id=id_column, text=text_column).mapInPandas(
         identified, f"id {kind}, lang_pred string, score double, rejected boolean"
     ).withColumnRenamed("id", id_column)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.llm.graph import components
-from eodlake.llm.words import Alphabet, alphabet, blocks, mix, split, windows
+from eodlake.llm.words import Alphabet, alphabet, as_texts, blocks, mix, split, windows
 
 #: Chance that all bands miss a pair exactly at the threshold.
 MISSED = 1e-6
@@ -158,7 +158,7 @@ def near_duplicates(
     many different near copies takes time in proportion to the square of its size, spread
     over tasks; exact copies count once.
     """
-    own = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn(
+    own = as_texts(docs, id=id_column, text=text_column).withColumn(
         "row", F.xxhash64("id", "text")
     )
     signed = _signatures(own, shingle_words, threshold_percent / 100).checkpoint()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.llm.bpe import encoder, text_blocks, vocabulary_text
+from eodlake.llm.words import as_texts
 
 #: A piece before it gets its place: id, start, ids, tokens of its document.
 Piece = tuple[object, int, bytes, int]
@@ -113,7 +114,7 @@ def pack(
         yield placed(list(packer.close()))
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(
+    return as_texts(docs, id=id_column, text=text_column).mapInPandas(
         packed,
         f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     ).withColumnRenamed("id", id_column)

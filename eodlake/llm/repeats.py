@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm.words import Words, alphabet, blocks, covered, mix, prefixes, split, window_starts
+from eodlake.llm.words import Words, alphabet, as_texts, blocks, covered, mix, prefixes, split, window_starts
 
 #: Bytes of text whose suffixes make up one part of the tree.
-PART_BYTES = 12 << 20
+PART_BYTES = 8 << 20
 FEWEST_PARTS = 64
 _SUFFIXES = "part int, block long, ids binary, first binary, rows binary, place binary, code binary, known binary"
 
@@ -129,12 +129,11 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
         _numbers(ids, 8).view(np.int64)[np.searchsorted(_places_of(first), place, side="right") - 1]
         for ids, first, place in zip(rows["ids"], rows["first"], places, strict=True)
     ])
-    order = np.argsort(code)
-    node = np.flatnonzero(np.diff(code[order], prepend=~code[order[:1]])) if len(order) else order
-    later = np.zeros(len(code), dtype=bool)
-    if len(node):
-        smallest = np.repeat(np.minimum.reduceat(own[order], node), np.diff(node, append=len(order)))
-        later[order] = own[order] > smallest
+    order, later = np.argsort(code), np.zeros(len(code), dtype=bool)
+    if len(order):
+        code, own = code[order], own[order]
+        node = np.flatnonzero(np.diff(code, prepend=~code[:1]))
+        later[order] = own > np.repeat(np.minimum.reduceat(own, node), np.diff(node, append=len(order)))
     cuts = np.cumsum([len(p) for p in places])[:-1]
     found = [_rising(np.union1d(p[x], _places(k))) for p, x, k in zip(places, np.split(later, cuts), rows["known"], strict=True)]
     return pd.DataFrame({"block": rows["block"], "first": rows["first"].where(rows["rows"].notna()), "rows": rows["rows"], "place": found})
@@ -176,7 +175,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_column: str = "doc_id",
     whole numbers. Rows without an id stay whole and remove nothing, rows that share an id do
     not remove each other, and a NULL text stays NULL.
     """
-    own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
+    own = as_texts(docs, id=F.col(id_column).cast("long"), text=F.col(text_column).cast("binary"))
     own = own.withColumn("row", F.xxhash64("id", "text"))
     size = own.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(FEWEST_PARTS, -(-size // PART_BYTES))

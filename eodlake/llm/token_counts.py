@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.llm.bpe import Encoder, text_blocks, vocabulary_text
-from eodlake.llm.words import byte_sums, span_codes
+from eodlake.llm.words import as_texts, byte_sums, span_codes
 
 #: Bytes of a word that go into the trie; the rest of a longer word is counted by itself.
 TRIE_DEPTH = 64
@@ -127,7 +127,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
             })
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(
+    return as_texts(docs, id=id_column, text=text_column).mapInPandas(
         counted, f"id {kind}, n_tokens long, n_words long"
     ).withColumnRenamed("id", id_column)
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm.words import alphabet, blocks, mix, split
+from eodlake.llm.words import alphabet, as_texts, blocks, mix, split
 
 #: Labelled documents that a model learns from at most; also bounds what is sent to all tasks.
 TRAINING_DOCUMENTS = 20_000
@@ -127,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     )
-    sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    sample = as_texts(docs, doc_id="doc_id", text=F.col("text").cast("binary")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     counts = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     positive = sum(n for label, n in counts.items() if label)
     negative = sum(counts.values()) - positive
@@ -158,7 +158,7 @@ def score_toxicity(docs: DataFrame, model: Model, id_column: str = "doc_id", tex
                 "id": part["id"].array, "row": part["row"].array, "score": own.score(_presence(texts, own.term)).astype(float),
             })
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("row", F.xxhash64("id", "text"))
+    rows = as_texts(docs, id=id_column, text=text_column).withColumn("row", F.xxhash64("id", "text"))
     kind = rows.schema["id"].dataType.simpleString()
     return (
         rows.withColumn("text", F.col("text").cast("binary")).mapInPandas(scored, f"id {kind}, row long, score double")

@@ -12,6 +12,8 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Text handled at once; arrays over it take about fifty times as much memory.
 BLOCK_BYTES = 1 << 20
@@ -20,6 +22,16 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 
+def as_texts(docs: DataFrame, **columns: str | Column) -> DataFrame:
+    """Rows for Python tasks, under the names given.
+
+    Texts can be long, so from now on the session hands a thousand rows to Python at a time
+    instead of ten thousand. That bounds the memory of the tasks on both sides.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs.select(*((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()))
+
+
 class Alphabet(NamedTuple):
     """What each byte stands for, and which bytes end a word."""
 
