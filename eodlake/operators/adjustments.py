@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eodlake.functions.expressions import div, rnd
 from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel
-from eodlake.operators.series import series_window, session_frames, session_number
+from eodlake.operators.series import series_window, session_number
 
 
 def _check_positive(**params: float) -> None:
@@ -25,21 +25,19 @@ def _check_positive(**params: float) -> None:
             raise ValueError(f"{name} must be positive, got {value!r}")
 
 
-def with_session_returns(panel: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def with_session_returns(panel: DataFrame) -> DataFrame:
     """Add the session position, previous close and backward/forward returns to a coerced panel."""
     w = series_window()
     close = F.col("close")
-    frames = session_frames(panel, lookback=1, lookahead=3, hot_rows=hot_rows)
     return (
-        frames.withColumn("trading_index", (session_number() - 1).cast("long"))
+        panel.withColumn("trading_index", (session_number() - 1).cast("long"))
         .withColumn("prev_close", F.lag("close", 1).over(w))
         .withColumn("_next_1", F.lead("close", 1).over(w))
         .withColumn("_next_3", F.lead("close", 3).over(w))
-        .filter(F.col("_own"))
         .withColumn("daily_return", div(close, "prev_close") - 1)
         .withColumn("next_1d_return", div("_next_1", close) - 1)
         .withColumn("next_3d_return", div("_next_3", close) - 1)
-        .drop("_next_1", "_next_3", "_chunk", "_session", "_own")
+        .drop("_next_1", "_next_3")
     )
 
 

@@ -26,7 +26,13 @@ def monthly_coverage_rollup(prices: DataFrame) -> DataFrame:
         F.countDistinct("ticker").cast("long").alias("tickers"),
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
-    return grouped.select("market", "month", level.alias("level"), "rows", "tickers")
+    levels = grouped.select("market", "month", level.alias("level"), "rows", "tickers")
+    # an empty table has a grand total too
+    zero = prices.sparkSession.range(1).select(
+        *(F.lit(None).cast(levels.schema[c].dataType).alias(c) for c in ("market", "month")), F.lit(2).alias("level"),
+        F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("tickers"),
+    )
+    return levels.union(zero).groupBy("market", "month", "level").agg(F.max("rows").alias("rows"), F.max("tickers").alias("tickers"))
 
 
 def approx_daily_ticker_count(prices: DataFrame, lg_config_k: int = 14) -> DataFrame:

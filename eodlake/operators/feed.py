@@ -28,6 +28,12 @@ QUARANTINE_REASONS = [
 ]
 
 
+def _shares(text: str) -> Column:
+    """Volume as delivered; more shares than a 64-bit integer can count are no volume."""
+    shares = parse_decimal(text)
+    return F.when(F.abs(shares) < F.lit(2.0**63), shares)
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Type every landed row: trimmed upper-case ticker, ISO date, decimal prices; junk is NULL."""
     return feed.select(
@@ -39,7 +45,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         parse_decimal("low").alias("low"),
         parse_decimal("close").alias("close"),
         parse_decimal("adj_close").alias("adj_close"),
-        parse_decimal("volume").alias("volume"),
+        _shares("volume").alias("volume"),
     )
 
 
@@ -279,9 +285,8 @@ def feed_panel_reconciliation(prices: DataFrame, bars: DataFrame) -> DataFrame:
     joined = per_key.join(feed_side, ["ticker", "date"], "full_outer")
     in_panel, in_feed = F.col("_n").isNotNull(), F.col("_in_feed").isNotNull()
     same = _close_enough(F.col("p_open"), F.col("f_open"))
-    for c in ["high", "low", "close"]:
+    for c in ["high", "low", "close", "volume"]:
         same = same & _close_enough(F.col(f"p_{c}"), F.col(f"f_{c}"))
-    same = same & (F.col("p_volume").eqNullSafe(F.col("f_volume")))
     status = (
         F.when(in_panel & (F.col("_n") > 1), F.lit("duplicate_in_panel"))
         .when(in_panel & ~in_feed, F.lit("panel_only"))
@@ -314,6 +319,18 @@ def merge_feed_into_prices(prices: DataFrame, bars: DataFrame) -> DataFrame:
 WIDE_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
+def _split_header(name: str, separator: str, ticker_level: str) -> tuple[str, str]:
+    """Ticker and field of a column; the field is a known one, so tickers may contain the separator."""
+    parts = name.split(separator)
+    for i in range(1, len(parts)) if ticker_level == "first" else range(len(parts) - 1, 0, -1):
+        sides = separator.join(parts[:i]), separator.join(parts[i:])
+        ticker, field = sides if ticker_level == "first" else sides[::-1]
+        field = _normalise_name(field).replace(" ", "_")
+        if ticker and field in WIDE_FIELDS:
+            return ticker, field
+    return "", ""
+
+
 def unpivot_feed(
     wide: DataFrame, date_column: str = "date", separator: str = "_", ticker_level: str = "first"
 ) -> DataFrame:
@@ -327,18 +344,17 @@ def unpivot_feed(
     if ticker_level not in ("first", "last"):
         raise ValueError("ticker_level must be 'first' or 'last'")
     by_ticker: dict[str, dict[str, str]] = {}
+    unplaced = []
     for name in wide.columns:
         if name == date_column:
             continue
-        if ticker_level == "first":
-            ticker, _, field = name.partition(separator)
-        else:
-            field, _, ticker = name.rpartition(separator)
-        field = _normalise_name(field)
-        if field == "adj close":
-            field = "adj_close"
-        if field in WIDE_FIELDS and ticker:
+        ticker, field = _split_header(name, separator, ticker_level)
+        if ticker:
             by_ticker.setdefault(ticker, {})[field] = name
+        else:
+            unplaced.append(name)
+    if unplaced:
+        raise ValueError(f"columns that name no ticker and known field: {', '.join(unplaced)}")
     if not by_ticker:
         raise ValueError("no ticker columns found in the wide frame")
     entries = []

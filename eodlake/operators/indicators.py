@@ -3,8 +3,7 @@
 All trailing windows include the current session and give no value until they are
 full; a ``row_number() >= n`` guard enforces that, because Spark would otherwise
 aggregate a partial frame. Every factor uses the same window specification (a
-ticker's sessions ordered by date, close, volume; see ``series`` for how a very
-large ticker is split), so the plan has one shuffle and one sort for all of them.
+ticker's sessions ordered by date, close, volume.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 
 from eodlake.functions.expressions import div, rnd, rounded_rolling_mean, scaled_rolling_mean
 from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel, momentum_panel
-from eodlake.operators.series import series_window, session_frames, session_number
+from eodlake.operators.series import series_window, session_number
 
 
-def sma200(prices: DataFrame, window: int = 200, hot_rows: int | None = None) -> DataFrame:
+def sma200(prices: DataFrame, window: int = 200) -> DataFrame:
     """Moving average of close over ``window`` sessions and whether the close is above it.
 
     Warm-up sessions are left out. The mean is summed over exact scaled integers, so
@@ -28,15 +27,14 @@ def sma200(prices: DataFrame, window: int = 200, hot_rows: int | None = None) ->
         raise ValueError(f"window must be positive, got {window!r}")
     n = int(window)
     panel = coerce_panel(prices.select("date", "ticker", "close", "volume"), PANEL_REQUIRED)
-    frames = session_frames(panel, lookback=n - 1, hot_rows=hot_rows)
     w = series_window()
-    rows = frames.select(
-        "date", "ticker", "close", "_own",
+    rows = panel.select(
+        "date", "ticker", "close",
         session_number().alias("_n"),
         rounded_rolling_mean("close", 4, n, w).alias("_sma"),
     )
     close = rnd("close", 4)
-    return rows.filter(F.col("_own") & (F.col("_n") >= n)).select(
+    return rows.filter(F.col("_n") >= n).select(
         "date", "ticker",
         close.alias("close"),
         F.col("_sma").alias("sma200"),
@@ -44,9 +42,7 @@ def sma200(prices: DataFrame, window: int = 200, hot_rows: int | None = None) ->
     )
 
 
-def momentum_factors(
-    prices: DataFrame, liquidity_threshold: float = 20_000_000, hot_rows: int | None = None
-) -> DataFrame:
+def momentum_factors(prices: DataFrame, liquidity_threshold: float = 20_000_000) -> DataFrame:
     """Liquidity and the four unrounded momentum factors for every panel row.
 
     Columns: date, ticker, close (rounded to 4), volume, traded_value, the unrounded
@@ -57,8 +53,8 @@ def momentum_factors(
     w = series_window()
     session = session_number()
     traded_value = rnd(F.col("close") * F.col("volume"), 2)
-    base = session_frames(panel, lookback=251, hot_rows=hot_rows).select(
-        "date", "ticker", "volume", "_chunk", "_session", "_own",
+    base = panel.select(
+        "date", "ticker", "volume",
         rnd("close", 4).alias("close"),
         traded_value.alias("traded_value"),
     )
@@ -67,7 +63,7 @@ def momentum_factors(
     mean_volume = F.sum("volume").over(w.rowsBetween(-19, 0)) / F.lit(20.0)
     high_252 = F.max("close").over(w.rowsBetween(-251, 0))
     out = base.select(
-        "date", "ticker", "close", "volume", "traded_value", "_own",
+        "date", "ticker", "close", "volume", "traded_value",
         F.when(full20, mean_value).alias("_avg_value"),
         F.when(full20, rounded_rolling_mean("traded_value", 2, 20, w)).alias("avg_traded_value_20d"),
         F.lag("close", 63).over(w).alias("_close_63"),
@@ -76,9 +72,7 @@ def momentum_factors(
         F.when(session >= 252, high_252).alias("high_close_252d"),
     )
     return (
-        out.filter(F.col("_own"))
-        .drop("_own")
-        .withColumn("rs_63d", div("close", "_close_63") - 1)
+        out.withColumn("rs_63d", div("close", "_close_63") - 1)
         .withColumn("rs_126d", div("close", "_close_126") - 1)
         .drop("_close_63", "_close_126")
         .withColumn("liquid", F.coalesce(F.col("_avg_value") >= F.lit(float(liquidity_threshold)), F.lit(False)))
@@ -129,24 +123,14 @@ def distance_from_high(prices: DataFrame) -> DataFrame:
     )
 
 
-def max_drawdown(prices: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def max_drawdown(prices: DataFrame) -> DataFrame:
     """Per ticker, the largest fall of the close from its running peak, and when it bottomed.
 
-    The running peak is a running maximum over the ticker's sessions. For a ticker
-    split into year chunks the maximum of all earlier chunks is carried in from a
-    small per-chunk table, so the running maximum never needs the whole history in
-    one task. On a tie of drawdowns the earliest trough is reported.
+    The running peak is a running maximum over the ticker's sessions. On a tie of drawdowns the earliest trough is reported.
     """
     panel = coerce_panel(prices.select("date", "ticker", "close", "volume"), PANEL_REQUIRED)
-    frames = session_frames(panel, lookback=0, hot_rows=hot_rows).filter(F.col("_own"))
     running = F.max("close").over(series_window().rowsBetween(Window.unboundedPreceding, 0))
-    rows = frames.select("ticker", "_chunk", "date", "close", running.alias("_peak_in_chunk"))
-    chunk_max = rows.groupBy("ticker", "_chunk").agg(F.max("close").alias("_chunk_max"))
-    earlier = Window.partitionBy("ticker").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_max.withColumn("_carry", F.max("_chunk_max").over(earlier)).select("ticker", "_chunk", "_carry")
-    peaks = rows.join(carry, ["ticker", "_chunk"]).withColumn(
-        "peak_close", F.greatest(F.col("_peak_in_chunk"), F.coalesce(F.col("_carry"), F.col("_peak_in_chunk")))
-    )
+    peaks = panel.select("ticker", "date", "close", running.alias("peak_close"))
     drawdown = div("close", "peak_close") - 1
     worst = peaks.select("ticker", "date", "peak_close", drawdown.alias("_dd")).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("sessions"),

@@ -125,9 +125,7 @@ def quality_filtered_ranking(ranking: DataFrame, quality: DataFrame) -> DataFram
     """Drop tickers whose history is unreliable (or unrated) and renumber each date's places."""
     kept = quality.filter(F.col("quality_status") != F.lit("unreliable")).select("ticker", "quality_status")
     joined = ranking.join(kept, "ticker", "inner")
-    order = Window.partitionBy("date").orderBy(
-        F.col("score").desc(), F.col("ticker").asc(), F.col("rank").asc()
-    )
+    order = Window.partitionBy("date").orderBy("rank")
     return joined.select(
         "date",
         F.row_number().over(order).cast("long").alias("rank"),

@@ -26,7 +26,7 @@ FROM ranking GROUP BY ticker"""
 
 QUALITY_FILTERED_RANKING_SQL = f"""WITH {RANKING_CTE},
 quality AS ({TICKER_QUALITY_SQL})
-SELECT r.date, CAST(row_number() OVER (PARTITION BY r.date ORDER BY r.score DESC, r.ticker, r.rank) AS BIGINT) AS rank,
+SELECT r.date, CAST(row_number() OVER (PARTITION BY r.date ORDER BY r.rank) AS BIGINT) AS rank,
        r.ticker, r.score, r.rank AS original_rank, q.quality_status
 FROM ranking r JOIN quality q ON q.ticker = r.ticker WHERE q.quality_status <> 'unreliable'"""
 

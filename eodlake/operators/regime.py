@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 
 from eodlake.functions.expressions import div, is_finite, rnd, text_flag
 from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel
-from eodlake.operators.series import series_window, session_frames
+from eodlake.operators.series import series_window
 
 RISK_ON = "Risk-On"
 RISK_OFF = "Risk-Off"
 UNAVAILABLE = "REGIME_UNAVAILABLE"
 
 
-def daily_equal_weight_return(prices: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def daily_equal_weight_return(prices: DataFrame) -> DataFrame:
     """Per panel date, the mean of the finite daily returns of all rows (0 when none), unrounded."""
     panel = coerce_panel(prices.select("date", "ticker", "close", "volume"), PANEL_REQUIRED)
-    frames = session_frames(panel, lookback=1, hot_rows=hot_rows)
-    prev = frames.select("date", "close", "_own", F.lag("close", 1).over(series_window()).alias("prev_close"))
-    rows = prev.filter(F.col("_own")).select("date", (div("close", "prev_close") - 1).alias("r"))
+    prev = panel.select("date", "close", F.lag("close", 1).over(series_window()).alias("prev_close"))
+    rows = prev.select("date", (div("close", "prev_close") - 1).alias("r"))
     return rows.groupBy("date").agg(
         F.coalesce(F.avg(F.when(is_finite("r"), F.col("r"))), F.lit(0.0)).alias("equal_weight_return")
     )

@@ -1,100 +1,21 @@
-"""Per-ticker session series that stay parallel when one ticker holds a large share of rows.
+"""A ticker's sessions in order.
 
-Order-dependent windows (lags, leads, trailing means and maxima) need a ticker's
-sessions in order, which puts a ticker's whole history in one task. That is fine
-for ordinary tickers, whose daily history is bounded by the calendar, but not for
-a ticker holding a large share of the table. Such *hot* tickers are split into one
-chunk per calendar year. Each chunk also receives *halo* copies of the sessions
-its frames reach into: the last ``lookback`` sessions before it and the first
-``lookahead`` after it. Windows then run per (ticker, chunk); every own row sees
-exactly the neighbours it would see in the whole history, and the halo copies are
-dropped afterwards. A session's position in the whole history (``_session``, from
-1) comes from per-chunk row counts, so no step orders a whole hot ticker in one task.
-
-Hot tickers are found with one partially aggregated count per ticker; their list
-is bounded by the table's row count divided by ``hot_rows`` and becomes a literal
-filter, so a table without hot tickers runs exactly the single-shuffle plan.
+Trailing means, lags and leads all run over this one window, so a job shuffles the panel by
+ticker once. A ticker's daily history is bounded by the calendar: about 260 sessions a year.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 SESSION_KEYS = ["date", "close", "volume"]
-HOT_ROWS = 2_000_000
 
 
 def series_window() -> Window:
-    """A ticker chunk's sessions in order (the whole ticker when it is not split)."""
-    return Window.partitionBy("ticker", "_chunk").orderBy(*SESSION_KEYS)
+    return Window.partitionBy("ticker").orderBy(*SESSION_KEYS)
 
 
 def session_number() -> Column:
-    """A session's position in its ticker's whole history, from 1 (use over ``series_window``)."""
-    return F.coalesce(F.col("_session"), F.row_number().over(series_window()))
-
-
-def hot_tickers(panel: DataFrame, hot_rows: int | None = None) -> list[str]:
-    """Tickers with more than ``hot_rows`` rows; at most (table rows / hot_rows) of them.
-
-    A partially aggregated count per ticker, so only one small row per ticker and
-    partition is shuffled, and only the hot names come back to the driver.
-    """
-    limit = HOT_ROWS if hot_rows is None else int(hot_rows)
-    counts = panel.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
-    return [r["ticker"] for r in counts.filter(F.col("_n") > limit).select("ticker").collect()]
-
-
-def session_frames(panel: DataFrame, lookback: int, lookahead: int = 0, hot_rows: int | None = None) -> DataFrame:
-    """Add ``_chunk``, ``_session`` and ``_own`` to a coerced panel (see the module notes).
-
-    ``lookback`` and ``lookahead`` are the most sessions any later frame reaches
-    backwards and forwards. Ordinary tickers form one chunk and take their session
-    number from ``session_number()`` inside the caller's window, so they are
-    shuffled once; only hot tickers are numbered beforehand and copied into halos.
-    Filter on ``_own`` after the windows have run.
-    """
-    hot = hot_tickers(panel, hot_rows)
-    cold = (
-        panel.withColumn("_chunk", F.lit(0))
-        .withColumn("_session", F.lit(None).cast("long"))
-        .withColumn("_own", F.lit(True))
-    )
-    if not hot:
-        return cold
-    is_hot = F.col("ticker").isin(hot)
-    year = F.year("date")
-    hot_panel = panel.filter(is_hot).withColumn("_chunk", year)
-    sizes = hot_panel.groupBy("ticker", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    by_ticker = Window.partitionBy("ticker").orderBy("_chunk")
-    sizes = sizes.withColumn(
-        "_start", F.coalesce(F.sum("_n").over(by_ticker.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    # Per chunk, the chunks after it (whose look-back may reach into it) and before
-    # it (whose look-ahead may); a ticker has one chunk per calendar year.
-    sizes = sizes.withColumn(
-        "_later", F.collect_list(F.struct("_chunk", "_start")).over(by_ticker.rowsBetween(1, Window.unboundedFollowing))
-    ).withColumn(
-        "_earlier",
-        F.collect_list(F.struct("_chunk", "_start", "_n")).over(by_ticker.rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    numbered = hot_panel.join(sizes, ["ticker", "_chunk"]).withColumn(
-        "_session", (F.col("_start") + F.row_number().over(series_window())).cast("long")
-    )
-    g = F.col("_session")
-    own = F.array(F.struct(F.col("_chunk").alias("c"), F.lit(True).alias("own")))
-    back = F.transform(
-        F.filter("_later", lambda x: g > x["_start"] - F.lit(int(lookback))),
-        lambda x: F.struct(x["_chunk"].alias("c"), F.lit(False).alias("own")),
-    )
-    ahead = F.transform(
-        F.filter("_earlier", lambda x: g <= x["_start"] + x["_n"] + F.lit(int(lookahead))),
-        lambda x: F.struct(x["_chunk"].alias("c"), F.lit(False).alias("own")),
-    )
-    placed = (
-        numbered.withColumn("_t", F.explode(F.concat(own, back, ahead)))
-        .withColumn("_chunk", F.col("_t.c"))
-        .withColumn("_own", F.col("_t.own"))
-    )
-    return cold.filter(~is_hot).unionByName(placed.select(*cold.columns))
+    """A session's position in its ticker's history, from 1."""
+    return F.row_number().over(series_window())

@@ -71,10 +71,15 @@ def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all landed files as one bar set, build the price table from it, and report what each file gave."""
     landed = _feed(spark, data_dir)
     if landed.isEmpty():
         raise ValueError("no landed feed file has a row")
-    return feed.combine_feeds(landed)
+    target = f"{new_work_dir(spark, 'combine_feeds')}/combined"
+    landed.write.parquet(target)
+    combined = spark.read.schema(landed.schema).parquet(target)
+    jobs.build_price_table(combined, f"{target}_prices")
+    return feed.combine_feeds(combined)
 
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +94,11 @@ def build_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.quarantine_feed_rows(_feed(spark, data_dir))
+    """Write the rejected rows and the price table built from the others; returns the rejected rows read back."""
+    root, landed = new_work_dir(spark, "quarantine_feed_rows"), _feed(spark, data_dir)
+    rejected = _write_table(feed.quarantine_feed_rows(landed), f"{root}/quarantine", mode="refuse")
+    jobs.build_price_table(landed, f"{root}/prices")
+    return rejected
 
 
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +132,7 @@ def missing_feed_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = feed.build_price_panel(_feed(spark, data_dir))
     if coverage.universe_with_bars(members, bars).isEmpty():
         failures = coverage.missing_feed_tickers(members, bars, read_failures(spark, data_dir))
-        names = ", ".join(r["ticker"] for r in failures.select("ticker").limit(50).collect())
+        names = ", ".join(r["ticker"] for r in failures.select("ticker").collect())
         raise RuntimeError(f"no research ticker has bars in the feed; failing tickers: {names}")
     return coverage.missing_feed_tickers(members, bars, read_failures(spark, data_dir))
 

@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.expressions import rnd, rounded_rolling_mean
-from eodlake.operators.feed import build_price_panel, candidate, finalize_bars, merge_candidates, valid_bars
+from eodlake.operators.feed import (
+    DEFAULT_END,
+    DEFAULT_START,
+    build_price_panel,
+    candidate,
+    finalize_bars,
+    merge_candidates,
+    valid_bars,
+)
 from eodlake.operators.feed import merge_feed_into_prices
 from eodlake.operators.indicators import sma200
 from eodlake.operators.prepare import PANEL_REQUIRED, SESSION_KEYS, coerce_panel
@@ -30,7 +38,9 @@ from eodlake.sources.storage import (
 from eodlake.sources.tables import PRICE_COLUMNS, PRICE_SCHEMA
 
 
-def merge_into_price_table(prices: DataFrame, feed: DataFrame, table_root: str) -> DataFrame:
+def merge_into_price_table(
+    prices: DataFrame, feed: DataFrame, table_root: str, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Upsert ``build_price_panel(feed)`` into the versioned price table at ``table_root``.
 
     The first call seeds the table with ``prices``. Each merge writes a new
@@ -41,7 +51,7 @@ def merge_into_price_table(prices: DataFrame, feed: DataFrame, table_root: str)
     if current is None:
         commit_version(prices.select(*PRICE_COLUMNS), table_root)
         current = read_latest(spark, table_root, PRICE_SCHEMA)
-    merged = merge_feed_into_prices(current, build_price_panel(feed))
+    merged = merge_feed_into_prices(current, build_price_panel(feed, start, end))
     commit_version(merged, table_root)
     return read_latest(spark, table_root, PRICE_SCHEMA)
 
@@ -77,7 +87,7 @@ class FeedIngest:
         v = self._latest()
         return None if v is None else self.spark.read.parquet(f"{version_path(self.root, v)}/bars")
 
-    def apply(self, landed: DataFrame, run_ids: list[int]) -> list[int]:
+    def apply(self, landed: DataFrame, run_ids: list[int], start=DEFAULT_START, end=DEFAULT_END) -> list[int]:
         """Apply the given runs as one step; runs already applied are skipped. Returns the runs applied."""
         offered = self.spark.createDataFrame([(int(r),) for r in run_ids], "run_id long").distinct()
         done = self.applied_runs()
@@ -86,7 +96,7 @@ class FeedIngest:
         if not pending:
             return []
         rows = landed.filter(F.col("run_id").isin(pending))
-        fresh = candidate(valid_bars(rows))
+        fresh = candidate(valid_bars(rows, start, end))
         previous = self._bars()
         bars = fresh if previous is None else merge_candidates(previous, fresh)
         runs = self.spark.createDataFrame([(r,) for r in pending], "run_id long")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eodlake.operators import adjustments, indicators, quality, ranking, regime
-from eodlake.operators.feed import build_price_panel, merge_feed_into_prices
+from eodlake.operators.feed import DEFAULT_END, DEFAULT_START, build_price_panel, merge_feed_into_prices
 from eodlake.operators.prepare import clip_dates
 from eodlake.sources.storage import new_work_dir
 from eodlake.sources.tables import PRICE_COLUMNS, check_targets_absent, write_one, write_tables
@@ -143,9 +143,9 @@ def research_dataset(prices: DataFrame, out_root: str, start: str = "2014-01-01"
     return counts
 
 
-def build_price_table(feed: DataFrame, target: str) -> int:
+def build_price_table(feed: DataFrame, target: str, start=DEFAULT_START, end=DEFAULT_END) -> int:
     """Build the clean price table from the landed feed and write it, replacing any previous one."""
-    return write_one(build_price_panel(feed), target, "replace")
+    return write_one(build_price_panel(feed, start, end), target, "replace")
 
 
 NIGHTLY_TABLES = RESEARCH_TABLES + [
@@ -155,7 +155,9 @@ NIGHTLY_TABLES = RESEARCH_TABLES + [
 ]
 
 
-def nightly_refresh(prices: DataFrame, feed: DataFrame, out_root: str) -> dict[str, int]:
+def nightly_refresh(
+    prices: DataFrame, feed: DataFrame, out_root: str, start=DEFAULT_START, end=DEFAULT_END
+) -> dict[str, int]:
     """Merge the feed into the panel, then rebuild every research table from the merged panel.
 
     Refuses to start if any output exists. The merged panel is written once
@@ -163,7 +165,7 @@ def nightly_refresh(prices: DataFrame, feed: DataFrame, out_root: str) -> dict[s
     """
     spark = prices.sparkSession
     check_targets_absent(spark, [_target(out_root, n) for n in NIGHTLY_TABLES + ["prices"]])
-    merged = merge_feed_into_prices(prices, build_price_panel(feed))
+    merged = merge_feed_into_prices(prices, build_price_panel(feed, start, end))
     write_one(merged, _target(out_root, "prices"), "refuse")
     panel = spark.read.parquet(_target(out_root, "prices"))
     counts = research_dataset(panel, out_root)

@@ -7,7 +7,6 @@ object stores and local disks. Work folders live under the session's
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,21 +49,9 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared scratch folder named by ``spark.checkpoint.dir``.
-
-    On a cluster the setting must exist. A local session without it (a laptop or a
-    test) gets a fresh temporary folder, which is then also registered as the
-    checkpoint folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        root = current
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="eodlake-")
-        spark.sparkContext.setCheckpointDir(root)
+    """The shared folder named by ``spark.checkpoint.dir``, else the session's warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

@@ -53,7 +53,7 @@ def table_path(data_dir: str, name: str) -> str:
 def require_columns(df: DataFrame, required: list[str], what: str = "table") -> None:
     missing = [c for c in required if c not in df.columns]
     if missing:
-        raise ValueError(f"{what} is missing required columns: {', '.join(missing)}")
+        raise ValueError(f"{what} needs these columns too: {', '.join(missing)}")
 
 
 def read_table(
@@ -62,10 +62,11 @@ def read_table(
     required: list[str] | None = None,
     types: dict[str, T.DataType] | None = None,
     fmt: str = "parquet",
+    optional: list[str] | None = None,
 ) -> DataFrame:
     """Read a table, fail naming every missing required column, and cast the rest by name.
 
-    Columns are bound by name, never by position. Extra columns are dropped; nothing
+    Columns are bound by name, never by position. An ``optional`` one that is missing is NULL. Extra columns are dropped; nothing
     is filtered, trimmed or deduplicated. CSV input is read as text and cast.
     """
     types = dict(types or PRICE_TYPES)
@@ -74,14 +75,17 @@ def read_table(
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
-    require_columns(raw, required, path)
-    return raw.select(
-        *[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in required]
-    )
+    require_columns(raw, [c for c in required if c not in (optional or [])], path)
+    # cells of a text file that are no value of their type become NULL and can be counted
+    cast = (lambda c: F.col(c).try_cast(types[c])) if fmt == "csv" else (lambda c: F.col(c).cast(types[c]))
+    for c in optional or []:
+        if c not in raw.columns:
+            raw = raw.withColumn(c, F.lit(None))
+    return raw.select(*[cast(c).alias(c) if c in types else F.col(c) for c in required])
 
 
 def read_prices(spark: SparkSession, data_dir: str, required: list[str] | None = None) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "eod_prices"), required)
+    return read_table(spark, table_path(data_dir, "eod_prices"), required, optional=["adjusted_close"])
 
 
 def as_instant(df: DataFrame, column: str) -> DataFrame:
@@ -122,7 +126,7 @@ def check_targets_absent(spark: SparkSession, targets: list[str]) -> None:
     """Refuse before the first write when any target already exists, naming them all."""
     existing = [t for t in targets if path_exists(spark, t)]
     if existing:
-        raise FileExistsError(f"Refusing to overwrite existing output(s): {', '.join(existing)}")
+        raise FileExistsError(f"these targets hold data, and only mode 'replace' may write over it: {', '.join(existing)}")
 
 
 def write_tables(

@@ -4,10 +4,11 @@ Landed files are read with Spark's file source in arrival order, a bounded numbe
 per micro-batch. Progress lives in each query's checkpoint folder, so a restarted
 query resumes after the last committed micro-batch.
 
-Sinks are ``foreachBatch`` upserts into Parquet tables partitioned by month (or by
-ticker bucket for alerts): a micro-batch rewrites only the partitions it touches.
-Every upsert is idempotent, so a micro-batch replayed after a failure leaves the
-same table:
+Sinks are ``foreachBatch`` upserts. A micro-batch writes new versions of the partitions it
+touches (months, or ticker buckets for alerts) to a folder of its own, named by its id, and
+readers take the newest version of each partition. So no stored row is ever replaced in place,
+an interrupted write leaves the earlier versions, and a replayed micro-batch starts from the
+same state and leaves the same table:
 
 * prices keep each key's winning delivery (a ``max`` over arrival time, close,
   volume), which new deliveries only ever raise, so late and repeated rows of any
@@ -29,8 +30,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eodlake.functions.expressions import clean_ticker, parse_decimal, parse_iso_date, rnd, round_volume
 from eodlake.operators import adjustments
-from eodlake.operators.feed import bar_columns, candidate, merge_candidates, quarantine_feed_rows, valid_bars
-from eodlake.sources.storage import commit_version, path_exists, read_latest
+from eodlake.operators.feed import (
+    DEFAULT_END,
+    DEFAULT_START,
+    bar_columns,
+    candidate,
+    merge_candidates,
+    quarantine_feed_rows,
+    valid_bars,
+)
+from eodlake.sources.storage import commit_version, list_dirs, path_exists, read_latest
 from eodlake.sources.tables import FEED_SCHEMA, PRICE_COLUMNS, as_instant
 
 BAR_TYPE = T.StructType(
@@ -94,20 +103,20 @@ def landed_feed_stream(spark: SparkSession, landing_glob: str, files_per_trigger
     return as_instant(raw, "received_at")
 
 
-def _overwrite_partitions(df: DataFrame, table_root: str, partition_col: str) -> None:
-    """Rewrite the partitions present in ``df``.
-
-    The ``rebalance`` hint lets adaptive execution keep each partition value in few
-    files while splitting an oversized one over several tasks.
-    """
-    (
-        df.hint("rebalance", partition_col)
-        .sortWithinPartitions(partition_col, "ticker")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_root)
-    )
+def read_state(
+    spark: SparkSession, table_root: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """The newest version of every partition, or the newest one written before a micro-batch."""
+    newest: dict[str, tuple[int, str]] = {}
+    for folder in list_dirs(spark, table_root):
+        batch_id = int(folder.removeprefix("batch_id="))
+        if (before is None or batch_id < before) and path_exists(spark, f"{table_root}/{folder}/_SUCCESS"):
+            for partition in list_dirs(spark, f"{table_root}/{folder}"):
+                newest[partition] = max(newest.get(partition, (-1, "")), (batch_id, f"{table_root}/{folder}/{partition}"))
+    if not newest:
+        return spark.createDataFrame([], schema)
+    paths = [path for _, path in newest.values()]
+    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths).select(*schema.fieldNames())
 
 
 def replace_keys(
@@ -117,53 +126,54 @@ def replace_keys(
     table_root: str,
     schema: T.StructType,
     partition_col: str,
+    batch_id: int,
 ) -> None:
     """Replace every stored row whose key is in ``keys`` by ``new_rows``.
 
-    ``keys`` carries the key columns and the partition column. Only the partitions
-    those keys fall in are read and rewritten; the rows to write are checkpointed
-    into the shared checkpoint folder first, so the rewrite never reads the files
-    it replaces.
+    ``keys`` carries the key columns and the partition column. Only the partitions those keys
+    fall in are read and written anew. The ``rebalance`` hint keeps each partition in few files
+    while splitting an oversized one over several tasks.
     """
-    spark = new_rows.sparkSession
-    if not path_exists(spark, table_root):
-        _overwrite_partitions(new_rows.select(*schema.fieldNames()), table_root, partition_col)
-        return
     touched = [r[0] for r in keys.select(partition_col).distinct().collect()]
     if not touched:
         return
-    stored = spark.read.schema(schema).parquet(table_root).filter(F.col(partition_col).isin(touched))
+    stored = read_state(new_rows.sparkSession, table_root, schema, before=batch_id).filter(F.col(partition_col).isin(touched))
     kept = stored.join(keys.select(*key_cols).distinct(), key_cols, "left_anti")
-    merged = kept.unionByName(new_rows.select(*schema.fieldNames())).checkpoint(eager=True)
-    _overwrite_partitions(merged, table_root, partition_col)
+    (
+        kept.unionByName(new_rows.select(*schema.fieldNames()))
+        .hint("rebalance", partition_col)
+        .sortWithinPartitions(partition_col, "ticker")
+        .write.mode("overwrite")
+        .partitionBy(partition_col)
+        .parquet(f"{table_root}/batch_id={batch_id}")
+    )
 
 
 def read_stream_prices(spark: SparkSession, table_root: str) -> DataFrame:
     """The current price table a feed stream maintains, in the price-table layout."""
-    return spark.read.schema(PRICE_STATE_SCHEMA).parquet(table_root).select(*PRICE_COLUMNS)
+    return read_state(spark, table_root, PRICE_STATE_SCHEMA).select(*PRICE_COLUMNS)
 
 
-def upsert_price_batch(batch: DataFrame, prices_root: str) -> DataFrame:
+def upsert_price_batch(
+    batch: DataFrame, prices_root: str, batch_id: int, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
     """Merge one micro-batch of landed rows into the price table; returns the changed keys.
 
     The batch is first reduced to one candidate per key (map-side), then merged with
     the stored winner of the same keys only.
     """
     spark = batch.sparkSession
-    fresh = candidate(valid_bars(batch)).withColumn("month", F.trunc("date", "month")).checkpoint(eager=True)
-    if path_exists(spark, prices_root):
-        months = [r[0] for r in fresh.select("month").distinct().collect()]
-        stored = (
-            spark.read.schema(PRICE_STATE_SCHEMA).parquet(prices_root)
-            .filter(F.col("month").isin(months))
-            .select("ticker", "date", "bar")
-            .join(fresh.select("ticker", "date"), ["ticker", "date"], "left_semi")
-        )
-        current = merge_candidates(stored, fresh.select("ticker", "date", "bar"))
-    else:
-        current = fresh.select("ticker", "date", "bar")
+    fresh = candidate(valid_bars(batch, start, end)).withColumn("month", F.trunc("date", "month")).checkpoint(eager=True)
+    months = [r[0] for r in fresh.select("month").distinct().collect()]
+    stored = (
+        read_state(spark, prices_root, PRICE_STATE_SCHEMA, before=batch_id)
+        .filter(F.col("month").isin(months))
+        .select("ticker", "date", "bar")
+        .join(fresh.select("ticker", "date"), ["ticker", "date"], "left_semi")
+    )
+    current = merge_candidates(stored, fresh.select("ticker", "date", "bar"))
     rows = current.select(*bar_columns(), "bar", F.trunc("date", "month").alias("month"))
-    replace_keys(rows, fresh.select("ticker", "date", "month"), ["ticker", "date"], prices_root, PRICE_STATE_SCHEMA, "month")
+    replace_keys(rows, fresh.select("ticker", "date", "month"), ["ticker", "date"], prices_root, PRICE_STATE_SCHEMA, "month", batch_id)
     return fresh.select("ticker", "date")
 
 
@@ -185,7 +195,8 @@ def _start(
 
 
 def stream_feed_to_prices(
-    spark: SparkSession, landing_glob: str, out_root: str, files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession, landing_glob: str, out_root: str, files_per_trigger: int = 1, available_now: bool = True,
+    start=DEFAULT_START, end=DEFAULT_END,
 ) -> StreamingQuery:
     """Keep ``{out_root}/prices`` equal to the clean price table of every row landed so far.
 
@@ -195,7 +206,7 @@ def stream_feed_to_prices(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _quarantine(batch, batch_id, f"{root}/quarantine")
-        upsert_price_batch(batch, f"{root}/prices")
+        upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
 
     return _start(landed_feed_stream(spark, landing_glob, files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 
@@ -210,9 +221,9 @@ def _bucket(c: str = "ticker"):
     return F.pmod(F.xxhash64(F.col(c)), F.lit(ALERT_BUCKETS)).cast("int")
 
 
-def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
+def read_alerts(spark: SparkSession, alerts_root: str, before: int | None = None) -> DataFrame:
     return (
-        spark.read.schema(ALERT_SCHEMA).parquet(alerts_root)
+        read_state(spark, alerts_root, ALERT_SCHEMA, before)
         .filter(F.col("date").isNotNull())
         .select("date", "ticker", "previous_close", "close", "daily_return")
     )
@@ -225,6 +236,8 @@ def stream_suspicious_move_alerts(
     threshold: float = 0.15,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    start=DEFAULT_START,
+    end=DEFAULT_END,
 ) -> StreamingQuery:
     """Maintain prices and the current suspicious-move alerts as bars arrive.
 
@@ -238,7 +251,7 @@ def stream_suspicious_move_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _quarantine(batch, batch_id, f"{root}/quarantine")
-        changed = upsert_price_batch(batch, f"{root}/prices")
+        changed = upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
         tickers = changed.select("ticker").distinct().withColumn("bucket", _bucket()).checkpoint(eager=True)
         prices = read_stream_prices(spark, f"{root}/prices")
         fresh = _alerts_for(prices, tickers.select("ticker"), threshold).withColumn("bucket", _bucket())
@@ -250,23 +263,21 @@ def stream_suspicious_move_alerts(
             "bucket",
         )
         new_rows = fresh.unionByName(markers).checkpoint(eager=True)
-        if path_exists(spark, alerts_root):
-            cols = ["date", "ticker", "previous_close", "close", "daily_return"]
-            before = read_alerts(spark, alerts_root).join(tickers.select("ticker"), "ticker", "left_semi").select(*cols)
-            after = new_rows.filter(F.col("date").isNotNull()).select(*cols)
-            raised = after.exceptAll(before).withColumn("action", F.lit("raised"))
-            withdrawn = before.exceptAll(after).withColumn("action", F.lit("withdrawn"))
-            log = raised.unionByName(withdrawn)
-        else:
-            log = new_rows.filter(F.col("date").isNotNull()).drop("bucket").withColumn("action", F.lit("raised"))
+        cols = ["date", "ticker", "previous_close", "close", "daily_return"]
+        before = read_alerts(spark, alerts_root, batch_id).join(tickers.select("ticker"), "ticker", "left_semi").select(*cols)
+        after = new_rows.filter(F.col("date").isNotNull()).select(*cols)
+        raised = after.exceptAll(before).withColumn("action", F.lit("raised"))
+        withdrawn = before.exceptAll(after).withColumn("action", F.lit("withdrawn"))
+        log = raised.unionByName(withdrawn)
         log.write.mode("overwrite").parquet(f"{root}/alert_log/batch_id={batch_id}")
-        replace_keys(new_rows, tickers, ["ticker"], alerts_root, ALERT_SCHEMA, "bucket")
+        replace_keys(new_rows, tickers, ["ticker"], alerts_root, ALERT_SCHEMA, "bucket", batch_id)
 
     return _start(landed_feed_stream(spark, landing_glob, files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 
 
 def stream_market_regime(
-    spark: SparkSession, landing_glob: str, out_root: str, files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession, landing_glob: str, out_root: str, files_per_trigger: int = 1, available_now: bool = True,
+    start=DEFAULT_START, end=DEFAULT_END,
 ) -> StreamingQuery:
     """Maintain prices and relabel the daily market regime after every micro-batch.
 
@@ -282,11 +293,11 @@ def stream_market_regime(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _quarantine(batch, batch_id, f"{root}/quarantine")
-        changed = upsert_price_batch(batch, f"{root}/prices")
+        changed = upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
         if changed.isEmpty():
             return
-        prices = spark.read.schema(PRICE_STATE_SCHEMA).parquet(f"{root}/prices")
-        dates = regime_state.refresh_contributions(prices, changed, f"{root}/contributions")
+        prices = read_state(spark, f"{root}/prices", PRICE_STATE_SCHEMA)
+        dates = regime_state.refresh_contributions(prices, changed, f"{root}/contributions", batch_id)
         daily = regime_state.refresh_daily(spark, f"{root}/contributions", dates, f"{root}/daily", batch_id)
         commit_version(regime_state.regime_from_daily(daily), f"{root}/regime", version=batch_id + 1)
 
@@ -341,13 +352,13 @@ def stream_intraday_latest_bar(
             F.col("superseded"),
             F.trunc("date", "month").alias("month"),
         ).checkpoint(eager=True)
-        replace_keys(updated, updated.select("ticker", "date", "month"), ["ticker", "date"], table, INTRADAY_SCHEMA, "month")
+        replace_keys(updated, updated.select("ticker", "date", "month"), ["ticker", "date"], table, INTRADAY_SCHEMA, "month", batch_id)
 
     return _start(state, handle, f"{root}/_checkpoint", available_now, output_mode="update")
 
 
 def read_intraday(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(INTRADAY_SCHEMA).parquet(f"{out_root.rstrip('/')}/intraday").drop("month")
+    return read_state(spark, f"{out_root.rstrip('/')}/intraday", INTRADAY_SCHEMA).drop("month")
 
 
 def run_to_end(query: StreamingQuery) -> None:

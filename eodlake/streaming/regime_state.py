@@ -78,7 +78,7 @@ def _context(prices: DataFrame, starts: DataFrame, window: int, lookback_days: i
 
 
 def refresh_contributions(
-    prices: DataFrame, changed: DataFrame, contrib_root: str, window: int = 200, lookback_days: int = 300
+    prices: DataFrame, changed: DataFrame, contrib_root: str, batch_id: int, window: int = 200, lookback_days: int = 300
 ) -> DataFrame:
     """Recompute and store the contributions of touched tickers from their first changed date.
 
@@ -106,7 +106,7 @@ def refresh_contributions(
         F.when(has_sma & (rnd("close", 4) > F.col("_sma")), 1).otherwise(0).cast("int").alias("above"),
         F.trunc("date", "month").alias("month"),
     ).checkpoint(eager=True)
-    replace_keys(out, out.select("ticker", "date", "month"), ["ticker", "date"], contrib_root, CONTRIBUTION_SCHEMA, "month")
+    replace_keys(out, out.select("ticker", "date", "month"), ["ticker", "date"], contrib_root, CONTRIBUTION_SCHEMA, "month", batch_id)
     return out.select("date", "month").distinct()
 
 
@@ -124,8 +124,10 @@ def refresh_daily(spark: SparkSession, contrib_root: str, dates: DataFrame, dail
     The base is the newest snapshot written before this micro-batch, so a replayed
     micro-batch reproduces the same snapshot.
     """
+    from eodlake.streaming.feed_stream import read_state
+
     months = [r[0] for r in dates.select("month").distinct().collect()]
-    contrib = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(contrib_root).filter(F.col("month").isin(months))
+    contrib = read_state(spark, contrib_root, CONTRIBUTION_SCHEMA).filter(F.col("month").isin(months))
     sums = contrib.join(dates.select("date"), "date", "left_semi").groupBy("date").agg(
         F.sum("r").alias("sum_r"),
         F.count("r").alias("n_r"),

@@ -211,3 +211,23 @@ def test_ranking_by_market_ranks_each_market_separately(spark, data_root):
     assert per.filter(F.col("n") != F.col("m")).count() == 0
     whole = ranking.momentum_ranking(indicators.momentum_factors(prices))
     assert ranked.count() == whole.count()
+
+
+def test_filtered_ranking_keeps_the_original_order(spark):
+    rows = [(day(0), 1, "ZZZ", 0.5), (day(0), 2, "BAD", 0.5), (day(0), 3, "AAA", 0.5)]
+    ranked = spark.createDataFrame(rows, "date date, rank long, ticker string, score double")
+    quality = spark.createDataFrame([("ZZZ", "clean"), ("AAA", "clean"), ("BAD", "unreliable")], "ticker string, quality_status string")
+    found = {r.ticker: r["rank"] for r in ranking.quality_filtered_ranking(ranked, quality).collect()}
+    assert found == {"ZZZ": 1, "AAA": 2}
+
+
+def test_wide_headers_with_separators_in_tickers(spark):
+    wide = spark.createDataFrame([("2021-01-04", 1.0, 2.0)], "date string, BRK_B_close double, BRK_B_adj_close double")
+    assert [(r.ticker, r.close, r.adj_close) for r in feed.unpivot_feed(wide).collect()] == [("BRK_B", "1.0", "2.0")]
+    with pytest.raises(ValueError, match="BRK_size"):
+        feed.unpivot_feed(wide.withColumnRenamed("BRK_B_close", "BRK_size"))
+
+
+def test_rollup_of_an_empty_table_has_its_grand_total(spark):
+    rows = coverage.monthly_coverage_rollup(prices(spark, [])).collect()
+    assert [(r.level, r.rows, r.tickers) for r in rows] == [(2, 0, 0)]

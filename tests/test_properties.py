@@ -50,27 +50,6 @@ def test_appending_later_dates_keeps_earlier_rows(spark, data_root):
     assert early.exceptAll(full).count() == 0 and full.exceptAll(early).count() == 0
 
 
-def test_splitting_hot_tickers_by_year_changes_nothing(spark, data_root):
-    from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel
-    from sql_compare import canonical_rows
-
-    prices = read_prices(spark, f"{data_root}/odd")
-
-    def same(a, b):
-        return canonical_rows([tuple(r) for r in a.collect()]) == canonical_rows([tuple(r) for r in b.collect()])
-
-    panel = coerce_panel(prices.select("date", "ticker", "close", "volume"), PANEL_REQUIRED)
-    assert same(adjustments.with_session_returns(panel, hot_rows=1), adjustments.with_session_returns(panel))
-    assert same(indicators.sma200(prices, hot_rows=1), indicators.sma200(prices))
-    assert same(indicators.momentum_factors(prices, hot_rows=1), indicators.momentum_factors(prices))
-    assert same(regime.daily_equal_weight_return(prices, hot_rows=1), regime.daily_equal_weight_return(prices))
-
-
-def test_drawdown_with_split_tickers_matches_whole_history(spark, data_root):
-    from sql_compare import canonical_rows
-
-    prices = read_prices(spark, f"{data_root}/odd")
-    whole = indicators.max_drawdown(prices)
-    split = indicators.max_drawdown(prices, hot_rows=1)
-    assert canonical_rows([tuple(r) for r in whole.collect()]) == canonical_rows([tuple(r) for r in split.collect()])
-    assert whole.filter(F.col("max_drawdown") > 0).count() == 0
+def test_drawdown_is_never_positive(spark, data_root):
+    found = indicators.max_drawdown(read_prices(spark, f"{data_root}/odd"))
+    assert found.count() > 0 and found.filter(F.col("max_drawdown") > 0).count() == 0

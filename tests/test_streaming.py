@@ -91,3 +91,26 @@ def test_regime_stream_equals_batch(spark, scratch):
     got = fs.read_regime(spark, f"{scratch}/out")
     assert canonical_rows([tuple(r) for r in got.collect()]) == canonical_rows([tuple(r) for r in expected.collect()])
     assert adjustments.suspicious_moves(bars).count() == 0
+
+
+def test_replayed_and_interrupted_batches_lose_nothing(spark, scratch):
+    root = f"{scratch}/prices"
+    first = landed_rows(spark, _rows("AAA", [1.0, 2.0]) + _rows("BBB", [5.0]))
+    second = landed_rows(spark, _rows("AAA", [1.0, 3.0], delay=5))
+    fs.upsert_price_batch(first, root, 0)
+    fs.upsert_price_batch(second, root, 1)
+    expected = canonical_rows([tuple(r) for r in fs.read_stream_prices(spark, root).collect()])
+    assert len(expected) == 3
+    fs.upsert_price_batch(second, root, 1)
+    assert canonical_rows([tuple(r) for r in fs.read_stream_prices(spark, root).collect()]) == expected
+    # a write that was cut off has no success marker, so its rows do not count
+    fs.read_stream_prices(spark, root).limit(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{root}/batch_id=2/month=2021-03-01")
+    assert canonical_rows([tuple(r) for r in fs.read_stream_prices(spark, root).collect()]) == expected
+
+
+def test_a_later_end_lets_newer_bars_in(spark, scratch):
+    late = [(20270105, dt.datetime(2027, 1, 5), "daily_20270105.csv", "AAA", "2027-01-04", "1", "1", "1", "1", None, "1")]
+    fs.upsert_price_batch(landed_rows(spark, late), f"{scratch}/p", 0, end="2028-01-01")
+    assert fs.read_stream_prices(spark, f"{scratch}/p").count() == 1
