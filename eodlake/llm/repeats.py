@@ -149,7 +149,7 @@ def _spans(length: int):
     def joined(rows: pd.DataFrame) -> pd.DataFrame:
         place = np.concatenate([_places(p) for p in rows["place"]])
         if not len(place):
-            return pd.DataFrame({"row": [], "begin": [], "stop": []})
+            return pd.DataFrame({"row": [], "begin": [], "stop": []}, dtype=object)
         head = rows[rows["rows"].notna()].iloc[0]
         first, names = _places_of(head["first"]), np.frombuffer(head["rows"], "<i8")
         total = int(place.max()) + length
