@@ -15,7 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm.words import as_texts, blocks
+from eodlake.llm.words import BLOCK_BYTES, as_texts, blocks, byte_sums, span_codes
 
 #: Pre-tokens of the byte-level vocabulary.
 PRE_TOKEN = regex.compile(
@@ -35,11 +35,11 @@ PRE_TOKEN = regex.compile(
 CACHED_PIECES = 800_000
 #: Bytes; longer words are merged one by one with a queue, whose time grows evenly with length.
 LONG_WORD = 64
-_UNUSUAL_SPACE = re.compile(r"\s (?:\s|\Z)")
-_BEFORE_SPACED_WORD = re.compile(r"(?= (?!\s|\Z))")
-_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _NEVER = np.int64(1 << 40)
 _GAP = "Ā"
+#: First bytes of characters that are not white space; C2 and E1 to E3 also begin wide spaces.
+_VISIBLE = np.isin(np.arange(256), [*range(33, 0xC2), *range(0xC3, 0xE1), *range(0xE4, 256)])
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -55,6 +55,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _cuts(text: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """Where pieces begin: at each text's first byte, before a space or line end that a word follows, and after that line end.
+
+    No pre-token reaches over these cuts.
+    """
+    visible = np.append(_VISIBLE[text], False)
+    visible[edge] = False
+    line = (text == 10) & visible[1:]
+    begins = np.append(line | ((text == 32) & visible[1:]), False)
+    begins[1:] |= line
+    begins[edge] = True
+    return np.flatnonzero(begins[:-1])
+
+
 def _sliced(ids: np.ndarray, owner: np.ndarray, total: int) -> list[bytes]:
     """Ids of each of ``total`` owners, which come in order."""
     cuts = (4 * np.searchsorted(owner, np.arange(total + 1))).tolist()
@@ -101,8 +115,8 @@ class Encoder:
             if good:
                 self._automaton.add_word(self.piece[i].decode("latin-1"), i)
         self._automaton.make_automaton()
-        self._known: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
+        self._marks: dict[bytes, bytes] = {}
 
     def _uncrossed(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
         """Whether no merge (of a rank under ``before``) joins bytes on both sides of the cut between a and b.
@@ -215,41 +229,58 @@ class Encoder:
         known = dict(zip(words, self._words([w.encode().decode("latin-1") for w in words]), strict=True))
         return [b"".join([known[w] for w in f]) for f in found]
 
-    def _learn(self, new: set[str]) -> None:
-        """Add pieces that follow a space to the cache. Most are a word with marks after it, which are separate pre-tokens."""
+    def _learn(self, new: list[bytes]) -> None:
+        """Add pieces to the cache. Most are a word with marks after it, which are separate pre-tokens."""
         known = self._known
-        plain = {p for p in new if p.isalpha()}
-        bare = {p: p.rstrip(_MARKS) for p in new - plain}
-        marked = {p: word for p, word in bare.items() if word.isalpha()}
-        other = list(bare.keys() - marked.keys())
-        words = list(plain.union(w for w in marked.values() if w not in known))
-        known.update(zip(words, self._words([f" {w}".encode().decode("latin-1") for w in words]), strict=True))
-        known.update(zip(other, self._pieces([f" {p}" for p in other]), strict=True))
-        marks = {piece[len(word) :] for piece, word in marked.items()} - self._marks.keys()
-        self._marks.update(zip(marks, self._words(list(marks)), strict=True))
-        for piece, word in marked.items():
-            known[piece] = known[word] + self._marks[piece[len(word) :]]
-
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        """The text cut before each space that a word follows: no pre-token reaches over these cuts."""
-        if _UNUSUAL_SPACE.search(text):
-            first, *rest = _BEFORE_SPACED_WORD.split(text)
-            return [first, *(p[1:] for p in rest)]
-        return text.split(" ")
+        bare = [p.rstrip(_MARKS) for p in new]
+        plain = [w.decode().removeprefix(" ").isalpha() for w in bare]
+        marked = [(p, w, p[len(w) :]) for p, w, simple in zip(new, bare, plain, strict=True) if simple]
+        words = list({w for _, w, _ in marked if w not in known})
+        known.update(zip(words, self._words([w.decode("latin-1") for w in words]), strict=True))
+        marks = list({m for _, _, m in marked if m} - self._marks.keys())
+        self._marks.update(zip(marks, self._words([m.decode("latin-1") for m in marks]), strict=True))
+        known.update((p, known[w] + self._marks[m]) for p, w, m in marked if m)
+        other = [p for p, simple in zip(new, plain, strict=True) if not simple]
+        known.update(zip(other, self._pieces([p.decode() for p in other]), strict=True))
+
+    def _encoded(self, data: bytes, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces of ``data`` that begin at ``start``, and how many each piece has.
+
+        Equal pieces are found by their 64-bit codes and looked up once.
+        """
+        end = np.append(start[1:], len(data))
+        code = span_codes(byte_sums(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)), start, end)
+        _, number = np.unique(code, return_inverse=True)
+        sample = np.empty(number.max() + 1, dtype=np.int64)
+        sample[number] = np.arange(len(number))
+        pieces = [data[a:b] for a, b in zip(start[sample].tolist(), end[sample].tolist(), strict=True)]
+        if len(self._known) > CACHED_PIECES:
+            self._known.clear()
+            self._marks.clear()
+        self._learn([p for p in pieces if p not in self._known])
+        found = [self._known[p] for p in pieces]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        count = size[number]
+        move = (np.cumsum(size) - size)[number] - (np.cumsum(count) - count)
+        at = np.repeat(move, count) + np.arange(count.sum())
+        return np.frombuffer(b"".join(found), "<u4")[at], count
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. A special token's string becomes its id."""
         special = [any(s in t for s in self.special) for t in texts]
-        cut = [self._cut("" if odd else t) for odd, t in zip(special, texts, strict=True)]
-        heads = self._pieces([c[0] for c in cut])
-        rest = [c[1:] for c in cut]
-        if len(self._known) > CACHED_PIECES:
-            self._known.clear()
-            self._marks.clear()
-        self._learn(set().union(*rest) - self._known.keys())
-        known = self._known.__getitem__
-        out = [head + b"".join(map(known, r)) for head, r in zip(heads, rest, strict=True)]
+        raw = [b"" if odd else t.encode() for odd, t in zip(special, texts, strict=True)]
+        data, edge = b"".join(raw), np.cumsum([0, *map(len, raw)])
+        start = _cuts(np.frombuffer(data, np.uint8), edge)
+        parts = np.unique(np.searchsorted(start, np.arange(0, len(data), 2 * BLOCK_BYTES))).tolist()
+        ids, total = [], [np.zeros(1, dtype=np.int64)]
+        for a, b in zip(parts, [*parts[1:], len(start)], strict=True):
+            if a < b:
+                own, count = self._encoded(data[start[a] : start[b] if b < len(start) else None], start[a:b] - start[a])
+                ids.append(own.tobytes())
+                total.append(count)
+        cut = 4 * np.cumsum(np.concatenate(total))[np.searchsorted(start, edge)]
+        listed = b"".join(ids)
+        out = [listed[a:b] for a, b in pairwise(cut.tolist())]
         for i in np.flatnonzero(special):
             parts = re.split(f"({'|'.join(map(re.escape, self.special))})", texts[i])
             between = iter(self.encode(parts[::2]))
