@@ -271,13 +271,12 @@ class Encoder:
         raw = [b"" if odd else t.encode() for odd, t in zip(special, texts, strict=True)]
         data, edge = b"".join(raw), np.cumsum([0, *map(len, raw)])
         start = _cuts(np.frombuffer(data, np.uint8), edge)
-        parts = np.unique(np.searchsorted(start, np.arange(0, len(data), 2 * BLOCK_BYTES))).tolist()
+        parts = np.unique([*np.searchsorted(start, np.arange(0, len(data), 2 * BLOCK_BYTES)), len(start)]).tolist()
         ids, total = [], [np.zeros(1, dtype=np.int64)]
-        for a, b in zip(parts, [*parts[1:], len(start)], strict=True):
-            if a < b:
-                own, count = self._encoded(data[start[a] : start[b] if b < len(start) else None], start[a:b] - start[a])
-                ids.append(own.tobytes())
-                total.append(count)
+        for a, b in pairwise(parts):
+            own, count = self._encoded(data[start[a] : start[b] if b < len(start) else None], start[a:b] - start[a])
+            ids.append(own.tobytes())
+            total.append(count)
         cut = 4 * np.cumsum(np.concatenate(total))[np.searchsorted(start, edge)]
         listed = b"".join(ids)
         out = [listed[a:b] for a, b in pairwise(cut.tolist())]
