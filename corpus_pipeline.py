@@ -31,12 +31,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has."""
-    shorter = remove_repeats(docs).where("n_removed > 0").groupBy("row").agg(F.first("text").alias("shorter"))
-    text = F.coalesce("shorter", "text")
+    rest = remove_repeats(docs).groupBy("row").agg(
+        F.first("text").alias("rest_of_text"), F.first("n_removed").alias("words_removed")
+    )
+    n_chars = F.when(F.col("words_removed") > 0, F.length("rest_of_text")).otherwise(F.col("n_chars")).cast("long")
     return (
-        docs.withColumn("row", F.xxhash64("doc_id", "text")).join(shorter, "row", "left")
-        .withColumn("n_chars", F.when(F.col("shorter").isNull(), F.col("n_chars")).otherwise(F.length("shorter")).cast("long"))
-        .withColumn("text", text).select(*docs.columns)
+        docs.withColumn("row", F.xxhash64("doc_id", "text")).join(rest, "row", "left")
+        .withColumn("n_chars", n_chars).withColumn("text", F.col("rest_of_text")).select(*docs.columns)
     )
 
 
