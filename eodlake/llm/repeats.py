@@ -165,56 +165,56 @@ def _spans(length: int):
     return joined
 
 
+def _cut(text: pd.Series, begin: pd.Series, stop: pd.Series) -> pd.DataFrame:
+    """Texts without the words of their runs, and how many words they had and lost."""
+    texts, counts, removed = text.tolist(), [], np.zeros(len(text), dtype=np.int64)
+    letters, losing = alphabet(), begin.notna().to_numpy()
+    for part in blocks(np.array([len(t or b"") for t in texts])):
+        words = split(texts[part], letters)
+        edges = np.searchsorted(words.doc, np.arange(part.stop - part.start + 1))
+        counts.append(np.diff(edges))
+        for i in np.flatnonzero(losing[part]):
+            row, whole = part.start + int(i), texts[part.start + int(i)]
+            starts = words.start[edges[i] : edges[i + 1]] - words.first_byte[i]
+            starts, kept, at = np.append(starts, len(whole)), [], 0
+            for first, after in zip(begin.iloc[row], stop.iloc[row], strict=True):
+                kept.append(whole[at : starts[first]])
+                at, removed[row] = starts[after], removed[row] + after - first
+            texts[row] = b"".join([*kept, whole[at:]])
+    return pd.DataFrame({"text": texts, "n_words": np.concatenate(counts) if counts else [], "n_removed": removed})
+
+
 def remove_repeats(docs: DataFrame, window: int = 13, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Texts without the passages that also start in a document with a smaller id.
 
     A word goes if it lies in ``window`` consecutive words that a smaller document has in the
     same order. Words are separated by ASCII white space and compared unchanged; what counts
-    is the input, not what is left of it. Returns one row per input row: id, ``row`` (a hash
-    of id and text), ``text`` without the removed words, ``n_words`` and ``n_removed``. Ids are
-    whole numbers. Rows without an id stay whole and remove nothing, rows that share an id do
+    is the input, not what is left of it. Returns one row per input row: its id, ``doc`` (the
+    whole input row), ``text`` without the removed words, ``n_words`` and ``n_removed``. Ids
+    are whole numbers. Rows without an id stay whole and remove nothing, rows that share an id do
     not remove each other, and a NULL text stays NULL.
     """
-    own = as_texts(docs, id=F.col(id_column).cast("long"), text=F.col(text_column).cast("binary"))
+    own = as_texts(docs, id=F.col(id_column).cast("long"), text=F.col(text_column).cast("binary"), doc=F.struct("*"))
     own = own.withColumn("row", F.xxhash64("id", "text"))
     size = own.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(FEWEST_PARTS, -(-size // PART_BYTES))
-    suffixes = _suffixes(own, window, parts, _frequent_prefixes(own, window, parts))
+    texts = own.select("id", "row", "text")
+    suffixes = _suffixes(texts, window, parts, _frequent_prefixes(texts, window, parts))
     found = suffixes.groupBy("part").applyInPandas(_repeated, "block long, first binary, rows binary, place binary")
     spans = (
         found.groupBy("block").applyInPandas(_spans(window), "row long, begin array<int>, stop array<int>")
         .groupBy("row").agg(F.first(F.struct("begin", "stop")).alias("gone"))
         .select("row", "gone.*")
     )
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.reset_index(drop=True)
-            texts, counts, removed = batch["text"].tolist(), [], np.zeros(len(batch), dtype=np.int64)
-            letters = alphabet()
-            for part in blocks(np.array([len(t or b"") for t in texts])):
-                words = split(texts[part], letters)
-                edges = np.searchsorted(words.doc, np.arange(part.stop - part.start + 1))
-                counts.append(np.diff(edges))
-                for i in np.flatnonzero(batch["begin"].iloc[part].notna()):
-                    row, text = part.start + int(i), texts[part.start + int(i)]
-                    starts = words.start[edges[i] : edges[i + 1]] - words.first_byte[i]
-                    starts, kept, at = np.append(starts, len(text)), [], 0
-                    for begin, stop in zip(batch["begin"][row], batch["stop"][row], strict=True):
-                        kept.append(text[at : starts[begin]])
-                        at, removed[row] = starts[stop], removed[row] + stop - begin
-                    texts[row] = b"".join([*kept, text[at:]])
-            yield pd.DataFrame({
-                "id": batch["id"], "row": batch["row"], "text": texts,
-                "n_words": np.concatenate(counts) if counts else [], "n_removed": removed,
-            })
-
-    out = own.join(spans, "row", "left").mapInPandas(cut, "id long, row long, text binary, n_words long, n_removed long")
-    return out.select(F.col("id").alias(id_column), "row", F.col("text").cast("string").alias("text"), "n_words", "n_removed")
+    text = F.col("doc").getField(text_column).cast("binary")
+    cut = F.pandas_udf(_cut, "text binary, n_words long, n_removed long")
+    rest = own.select("doc", "row").join(spans, "row", "left").select("doc", cut(text, "begin", "stop").alias("rest"))
+    own_id = F.col("doc").getField(id_column).alias(id_column)
+    return rest.select(own_id, "doc", F.col("rest.text").cast("string").alias("text"), "rest.n_words", "rest.n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the words that stay."""
-    found = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    found = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
