@@ -21,24 +21,20 @@ from eodlake.sources.storage import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half; learned from all labels."""
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return keep_rows(docs, score_toxicity(docs, model).where("score >= 0.5"), "left_anti")
+    return drop_rows(docs, score_toxicity(docs, model).where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    return keep_rows(docs, near_duplicates(docs).where("NOT kept"), "left_anti").dropDuplicates(["doc_id", "text"])
+    return drop_rows(docs, near_duplicates(docs).where("NOT kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has."""
-    rest = remove_repeats(docs).groupBy("row").agg(
-        F.first("text").alias("rest_of_text"), F.first("n_removed").alias("words_removed")
-    )
-    n_chars = F.when(F.col("words_removed") > 0, F.length("rest_of_text")).otherwise(F.col("n_chars")).cast("long")
-    return (
-        docs.withColumn("row", F.xxhash64("doc_id", "text")).join(rest, "row", "left")
-        .withColumn("n_chars", n_chars).withColumn("text", F.col("rest_of_text")).select(*docs.columns)
-    )
+    found = remove_repeats(docs)
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))}
+    kind = {field.name: field.dataType for field in docs.schema}
+    return found.select(*(new.get(c, F.col("doc").getField(c)).cast(kind[c]).alias(c) for c in docs.columns))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,10 +47,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return with_checksum(pack(docs, vocabulary_text()))
 
 
-def keep_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Documents that have, or with ``left_anti`` don't have, a row of the same id and text in ``found``."""
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    return rows.join(found.select("row"), "row", how).select(*docs.columns)
+def drop_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents without those that have a row of the same id and text in ``found``."""
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
+    return rows.join(found.select("row"), "row", "left_anti").select("doc.*")
 
 
 STAGES = [
