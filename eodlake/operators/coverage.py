@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.expressions import clean_ticker, is_finite
+from eodlake.functions.expressions import clean_ticker, is_finite, nan_to_null, rnd
 from eodlake.operators.adjustments import session_returns
+from eodlake.operators.feed import quarantine_reasons
 
 
 def monthly_coverage_rollup(prices: DataFrame) -> DataFrame:
@@ -126,3 +127,72 @@ def universe_with_bars(members: DataFrame, bars: DataFrame) -> DataFrame:
     """Research-list tickers that do have bars (used to fail a load that delivered none)."""
     universe = members.select(clean_ticker("ticker").alias("ticker")).distinct()
     return universe.join(bars.select("ticker").distinct(), "ticker", "left_semi")
+
+
+def liquidity_by_market(liquidity: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per listing market and date: tickers, liquid tickers, their share, and the market's share of all liquid ones.
+
+    Tickers that are not listed form a NULL market. ``universe_share`` is NULL on dates without a liquid ticker.
+    """
+    rows = liquidity.join(instruments.select("ticker", "market_code"), "ticker", "left")
+    counts = rows.groupBy("market_code", "date").agg(
+        F.countDistinct("ticker").alias("tickers"),
+        F.countDistinct(F.when(F.col("liquid"), F.col("ticker"))).alias("liquid_tickers"),
+    )
+    everywhere = F.sum("liquid_tickers").over(Window.partitionBy("date"))
+    return counts.select(
+        "market_code", "date", "tickers", "liquid_tickers",
+        rnd(F.col("liquid_tickers") / F.col("tickers"), 6).alias("liquid_share"),
+        rnd(F.when(everywhere > 0, F.col("liquid_tickers") / everywhere), 6).alias("universe_share"),
+    )
+
+
+def session_gaps(prices: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Runs of sessions on which a ticker has no bar although others of its market do.
+
+    A market's sessions are numbered once; a ticker's neighbouring bars whose numbers are not
+    consecutive enclose a gap. Days before its first and after its last bar are no gaps.
+    """
+    priced = prices.where(F.col("date").isNotNull() & nan_to_null("close").isNotNull())
+    bars = priced.select(clean_ticker("ticker").alias("ticker"), "date").where("ticker IS NOT NULL").distinct()
+    bars = bars.join(instruments.select("ticker", "market_code"), "ticker", "left")
+    calendar = Window.partitionBy("market").orderBy("session")
+    sessions = bars.select(F.col("market_code").alias("market"), F.col("date").alias("session")).distinct().select(
+        "market", "session", F.row_number().over(calendar).alias("n"),
+        F.lag("session").over(calendar).alias("session_before"), F.lead("session").over(calendar).alias("session_after"),
+    )
+    placed = bars.join(sessions, F.col("market_code").eqNullSafe(F.col("market")) & (F.col("date") == F.col("session")))
+    own = Window.partitionBy("ticker").orderBy("date")
+    gaps = placed.select(
+        "market_code", "ticker", F.lag("session_after").over(own).alias("first_missing"),
+        F.col("session_before").alias("last_missing"), (F.col("n") - F.lag("n").over(own) - 1).cast("long").alias("missing_sessions"),
+    )
+    return gaps.where("missing_sessions > 0")
+
+
+def feed_outages(failures: DataFrame, feed: DataFrame) -> DataFrame:
+    """Failed pulls of a ticker joined into outages that last until its next usable bar arrives.
+
+    A ticker polled all day has very many arrivals. So the next arrival is looked up within the
+    day of the failure first, and else among the first arrivals of the later days.
+    """
+    arrivals = feed.where(quarantine_reasons(feed) == "").select(
+        clean_ticker("symbol").alias("ticker"), F.col("received_at").alias("at"), F.col("received_at").alias("arrived"),
+        F.lit(None).cast("long").alias("run_id"),
+    ).distinct()
+    failed = failures.select(
+        clean_ticker("ticker").alias("ticker"), F.col("failed_at").alias("at"), F.lit(None).cast("timestamp").alias("arrived"), "run_id"
+    )
+    # from the latest to the earliest; at equal times a failure comes first, as it needs a strictly later arrival
+    backwards = Window.partitionBy("ticker", "day").orderBy(F.desc("at"), F.col("arrived").isNotNull())
+    events = arrivals.union(failed).withColumn("day", F.to_date("at"))
+    same_day = events.withColumn("next_arrival", F.min("arrived").over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+    days = events.groupBy("ticker", "day").agg(F.min("arrived").alias("first_arrival"))
+    after = Window.partitionBy("ticker").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    later = days.select("ticker", "day", F.min("first_arrival").over(after).alias("later_arrival"))
+    ended = same_day.where("arrived IS NULL").join(later, ["ticker", "day"]).withColumn(
+        "ended_at", F.coalesce("next_arrival", "later_arrival")
+    )
+    return ended.groupBy("ticker", "ended_at").agg(
+        F.min("at").alias("started_at"), F.max("at").alias("last_failed_at"), F.countDistinct("run_id").alias("failed_runs")
+    ).select("ticker", "started_at", "last_failed_at", "ended_at", "failed_runs")

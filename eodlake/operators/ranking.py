@@ -41,14 +41,15 @@ def cross_section_rank(prices: DataFrame, factor: str = "rs_126d") -> DataFrame:
     )
 
 
-def momentum_ranking(factors: DataFrame, by: list[str] | None = None) -> DataFrame:
+def momentum_ranking(factors: DataFrame, by: list[str] | None = None, carry: list[str] | None = None) -> DataFrame:
     """Rank liquid rows with all four factors per date by the weighted percentile score.
 
     Factors are computed on every row first, then filtered, so a ticker is ranked
     from its 252nd session at the earliest. The score terms are added left to right
     in doubles; ``rank`` orders the unrounded score, then ticker. ``by`` (for example
     a market or sector column carried by ``factors``) ranks each group's
-    cross-section separately and spreads one date over several partitions.
+    cross-section separately and spreads one date over several partitions. ``carry``
+    names further columns of ``factors`` to keep.
     """
     groups = ["date", *(by or [])]
     eligible = factors.filter(
@@ -70,7 +71,7 @@ def momentum_ranking(factors: DataFrame, by: list[str] | None = None) -> DataFra
         F.col("avg_traded_value_20d"),
         "liquid",
         *[rnd(c, 6).alias(c) for c in ["rs_63d", "rs_126d", "volume_expansion", "distance_52w_high", "score"]],
-        "rank",
+        "rank", *(carry or []),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eodlake.operators import adjustments, coverage, feed, indicators, quality, ranking, regime
+from eodlake.operators import adjustments, backtest, coverage, feed, indicators, quality, ranking, regime
 from eodlake.operators.prepare import clip_dates as _clip_dates
 from eodlake.operators.prepare import coerce_panel as _coerce_panel
 from eodlake.operators.prepare import select_universe as _select_universe
@@ -330,12 +330,48 @@ def regime_return_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return regime.regime_return_profile(_regime_rows(spark, data_dir))
 
 
+# -- backtests ----------------------------------------------------------------------
+
+BACKTEST_START = "2014-01-01"
+
+
+def _backtest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clip_dates(_prices(spark, data_dir), start=BACKTEST_START)
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write holdings and equity of the top three momentum tickers, and return the equity read back."""
+    root = new_work_dir(spark, "momentum_backtest")
+    jobs.momentum_backtest(_backtest_prices(spark, data_dir), root)
+    return spark.read.parquet(f"{root}/equity")
+
+
+def backtest_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.backtest_sensitivity(_backtest_prices(spark, data_dir))
+
+
+def ranking_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.ranking_forward_returns(_backtest_prices(spark, data_dir))
+
+
 # -- coverage and monitoring ----------------------------------------------------------
 
 def monthly_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.monthly_coverage_rollup(_prices(spark, data_dir))
 
 
+def liquidity_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.liquidity_by_market(indicators.liquidity(_prices(spark, data_dir)), read_named(spark, data_dir, "instruments"))
+
+
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.session_gaps(_prices(spark, data_dir), read_named(spark, data_dir, "instruments"))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.feed_outages(read_failures(spark, data_dir), _feed(spark, data_dir))
+
+
 def approx_daily_ticker_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.approx_daily_ticker_count(_prices(spark, data_dir))
 

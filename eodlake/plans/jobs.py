@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eodlake.operators import adjustments, indicators, quality, ranking, regime
+from eodlake.operators import adjustments, backtest, indicators, quality, ranking, regime
 from eodlake.operators.feed import DEFAULT_END, DEFAULT_START, build_price_panel, merge_feed_into_prices
 from eodlake.operators.prepare import clip_dates
 from eodlake.sources.storage import new_work_dir
@@ -105,6 +105,20 @@ def market_regime(prices: DataFrame, sma: DataFrame, out_root: str) -> dict[str,
     return counts
 
 
+def momentum_backtest(prices: DataFrame, out_root: str, k: int = 3) -> dict[str, int]:
+    """Write each date's holdings with their returns, then the equity curve; refuses if either exists."""
+    spark = prices.sparkSession
+    check_targets_absent(spark, [_target(out_root, "holdings"), _target(out_root, "equity")])
+    staged = new_work_dir(spark, "backtest_regime")
+    write_one(backtest.daily_regime(prices), staged, "replace")
+    labels = spark.read.parquet(staged)
+    held = backtest.holdings(backtest.ranked_returns(prices, k), labels)
+    counts = {"holdings": write_one(held, _target(out_root, "holdings"), "refuse")}
+    held = spark.read.parquet(_target(out_root, "holdings"))
+    counts["equity"] = write_one(backtest.equity_curve(labels, held), _target(out_root, "equity"), "refuse")
+    return counts
+
+
 def regime_diagnostics(regime_rows: DataFrame, out_root: str) -> dict[str, int]:
     """Write the valid days, the periods and the one-row diagnostics; refuses if any exists."""
     spark = regime_rows.sparkSession
