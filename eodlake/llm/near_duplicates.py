@@ -125,7 +125,7 @@ def linked(members: pd.DataFrame, size: int, percent: int, letters: Alphabet) ->
     across = len(np.unique(side)) > 1
     group, found = np.arange(len(members)), []
     marked = np.zeros(number.max() + 1, dtype=np.uint8)
-    for i in range(len(members) - 1):
+    for i in range(len(members)):
         if across and side[i] != side.min():
             continue
         own = number[first[i] : first[i] + count[i]]
