@@ -55,9 +55,9 @@ def find_secrets(
 
     ``spans`` is an array of (start, kind, stop) in code points, sorted; ``kind`` is the place in
     ``KINDS``. Matches of a kind do not overlap, and those with too short a value are dropped.
-    A ``live`` span is a long mixed string that at most ``most_owners`` owners and
-    ``most_repositories`` repositories hold; ``n_copied`` counts those that more hold. ``row`` is
-    a hash of id and text. NULL and empty texts have no spans; a missing owner counts as one
+    A ``live`` span is a long mixed string that a single owner holds, however often, or that at
+    most ``most_owners`` owners hold in at most ``most_repositories`` repositories; ``n_copied``
+    counts the others. ``row`` is a hash of id and text. NULL and empty texts have no spans; a missing owner counts as one
     owner. Repeated rows stay and do not count as further repositories.
     """
     rows = docs.select(
@@ -88,7 +88,7 @@ def find_secrets(
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
     judged = candidates.join(owners, "hash").withColumn(
-        "copied", (F.col("owners") > most_owners) | (F.col("repositories") > most_repositories)
+        "copied", (F.col("owners") > most_owners) | ((F.col("owners") > 1) & (F.col("repositories") > most_repositories))
     )
     columns = ["number", "kind", "start", "stop"]
     every = spans.where(F.col("kind") < live).select(*columns, F.lit(False).alias("copied")).union(judged.select(*columns, "copied"))
