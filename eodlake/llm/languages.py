@@ -21,7 +21,8 @@ from eodlake.llm.toxicity import held_out
 from eodlake.llm.words import as_texts
 
 ORDER = 4
-#: Texts of each language that its model learns from, and as many that set its limit, on average.
+#: Texts of each language that a first model learns from, and as many that set its limit, on average;
+#: the final model learns from both.
 TRAINING_DOCUMENTS = 2000
 #: Share of a language's own texts that its limit accepts.
 ACCEPTED = 0.999
@@ -137,11 +138,12 @@ def _entropies(model: Model, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_languages(docs: DataFrame) -> Model:
-    """Learn a model for every language in ``lang`` from about ``TRAINING_DOCUMENTS`` of its texts.
+    """Learn a model for every language in ``lang`` from about twice ``TRAINING_DOCUMENTS`` of its texts, or all.
 
-    Texts are chosen by a hash of ``doc_id``. Others of the same number set the limit of
-    nats per character beyond which a text is rejected. Rows without text or language are
-    left out; without any the model knows no language.
+    Texts are chosen by a hash of ``doc_id``. A first model of one half of them is tried on the
+    other half, which sets the limit of nats per character beyond which a text is rejected. The
+    returned model learns from both halves, so a language with a single text is known too. Rows
+    without text or language are left out; without any the model knows no language.
     """
     docs = as_texts(docs, doc_id="doc_id", text="text", lang="lang").where("text IS NOT NULL AND lang IS NOT NULL")
     totals = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
@@ -155,21 +157,25 @@ def fit_languages(docs: DataFrame) -> Model:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, texts in text_blocks(batches):
             doc, code = sequences(texts)
-            own = rows["language"].to_numpy()[doc]
+            own, first = rows["language"].to_numpy()[doc], rows["first"].to_numpy()[doc]
             for language in np.unique(own):
-                distinct, count = np.unique(code[own == language], return_counts=True)
-                yield pd.DataFrame({"language": language, "code": distinct.view(np.int64), "count": count})
+                distinct, back = np.unique(code[own == language], return_inverse=True)
+                half = np.bincount(back, first[own == language]).astype(np.int64)
+                yield pd.DataFrame({"language": language, "code": distinct.view(np.int64), "count": np.bincount(back), "half": half})
 
-    learned = docs.where(place < share).select("text", number.alias("language"))
-    counts = learned.mapInPandas(counted, "language int, code long, count long").groupBy("language", "code").agg(
-        F.sum("count").alias("count")
+    learned = docs.where(place < 2 * share).select("text", number.alias("language"), (place < share).alias("first"))
+    counts = learned.mapInPandas(counted, "language int, code long, count long, half long").groupBy("language", "code").agg(
+        F.sum("count").alias("count"), F.sum("half").alias("half")
     ).toPandas()
-    tables = [
-        (t["code"].to_numpy().view(np.uint64)[o], t["count"].to_numpy()[o])
-        for t in (counts[counts["language"] == i] for i in range(len(languages)))
-        for o in [np.argsort(t["code"].to_numpy().view(np.uint64))]
-    ]
-    model = Model(languages, build(tables), np.full(len(languages), np.inf))
+
+    def tables(column: str) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [
+            (t["code"].to_numpy().view(np.uint64)[o], t[column].to_numpy()[o])
+            for t in (counts[(counts["language"] == i) & (counts[column] > 0)] for i in range(len(languages)))
+            for o in [np.argsort(t["code"].to_numpy().view(np.uint64))]
+        ]
+
+    model = Model(languages, build(tables("half")), np.full(len(languages), np.inf))
     sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,7 +190,7 @@ def fit_languages(docs: DataFrame) -> Model:
     ).collect()
     for row in limits:
         model.limit[row.language] = row.limit
-    return model
+    return Model(languages, build(tables("count")), model.limit)
 
 
 def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -54,3 +54,11 @@ def test_neighbours_against_brute_force(spark):
         hits += len({r.vec_id for r in own} & set(best))
     assert hits >= 0.9 * 200
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_a_language_with_a_single_text_is_learned(spark):
+    letters = "abcdefghijklmnopqrstuvwx"
+    rows = [(i, " ".join([letters[3 * i : 3 * i + 3]] * 9), f"l{i}") for i in range(8)]  # made up for this test
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = languages.identify(docs, languages.fit_languages(docs))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: lang for i, _, lang in rows}
