@@ -8,10 +8,12 @@ says where each record begins. With it, records are read in any order without re
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eodlake.llm.bpe import vocabulary_text
-from eodlake.llm.words import as_texts, blocks
+from eodlake.llm.words import alphabet, as_texts, blocks, split
 from eodlake.sources.storage import new_work_dir
 
 #: Text whose sequences make up one file.
@@ -30,6 +32,7 @@ FILE_BYTES = 64 << 20
 CACHED_WORDS = 1_000_000
 #: Bytes around a record's data: length and its checksum before, the data's checksum after.
 HEAD, TAIL = 12, 4
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _POLYNOMIAL, _LANE = 0x82F63B78, 256
 _MASK = np.uint32(0xA282EAD8)
 
@@ -112,7 +115,11 @@ def unframed(records: list[bytes]) -> list[bytes]:
 
 
 class WordEncoder:
-    """Ids under a tokenizer that never joins words over white space, looked up once for equal words."""
+    """Ids under a byte-pair vocabulary with word ends, whose words never reach over white space.
+
+    Equal words are looked up. A new word is most often letters with marks after them, which are
+    separate words to the tokenizer, so new letters are encoded together and cut where a word ends.
+    """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -121,17 +128,56 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = json.loads(spec)["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for word, i in vocabulary.items() if word.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def _each(self, words: list[bytes]) -> Iterator[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return (np.array(e.ids, dtype="<u4").tobytes() for e in found)
+
+    def _together(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of words that are letters only; if one of them is more than one word, each is encoded alone."""
+        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, dtype="<u4")
+        cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        if len(cuts) != len(words):
+            return self._each(words)
+        data = ids.tobytes()
+        return (data[a:b] for a, b in pairwise([0, *cuts]))
+
+    def _learn(self, new: list[bytes]) -> None:
+        known = self.known
+        bare = [w.rstrip(_MARKS) for w in new]
+        plain = [b.decode().isalpha() for b in bare]
+        letters = list({b for b, p in zip(bare, plain, strict=True) if p and b not in known})
+        for i in range(0, len(letters), 1000):
+            known.update(zip(letters[i : i + 1000], self._together(letters[i : i + 1000]), strict=True))
+        rest = {w[len(b) :] if p else w for w, b, p in zip(new, bare, plain, strict=True)}
+        rest = [w for w in rest if w not in known]
+        known.update(zip(rest, self._each(rest), strict=True))
+        known.update((w, known[b] + known[w[len(b) :]]) for w, b, p in zip(new, bare, plain, strict=True) if p and w != b)
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; NULL counts as empty."""
-        split = [(t or b"").split() for t in texts]
+        words = split(texts, alphabet())
+        number = np.unique(words.code, return_inverse=True)[1]
+        sample = np.zeros(number.max(initial=-1) + 1, dtype=np.int64)
+        sample[number] = np.arange(len(number))
+        data = words.text.tobytes()
+        own = [data[a:b] for a, b in zip(words.start[sample].tolist(), words.end[sample].tolist(), strict=True)]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._learn([w for w in own if w not in self.known])
+        found = [self.known[w] for w in own]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        count = size[number]
+        stop = np.append(0, np.cumsum(count))
+        at = np.repeat((np.cumsum(size) - size)[number] - stop[:-1], count) + np.arange(stop[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[at].tobytes()
+        cuts = (4 * stop[np.searchsorted(words.doc, np.arange(len(texts) + 1))]).tolist()
+        return [ids[a:b] for a, b in pairwise(cuts)]
 
 
 @lru_cache(maxsize=2)
@@ -142,7 +188,7 @@ def _word_encoder(spec: str) -> WordEncoder:
 def token_ids(docs: DataFrame, spec: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id`` and ``ids`` of every row: its text's ids and then ``end_id``, as little-endian 32-bit numbers.
 
-    ``spec`` is the JSON of a tokenizer that never joins words over white space. NULL counts as the
+    ``spec`` is the JSON of a byte-pair vocabulary with word ends, as ``WordEncoder`` reads it. NULL counts as the
     empty text. Rows keep their order and partitions.
     """
     held = docs.sparkSession.sparkContext.broadcast(spec)
