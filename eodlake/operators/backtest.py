@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.expressions import rnd
-from eodlake.operators.indicators import momentum_factors, sma200
+from eodlake.operators.indicators import momentum_factors
 from eodlake.operators.ranking import momentum_ranking
 from eodlake.operators.regime import RISK_OFF, RISK_ON, UNAVAILABLE, market_regime
 from eodlake.operators.series import series_window
@@ -59,7 +59,7 @@ def ranked_returns(prices: DataFrame, k: int) -> DataFrame:
 
 
 def daily_regime(prices: DataFrame) -> DataFrame:
-    return market_regime(prices, sma200(prices))
+    return market_regime(prices)
 
 
 def holdings(returns: DataFrame, regime: DataFrame) -> DataFrame:

@@ -86,14 +86,17 @@ def universe_quality_status(members: DataFrame, quality: DataFrame) -> DataFrame
 
 
 def fetch_failure_summary(failures: DataFrame) -> DataFrame:
-    """Per cleaned ticker: distinct failures, their outcomes, runs, time span and latest message."""
-    distinct = failures.select("run_id", "ticker", "failed_at", "outcome", "message").distinct()
-    outcome = F.lower(F.trim(F.col("outcome")))
-    rows = distinct.withColumn("ticker", clean_ticker("ticker"))
+    """Per cleaned ticker: distinct failures, their outcomes, runs, time span and latest message.
+
+    Rows that differ only in case or outer spaces of the ticker or outcome are one failure.
+    """
+    rows = failures.select(
+        "run_id", clean_ticker("ticker").alias("ticker"), "failed_at", F.lower(F.trim("outcome")).alias("outcome"), "message"
+    ).distinct()
     return rows.groupBy("ticker").agg(
         F.count(F.lit(1)).cast("long").alias("failures"),
-        F.count_if(outcome == "empty").cast("long").alias("empty_count"),
-        F.count_if(outcome == "error").cast("long").alias("error_count"),
+        F.count_if(F.col("outcome") == "empty").cast("long").alias("empty_count"),
+        F.count_if(F.col("outcome") == "error").cast("long").alias("error_count"),
         F.countDistinct("run_id").cast("long").alias("runs"),
         F.min("failed_at").alias("first_failed_at"),
         F.max("failed_at").alias("last_failed_at"),

@@ -28,7 +28,7 @@ QUARANTINE_REASONS = [
 ]
 
 
-def _shares(text: str) -> Column:
+def parse_shares(text: str) -> Column:
     """Volume as delivered; more shares than a 64-bit integer can count are no volume."""
     shares = parse_decimal(text)
     return F.when(F.abs(shares) < F.lit(2.0**63), shares)
@@ -45,7 +45,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         parse_decimal("low").alias("low"),
         parse_decimal("close").alias("close"),
         parse_decimal("adj_close").alias("adj_close"),
-        _shares("volume").alias("volume"),
+        parse_shares("volume").alias("volume"),
     )
 
 
@@ -122,7 +122,8 @@ def clean_prices(feed: DataFrame) -> DataFrame:
     parsed = raw.select(
         F.col("_ticker").alias("ticker"),
         parse_iso_date("bar_date").alias("date"),
-        *[parse_decimal(c).alias(c) for c in ["open", "high", "low", "close", "adj_close", "volume"]],
+        *[parse_decimal(c).alias(c) for c in ["open", "high", "low", "close", "adj_close"]],
+        parse_shares("volume").alias("volume"),
     )
     kept = parsed.dropna(subset=["date", "ticker", "open", "high", "low", "close", "volume"])
     close = rnd("close", 4)
@@ -139,6 +140,20 @@ def clean_prices(feed: DataFrame) -> DataFrame:
     )
 
 
+def typed_panel(text: DataFrame) -> DataFrame:
+    """A price panel delivered as text with typed columns; a cell that can't be read is NULL, and no row is dropped.
+
+    Tickers are upper-cased, not trimmed; an empty one is NULL.
+    """
+    numbers = [c for c in text.columns if c not in ("date", "ticker", "volume")]
+    return text.select(
+        parse_iso_date("date").alias("date"),
+        F.upper(F.nullif("ticker", F.lit(""))).alias("ticker"),
+        *(parse_decimal(c).alias(c) for c in numbers),
+        round_volume(parse_shares("volume")).alias("volume"),
+    )
+
+
 def _normalise_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
@@ -183,7 +198,7 @@ def quarantine_reasons(feed: DataFrame) -> Column:
         ("missing_high", parse_decimal("high").isNull()),
         ("missing_low", parse_decimal("low").isNull()),
         ("missing_close", parse_decimal("close").isNull()),
-        ("missing_volume", parse_decimal("volume").isNull()),
+        ("missing_volume", parse_shares("volume").isNull()),
     ]
     return F.concat_ws("|", *[F.when(cond, F.lit(name)) for name, cond in checks])
 

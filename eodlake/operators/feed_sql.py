@@ -122,7 +122,9 @@ f AS (
 SELECT m.ticker, coalesce(f.failure_count, 0) AS failure_count, f.last_failed_at, f.last_outcome, f.last_message
 FROM m LEFT JOIN f USING (ticker)"""
 
-FETCH_FAILURE_SUMMARY_SQL = """WITH d AS (SELECT DISTINCT run_id, ticker, failed_at, outcome, message FROM fetch_failures),
+FETCH_FAILURE_SUMMARY_SQL = """WITH d AS (
+  SELECT DISTINCT run_id, upper(trim(ticker)) AS ticker, failed_at, lower(trim(outcome)) AS outcome, message FROM fetch_failures
+),
 n AS (SELECT upper(trim(ticker)) AS ticker, run_id, CAST(failed_at AS TIMESTAMP) AS failed_at,
              lower(trim(outcome)) AS outcome, message FROM d)
 SELECT ticker, CAST(count(*) AS BIGINT) AS failures, CAST(count_if(outcome = 'empty') AS BIGINT) AS empty_count,

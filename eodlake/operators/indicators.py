@@ -88,6 +88,15 @@ def momentum_factors(prices: DataFrame, liquidity_threshold: float = 20_000_000)
     )
 
 
+def ticker_features(prices: DataFrame, window: int = 200) -> DataFrame:
+    """The momentum factors of every session with its return and moving average, from one sort by ticker."""
+    w = series_window()
+    return momentum_factors(prices).select(
+        "*", (div("close", F.lag("close", 1).over(w)) - 1).alias("daily_return"),
+        F.when(session_number() >= window, rounded_rolling_mean("close", 4, window, w)).alias("sma200"),
+    )
+
+
 def liquidity(prices: DataFrame, threshold: float = 20_000_000) -> DataFrame:
     """Each session's traded value, its 20-session mean and whether the ticker is liquid then."""
     f = momentum_factors(prices, threshold)

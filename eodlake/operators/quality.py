@@ -68,9 +68,10 @@ def key_counts(prices: DataFrame) -> DataFrame:
 
 
 def dataset_summary(prices: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    keys = key_counts(prices) if keys is None else keys
-    agg = keys.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("issue_count"),
+    """Rows, distinct sessions and tickers, and the span of dates; from ``keys`` where these are counted anyway."""
+    rows = _audited(prices.select("date", "ticker")) if keys is None else keys
+    agg = rows.agg(
+        (F.count(F.lit(1)) if keys is None else F.coalesce(F.sum("n"), F.lit(0))).alias("issue_count"),
         F.countDistinct("date").alias("trading_day_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -224,15 +225,17 @@ def move_summary(moves: DataFrame, threshold: float = 0.15) -> DataFrame:
     return report_rows(overall).unionByName(report_rows(per_ticker))
 
 
-def quality_report(prices: DataFrame, threshold: float = 0.15) -> tuple[DataFrame, DataFrame]:
+def quality_report(
+    prices: DataFrame, threshold: float = 0.15, moves: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The stacked report (summary, coverage, column checks, duplicates, moves) and the moves.
 
     Fails naming every missing price column and rejects a non-positive threshold
-    before any Spark job starts.
+    before any Spark job starts. ``moves`` that are already stored save computing returns again.
     """
     require_columns(prices, AUDITED_COLUMNS, "price panel")
     _check_positive(threshold=threshold)
-    moves = suspicious_moves(prices, threshold)
+    moves = suspicious_moves(prices, threshold) if moves is None else moves
     keys = key_counts(prices)
     report = (
         dataset_summary(prices, keys)

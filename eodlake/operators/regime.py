@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.expressions import div, is_finite, rnd, text_flag
+from eodlake.functions.expressions import div, is_finite, rnd, rounded_rolling_mean, text_flag
 from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel
-from eodlake.operators.series import series_window
+from eodlake.operators.series import series_window, session_number
 
 RISK_ON = "Risk-On"
 RISK_OFF = "Risk-Off"
@@ -56,8 +56,12 @@ def index_series(daily: DataFrame, trend_window: int = 200) -> DataFrame:
 
 
 def market_index(prices: DataFrame, trend_window: int = 200) -> DataFrame:
-    series = index_series(daily_equal_weight_return(prices), trend_window)
-    return series.select(
+    return index_rows(daily_equal_weight_return(prices), trend_window)
+
+
+def index_rows(daily: DataFrame, trend_window: int = 200) -> DataFrame:
+    """The index table from unrounded daily returns."""
+    return index_series(daily.select("date", "equal_weight_return"), trend_window).select(
         "date",
         rnd("equal_weight_return", 6).alias("equal_weight_return"),
         rnd("index_close", 4).alias("index_close"),
@@ -103,19 +107,49 @@ def label_regime(series: DataFrame, breadth: DataFrame, breadth_threshold: float
     joined = series.join(breadth.select("date", "breadth"), "date", "left").withColumn(
         "breadth", F.coalesce(F.col("breadth"), F.lit(0.0))
     )
+    return _labelled(joined, breadth_threshold)
+
+
+def _labelled(series: DataFrame, breadth_threshold: float = 0.55) -> DataFrame:
     regime = (
         F.when(~F.col("regime_valid"), F.lit(UNAVAILABLE))
         .when(F.col("above_index_sma200") & (F.col("breadth") > F.lit(float(breadth_threshold))), F.lit(RISK_ON))
         .otherwise(F.lit(RISK_OFF))
     )
-    return joined.withColumn("regime", regime)
+    return series.withColumn("regime", regime)
+
+
+def market_days(prices: DataFrame, window: int = 200) -> DataFrame:
+    """One row per date: the unrounded equal-weight return, and the breadth counts over moving averages.
+
+    Returns and moving averages come from one window over a ticker's sessions, so the panel is
+    scanned and shuffled by ticker once.
+    """
+    panel = coerce_panel(prices.select("date", "ticker", "close", "volume"), PANEL_REQUIRED)
+    w = series_window()
+    rows = panel.select(
+        "date", "ticker", (div("close", F.lag("close", 1).over(w)) - 1).alias("r"), rnd("close", 4).alias("close"),
+        F.when(session_number() >= window, rounded_rolling_mean("close", 4, window, w)).alias("sma"),
+    )
+    return market_day_totals(rows)
+
+
+def market_day_totals(rows: DataFrame) -> DataFrame:
+    """The dates of ``rows``, which hold each session's return ``r``, its rounded close and its moving average ``sma``."""
+    totals = rows.groupBy("date").agg(
+        F.coalesce(F.avg(F.when(is_finite("r"), F.col("r"))), F.lit(0.0)).alias("equal_weight_return"),
+        F.countDistinct(F.when(F.col("sma").isNotNull(), F.col("ticker"))).alias("tickers_with_sma200"),
+        F.count_if(F.col("close") > F.col("sma")).alias("tickers_above_sma200"),
+    )
+    return totals.withColumn(
+        "breadth", F.when(F.col("tickers_with_sma200") > 0, rnd(F.col("tickers_above_sma200") / F.col("tickers_with_sma200"), 6))
+    )
 
 
-def market_regime_rows(prices: DataFrame, sma: DataFrame, trend_window: int = 200) -> DataFrame:
-    """Regime rows plus the unrounded daily return (used by the return profile)."""
-    series = index_series(daily_equal_weight_return(prices), trend_window)
-    labelled = label_regime(series, market_breadth(sma))
-    return labelled.select(
+def market_regime_rows(days: DataFrame, trend_window: int = 200) -> DataFrame:
+    """Regime rows plus the unrounded daily return (used by the return profile), from ``market_days``."""
+    series = index_series(days.select("date", "equal_weight_return", F.coalesce("breadth", F.lit(0.0)).alias("breadth")), trend_window)
+    return _labelled(series).select(
         "date",
         F.col("equal_weight_return").alias("_equal_weight_return"),
         rnd("index_close", 4).alias("index_close"),
@@ -127,8 +161,8 @@ def market_regime_rows(prices: DataFrame, sma: DataFrame, trend_window: int = 20
 REGIME_COLUMNS = ["date", "index_close", "index_sma200", "above_index_sma200", "breadth", "regime_valid", "regime"]
 
 
-def market_regime(prices: DataFrame, sma: DataFrame, trend_window: int = 200) -> DataFrame:
-    return market_regime_rows(prices, sma, trend_window).select(*REGIME_COLUMNS)
+def market_regime(prices: DataFrame, trend_window: int = 200) -> DataFrame:
+    return market_regime_rows(market_days(prices), trend_window).select(*REGIME_COLUMNS)
 
 
 def regime_return_profile(regime_rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from eodlake.operators.prepare import coerce_panel as _coerce_panel
 from eodlake.operators.prepare import select_universe as _select_universe
 from eodlake.plans import jobs
 from eodlake.sources.storage import new_work_dir
-from eodlake.sources.tables import PRICE_COLUMNS, read_failures, read_feed, read_named, read_prices, read_table, table_path
+from eodlake.sources.tables import PRICE_COLUMNS, PRICE_SCHEMA, read_failures, read_feed, read_named, read_prices, read_table, table_path
 from eodlake.sources.tables import write_table as _write_table
 
 
@@ -38,8 +38,7 @@ def _sma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _regime_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices = _prices(spark, data_dir)
-    return regime.market_regime_rows(prices, indicators.sma200(prices))
+    return regime.market_regime_rows(regime.market_days(_prices(spark, data_dir)))
 
 
 # -- sources and preparation --------------------------------------------------------
@@ -266,7 +265,7 @@ def sector_momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_with_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = _prices(spark, data_dir)
-    labels = regime.market_regime(prices, indicators.sma200(prices))
+    labels = regime.market_regime(prices)
     return ranking.ranking_with_regime(ranking.momentum_strategy(prices), labels, 10)
 
 
@@ -299,8 +298,7 @@ def breadth_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write index, breadth and regime, and return the regime read back."""
     root = new_work_dir(spark, "market_regime")
-    prices = _prices(spark, data_dir)
-    jobs.market_regime(prices, indicators.sma200(prices), root)
+    jobs.market_regime(_prices(spark, data_dir), root)
     return spark.read.parquet(f"{root}/regime")
 
 
@@ -411,5 +409,23 @@ def incremental_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "incremental_feed_ingest")
     landed = _feed(spark, data_dir)
     ingest = FeedIngest(spark, root)
-    ingest.apply_all(landed)
+    ingest.apply(landed)
     return ingest.current_prices()
+
+
+def reload_price_window(spark: SparkSession, data_dir: str, start: str = "2026-01-01", end: str = "2026-04-01") -> DataFrame:
+    """Store the panel by month, reload one quarter from the feed, and return the table."""
+    from eodlake.plans import incremental
+    from eodlake.sources.monthly import MonthlyTable
+
+    table = MonthlyTable(spark, new_work_dir(spark, "reload_price_window"), PRICE_SCHEMA)
+    table.store(_prices(spark, data_dir))
+    incremental.reload_price_window(table, _feed(spark, data_dir), start, end)
+    return table.read()
+
+
+def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide feature table and return it read back."""
+    root = new_work_dir(spark, "daily_feature_table")
+    jobs.daily_feature_table(_feed(spark, data_dir), root)
+    return spark.read.parquet(f"{root}/features")

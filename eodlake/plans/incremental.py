@@ -2,39 +2,36 @@
 
 * ``merge_into_price_table`` upserts the provider's current bars into a versioned
   price table: readers see the previous or the new snapshot, never a mix.
-* ``FeedIngest`` loads the feed pull run by pull run. The table keeps each key's
-  winning delivery (raw values and arrival time), so applying runs in any order, or
-  a run twice, reaches the same table; a ledger in the same snapshot records the runs.
-* ``extend_sma200`` adds newly arrived sessions to a stored moving-average table,
-  reading only the last ``window - 1`` stored sessions of the affected tickers.
+* ``FeedIngest`` loads the feed pull run by pull run. It keeps every run's winning
+  deliveries (raw values and arrival time), so applying runs in any order, or a run
+  twice, reaches the same table; a ledger records the runs.
+* ``MovingAverageTable`` adds newly arrived sessions to a stored moving average,
+  reading only the last ``window - 1`` sessions of the affected tickers.
+* ``reload_price_window`` replaces one window of dates and leaves all other months alone.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.expressions import rnd, rounded_rolling_mean
 from eodlake.operators.feed import (
+    CANDIDATE_FIELDS,
     DEFAULT_END,
     DEFAULT_START,
     build_price_panel,
-    candidate,
     finalize_bars,
     merge_candidates,
+    merge_feed_into_prices,
     valid_bars,
 )
-from eodlake.operators.feed import merge_feed_into_prices
-from eodlake.operators.indicators import sma200
-from eodlake.operators.prepare import PANEL_REQUIRED, SESSION_KEYS, coerce_panel
-from eodlake.sources.storage import (
-    commit_version,
-    list_dirs,
-    path_exists,
-    read_latest,
-    version_path,
-    write_marker,
-)
+from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel
+from eodlake.operators.series import series_window
+from eodlake.sources.monthly import MonthlyTable
+from eodlake.sources.storage import commit_version, path_exists, read_latest, write_marker
 from eodlake.sources.tables import PRICE_COLUMNS, PRICE_SCHEMA
 
 
@@ -59,142 +56,117 @@ def merge_into_price_table(
 class FeedIngest:
     """Apply pull runs to a price table exactly once, in any order.
 
-    A snapshot ``v=N`` holds ``bars/`` (one winning delivery per key) and ``runs/``
-    (the applied run ids); it counts only once its ``_COMMITTED`` marker exists, so a
-    step interrupted midway leaves the table as it was before that step.
+    Deliveries of new runs are staged together, each with its run. A run is applied by one small
+    ledger entry that names where its deliveries lie. So runs go in one at a time, at a cost that
+    depends neither on the table nor on the runs before, and a run that stops midway has no entry
+    and no effect.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _committed(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/_COMMITTED"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _latest(self) -> int | None:
-        versions = self._committed()
-        return versions[-1] if versions else None
-
-    def applied_runs(self) -> DataFrame | None:
-        v = self._latest()
-        return None if v is None else self.spark.read.parquet(f"{version_path(self.root, v)}/runs")
-
-    def _bars(self) -> DataFrame | None:
-        v = self._latest()
-        return None if v is None else self.spark.read.parquet(f"{version_path(self.root, v)}/bars")
-
-    def apply(self, landed: DataFrame, run_ids: list[int], start=DEFAULT_START, end=DEFAULT_END) -> list[int]:
-        """Apply the given runs as one step; runs already applied are skipped. Returns the runs applied."""
-        offered = self.spark.createDataFrame([(int(r),) for r in run_ids], "run_id long").distinct()
-        done = self.applied_runs()
-        pending_df = offered if done is None else offered.join(done, "run_id", "left_anti")
-        pending = sorted(r["run_id"] for r in pending_df.collect())
+    def applied_runs(self) -> DataFrame:
+        """``run_id`` and ``segment`` (the folder of its deliveries) of every applied run."""
+        if not path_exists(self.spark, f"{self.root}/ledger"):
+            return self.spark.createDataFrame([], "run_id long, segment string")
+        entry = F.split("value", " ")
+        lines = self.spark.read.text(f"{self.root}/ledger").filter(F.col("value").rlike("^[0-9]+ [0-9a-f]{32}$"))
+        return lines.select(entry[0].cast("long").alias("run_id"), entry[1].alias("segment"))
+
+    def apply(self, landed: DataFrame, run_ids: list[int] | None = None, start=DEFAULT_START, end=DEFAULT_END) -> list[int]:
+        """Apply the runs of ``landed`` (or those named) one after the other; returns those that were new."""
+        if run_ids is not None:
+            offered = self.spark.createDataFrame([(int(r),) for r in run_ids], "run_id long")
+            landed = landed.join(offered, "run_id", "left_semi")
+        new = landed.join(self.applied_runs(), "run_id", "left_anti")
+        pending = [r["run_id"] for r in new.select("run_id").distinct().toLocalIterator()]
         if not pending:
             return []
-        rows = landed.filter(F.col("run_id").isin(pending))
-        fresh = candidate(valid_bars(rows, start, end))
-        previous = self._bars()
-        bars = fresh if previous is None else merge_candidates(previous, fresh)
-        runs = self.spark.createDataFrame([(r,) for r in pending], "run_id long")
-        if done is not None:
-            runs = done.unionByName(runs)
-        current = self._latest()
-        target = version_path(self.root, 1 if current is None else current + 1)
-        bars.write.mode("overwrite").parquet(f"{target}/bars")
-        runs.write.mode("overwrite").parquet(f"{target}/runs")
-        write_marker(self.spark, f"{target}/_COMMITTED", ",".join(str(r) for r in pending))
+        segment = uuid.uuid4().hex
+        deliveries = valid_bars(new, start, end).groupBy("run_id", "ticker", "date")
+        deliveries.agg(F.max(F.struct(*CANDIDATE_FIELDS)).alias("bar")).write.parquet(f"{self.root}/bars/segment={segment}")
+        for run_id in pending:
+            self.publish(run_id, segment)
         return pending
 
-    def apply_all(self, landed: DataFrame, steps: int = 4) -> None:
-        """Apply every run of ``landed``, newest runs first, in ``steps`` steps, then re-offer the first step."""
-        run_ids = sorted((r["run_id"] for r in landed.select("run_id").distinct().collect()), reverse=True)
-        if not run_ids:
-            return
-        size = max(1, -(-len(run_ids) // max(1, steps)))
-        chunks = [run_ids[i : i + size] for i in range(0, len(run_ids), size)]
-        for chunk in chunks:
-            self.apply(landed, chunk)
-        self.apply(landed, chunks[0])
+    def publish(self, run_id: int, segment: str) -> None:
+        write_marker(self.spark, f"{self.root}/ledger/{run_id}", f"{run_id} {segment}")
 
     def current_prices(self) -> DataFrame:
-        bars = self._bars()
-        if bars is None:
+        """The clean price table over all applied runs."""
+        if not path_exists(self.spark, f"{self.root}/bars"):
             return self.spark.createDataFrame([], PRICE_SCHEMA)
-        return finalize_bars(bars).select(*PRICE_COLUMNS)
+        bars = self.spark.read.parquet(f"{self.root}/bars").join(self.applied_runs(), ["run_id", "segment"], "left_semi")
+        return finalize_bars(merge_candidates(bars.select("ticker", "date", "bar"))).select(*PRICE_COLUMNS)
+
 
+class MovingAverageTable:
+    """A stored moving average that grows by segments of newer sessions.
 
-def _sma_rows(rows: DataFrame, window: int) -> DataFrame:
-    w = Window.partitionBy("ticker").orderBy(*SESSION_KEYS)
-    return rows.select(
-        "date", "ticker", "close", "_offset", "_new",
-        (F.col("_offset") + F.row_number().over(w)).alias("_session"),
-        rounded_rolling_mean("close", 4, window, w).alias("_sma"),
-    )
+    Beside the averages it keeps each ticker's last ``window - 1`` sessions and their numbers. A new
+    segment reads only those and its own rows, however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, window: int = 200):
+        self.spark, self.root, self.window = spark, root.rstrip("/"), window
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/sma200").drop("segment")
+
+    def store(self, prices: DataFrame, segment: str, after: str | None = None) -> None:
+        """Store the averages of ``prices``, whose sessions all follow those of the segment ``after``.
+
+        Storing a segment again replaces it, so reruns change nothing.
+        """
+        fresh = coerce_panel(prices.select(*TAIL_COLUMNS[:4]), PANEL_REQUIRED)
+        rows = fresh.select(*TAIL_COLUMNS[:4], F.lit(None).cast("long").alias("session"), F.lit(True).alias("new"))
+        if after is not None:
+            tails = self.spark.read.parquet(f"{self.root}/tails/{after}")
+            touched = fresh.select("ticker").distinct()
+            rows = rows.unionByName(tails.join(touched, "ticker", "left_semi").withColumn("new", F.lit(False)))
+        w, own = series_window(), Window.partitionBy("ticker")
+        before = F.coalesce(F.min("session").over(own) - 1, F.lit(0))
+        numbered = rows.select(
+            *TAIL_COLUMNS[:4], "new", (before + F.row_number().over(w)).alias("session"),
+            rounded_rolling_mean("close", 4, self.window, w).alias("average"),
+        )
+        close = rnd("close", 4)
+        averages = numbered.filter(F.col("new") & (F.col("session") >= self.window)).select(
+            "date", "ticker", close.alias("close"), F.col("average").alias("sma200"),
+            F.when(close > F.col("average"), 1).otherwise(0).cast("int").alias("above_sma200"),
+        )
+        averages.write.mode("overwrite").parquet(f"{self.root}/sma200/segment={segment}")
+        last = numbered.withColumn("last", F.max("session").over(own)).filter(F.col("session") > F.col("last") - self.window + 1)
+        last = last.select(*TAIL_COLUMNS)
+        if after is not None:
+            last = last.unionByName(tails.join(touched, "ticker", "left_anti").select(*TAIL_COLUMNS))
+        last.write.mode("overwrite").parquet(f"{self.root}/tails/{segment}")
+
+
+TAIL_COLUMNS = ["date", "ticker", "close", "volume", "session"]
 
 
-def store_sma200(prices: DataFrame, table_root: str, window: int = 200, segment: str = "base") -> None:
-    """Store the moving-average rows of ``prices`` as one segment of the table."""
-    rows = sma200(prices, window).withColumn("segment", F.lit(segment))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("segment")
-        .parquet(table_root)
-    )
+def extend_sma200(prices: DataFrame, root: str, cutoff: str = "2025-01-01", window: int = 200) -> DataFrame:
+    """Store the moving average of sessions before ``cutoff``, then extend it with the rest."""
+    table = MovingAverageTable(prices.sparkSession, root, window)
+    cut = F.lit(cutoff).cast("date")
+    table.store(prices.filter(F.col("date") < cut), "base")
+    table.store(prices.filter((F.col("date") >= cut) | F.col("date").isNull()), f"from_{cutoff}", after="base")
+    return table.read()
 
 
-def append_sma200(
-    older: DataFrame, newer: DataFrame, table_root: str, segment: str, window: int = 200
-) -> None:
-    """Add the moving-average rows of ``newer`` sessions, which all follow ``older`` ones.
+def reload_price_window(table: MonthlyTable, feed: DataFrame, start: str, end: str) -> None:
+    """Replace all stored rows dated in ``[start, end)`` by the feed's current bars of that window.
 
-    Only tickers with new sessions are touched, and of their stored history only
-    the last ``window - 1`` sessions are read, for the trailing frames. The new rows
-    replace exactly their own segment, so rerunning the step changes nothing.
+    Rows of other dates, or without one, stay exactly as they are, and months outside the window are
+    not even read. Fails, leaving the table as it was, if the feed has no valid bar in the window.
     """
-    new_panel = coerce_panel(newer.select("date", "ticker", "close", "volume"), PANEL_REQUIRED)
-    affected = new_panel.select("ticker").distinct()
-    old_panel = coerce_panel(older.select("date", "ticker", "close", "volume"), PANEL_REQUIRED).join(
-        affected, "ticker", "left_semi"
-    )
-    newest_first = Window.partitionBy("ticker").orderBy(*[F.col(c).desc() for c in SESSION_KEYS])
-    counted = old_panel.withColumn("_back", F.row_number().over(newest_first)).withColumn(
-        "_old_total", F.count(F.lit(1)).over(Window.partitionBy("ticker"))
-    )
-    tail = counted.filter(F.col("_back") <= window - 1)
-    offsets = tail.groupBy("ticker").agg((F.max("_old_total") - F.count(F.lit(1))).alias("_offset"))
-    tail_rows = tail.select("date", "ticker", "close", "volume", F.lit(False).alias("_new"))
-    new_rows = new_panel.select("date", "ticker", "close", "volume", F.lit(True).alias("_new"))
-    rows = tail_rows.unionByName(new_rows).join(offsets, "ticker", "left").withColumn(
-        "_offset", F.coalesce(F.col("_offset"), F.lit(0))
-    )
-    computed = _sma_rows(rows, window).filter(F.col("_new") & (F.col("_session") >= window))
-    close = rnd("close", 4)
-    out = computed.select(
-        "date", "ticker", close.alias("close"), F.col("_sma").alias("sma200"),
-        F.when(close > F.col("_sma"), 1).otherwise(0).cast("int").alias("above_sma200"),
-        F.lit(segment).alias("segment"),
-    )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("segment")
-        .parquet(table_root)
-    )
+    first, last = (F.lit(d).cast("date") for d in (start, end))
+    bars = build_price_panel(feed, start, end).select(*PRICE_COLUMNS)
 
+    def replaced(stored: DataFrame) -> DataFrame:
+        outside = (F.col("date") < first) | (F.col("date") >= last)
+        return stored.filter(outside).unionByName(bars)
 
-def extend_sma200(prices: DataFrame, root: str, cutoff: str = "2025-01-01", window: int = 200) -> DataFrame:
-    """Store the moving average of sessions before ``cutoff``, then extend it with the rest."""
-    spark = prices.sparkSession
-    table = f"{root.rstrip('/')}/sma200"
-    cut = F.lit(cutoff).cast("date")
-    older = prices.filter(F.col("date") < cut)
-    newer = prices.filter((F.col("date") >= cut) | F.col("date").isNull())
-    store_sma200(older, table, window)
-    segment = f"from_{cutoff}"
-    append_sma200(older, newer, table, segment, window)
-    return spark.read.parquet(table).drop("segment")
+    table.replace_months(start, end, replaced)

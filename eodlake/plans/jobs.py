@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eodlake.functions.expressions import rnd
 from eodlake.operators import adjustments, backtest, indicators, quality, ranking, regime
-from eodlake.operators.feed import DEFAULT_END, DEFAULT_START, build_price_panel, merge_feed_into_prices
+from eodlake.operators.feed import DEFAULT_END, DEFAULT_START, build_price_panel, merge_feed_into_prices, typed_panel
 from eodlake.operators.prepare import clip_dates
-from eodlake.sources.storage import new_work_dir
-from eodlake.sources.tables import PRICE_COLUMNS, check_targets_absent, write_one, write_tables
+from eodlake.sources.storage import latest_version, new_work_dir, read_latest, version_path
+from eodlake.sources.tables import PRICE_COLUMNS, check_targets_absent, read_csv_text, write_one, write_tables
 
 RESEARCH_TABLES = [
     "prices_v2", "data_quality_report", "suspicious_price_moves",
@@ -33,17 +34,23 @@ def _target(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def assert_one_row_per_date(df: DataFrame, what: str) -> None:
-    """Fail when a daily series has a repeated date (the daily series are small)."""
-    dup = df.groupBy("date").count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"{what} has more than one row for date {dup[0]['date']}")
+def data_quality_audit(prices: DataFrame, out_root: str, threshold: float = 0.15) -> dict[str, int]:
+    """Write the suspicious moves, then the quality report over them, replacing previous versions."""
+    _, moves = quality.quality_report(prices, threshold)
+    target = _target(out_root, "suspicious_price_moves")
+    counts = {"suspicious_price_moves": write_one(moves, target, "replace")}
+    report, _ = quality.quality_report(prices, threshold, prices.sparkSession.read.parquet(target))
+    return counts | {"data_quality_report": write_one(report, _target(out_root, "data_quality_report"), "replace")}
 
 
-def data_quality_audit(prices: DataFrame, out_root: str, threshold: float = 0.15) -> dict[str, int]:
-    """Write the quality report and the suspicious moves, replacing previous versions."""
-    report, moves = quality.quality_report(prices, threshold)
-    return write_tables({"data_quality_report": report, "suspicious_price_moves": moves}, out_root, "replace")
+def csv_panel_audit(spark: SparkSession, path: str, out_root: str, threshold: float = 0.15) -> dict[str, int]:
+    """The same audit of a panel delivered as CSV files; cells that can't be read count as missing.
+
+    The typed panel is written once, so the files are parsed once. A column of adjusted closes isn't read.
+    """
+    staged = new_work_dir(spark, "csv_panel")
+    write_one(typed_panel(read_csv_text(spark, path, quality.AUDITED_COLUMNS)), staged, "replace")
+    return data_quality_audit(spark.read.parquet(staged), out_root, threshold)
 
 
 def adjustment_audit(
@@ -88,21 +95,47 @@ def ranking_review(ranked: DataFrame, out_root: str, k: int = 3) -> dict[str, in
     )
 
 
-def market_regime(prices: DataFrame, sma: DataFrame, out_root: str) -> dict[str, int]:
-    """Write market index, breadth and regime; checks both daily inputs have unique dates."""
+def market_regime(prices: DataFrame, out_root: str) -> dict[str, int]:
+    """Write market index, breadth and regime, all from one daily table; refuses if any exists."""
     spark = prices.sparkSession
     names = ["market_index", "market_breadth", "regime"]
     check_targets_absent(spark, [_target(out_root, n) for n in names])
-    counts = {}
-    counts["market_index"] = write_one(regime.market_index(prices), _target(out_root, "market_index"), "refuse")
-    counts["market_breadth"] = write_one(regime.market_breadth(sma), _target(out_root, "market_breadth"), "refuse")
-    index = spark.read.parquet(_target(out_root, "market_index"))
-    breadth = spark.read.parquet(_target(out_root, "market_breadth"))
-    assert_one_row_per_date(index, "market index")
-    assert_one_row_per_date(breadth, "market breadth")
-    labelled = regime.label_regime(index, breadth).select(*regime.REGIME_COLUMNS)
-    counts["regime"] = write_one(labelled, _target(out_root, "regime"), "refuse")
-    return counts
+    staged = new_work_dir(spark, "market_days")
+    write_one(regime.market_days(prices), staged, "replace")
+    days = spark.read.parquet(staged)
+    breadth = ["date", "tickers_with_sma200", "tickers_above_sma200", "breadth"]
+    tables = {
+        "market_index": regime.index_rows(days),
+        "market_breadth": days.filter(F.col("tickers_with_sma200") > 0).select(*breadth),
+        "regime": regime.market_regime_rows(days).select(*regime.REGIME_COLUMNS),
+    }
+    return write_tables(tables, out_root, "refuse")
+
+
+def daily_feature_table(feed: DataFrame, out_root: str, start=DEFAULT_START, end=DEFAULT_END) -> int:
+    """Every indicator, rank and regime label per ticker and session of the clean price table, as one wide table.
+
+    All figures of a ticker come from one sort of its sessions and are staged. Ranks and the daily
+    regime are computed from the staged rows and joined to them.
+    """
+    spark = feed.sparkSession
+    target, staged = _target(out_root, "features"), new_work_dir(spark, "ticker_features")
+    check_targets_absent(spark, [target])
+    write_one(indicators.ticker_features(build_price_panel(feed, start, end)), staged, "replace")
+    stored = spark.read.parquet(staged)
+    ranked = ranking.momentum_ranking(stored).select("date", "ticker", "score", "rank")
+    days = regime.market_day_totals(stored.select("date", "ticker", "close", F.col("daily_return").alias("r"), F.col("sma200").alias("sma")))
+    labels = regime.market_regime_rows(days).select("date", "regime")
+    wide = stored.join(ranked, ["date", "ticker"], "left").join(labels, "date", "left")
+    factors = [rnd(c, 6).alias(c) for c in ("rs_63d", "rs_126d", "volume_expansion", "distance_52w_high")]
+    above = F.when(F.col("sma200").isNotNull(), (F.col("close") > F.col("sma200")).cast("int"))
+    return write_one(
+        wide.select(
+            "date", "ticker", "close", "sma200", above.alias("above_sma200"), "avg_traded_value_20d", "liquid",
+            *factors, "score", "rank", "regime",
+        ),
+        target, "refuse",
+    )
 
 
 def momentum_backtest(prices: DataFrame, out_root: str, k: int = 3) -> dict[str, int]:
@@ -144,10 +177,8 @@ def research_dataset(prices: DataFrame, out_root: str, start: str = "2014-01-01"
     cut = clip_dates(prices.select(*PRICE_COLUMNS), start=start)
     counts["prices_v2"] = write_one(cut, _target(out_root, "prices_v2"), "refuse")
     panel = spark.read.parquet(_target(out_root, "prices_v2"))
-    report, moves = quality.quality_report(panel)
+    counts |= data_quality_audit(panel, out_root)
     outputs = {
-        "data_quality_report": report,
-        "suspicious_price_moves": moves,
         "adjustment_audit_report": adjustments.adjustment_audit(panel),
         "ticker_quality_summary": adjustments.ticker_quality(panel),
         "sma200": indicators.sma200(panel),
@@ -174,20 +205,19 @@ def nightly_refresh(
 ) -> dict[str, int]:
     """Merge the feed into the panel, then rebuild every research table from the merged panel.
 
-    Refuses to start if any output exists. The merged panel is written once
-    (``prices``) and read back by every later step.
+    The merged panel becomes the next snapshot of the price table ``prices`` and is read back by
+    every later step; earlier snapshots stay, so ``prices`` may itself come from that table. If
+    any other output exists, the job refuses to start.
     """
     spark = prices.sparkSession
-    check_targets_absent(spark, [_target(out_root, n) for n in NIGHTLY_TABLES + ["prices"]])
+    check_targets_absent(spark, [_target(out_root, n) for n in NIGHTLY_TABLES])
+    table = _target(out_root, "prices")
     merged = merge_feed_into_prices(prices, build_price_panel(feed, start, end))
-    write_one(merged, _target(out_root, "prices"), "refuse")
-    panel = spark.read.parquet(_target(out_root, "prices"))
-    counts = research_dataset(panel, out_root)
-    counts.update(momentum_strategy(panel, out_root))
-    ranked = spark.read.parquet(_target(out_root, "ranking"))
-    counts.update(ranking_review(ranked, out_root))
-    sma_full = indicators.sma200(panel)
-    counts.update(market_regime(panel, sma_full, out_root))
-    labelled = spark.read.parquet(_target(out_root, "regime"))
-    counts.update(regime_diagnostics(labelled, out_root))
-    return counts
+    version = (latest_version(spark, table) or 0) + 1
+    counts = {"prices": write_one(merged, version_path(table, version), "replace")}
+    panel = read_latest(spark, table)
+    counts |= research_dataset(panel, out_root)
+    counts |= momentum_strategy(panel, out_root)
+    counts |= ranking_review(spark.read.parquet(_target(out_root, "ranking")), out_root)
+    counts |= market_regime(panel, out_root)
+    return counts | regime_diagnostics(spark.read.parquet(_target(out_root, "regime")), out_root)

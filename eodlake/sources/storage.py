@@ -12,33 +12,39 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """Paths of the files in a folder, or the file itself, whose names end in ``suffix``."""
+    fs, hpath = file_system(spark, path)
+    return sorted(str(s.getPath()) for s in fs.listStatus(hpath) if s.isFile() and s.getPath().getName().endswith(suffix))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)

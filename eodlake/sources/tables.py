@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eodlake.sources.storage import path_exists
+from eodlake.sources.storage import file_system, list_files, path_exists
 
 PRICE_TYPES: dict[str, T.DataType] = {
     "date": T.DateType(),
@@ -115,6 +117,43 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names in a CSV file's first record, which may span lines."""
+    fs, hpath = file_system(spark, path)
+    jvm = spark.sparkContext._jvm
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    record = lines.readLine() or ""
+    while record.count('"') % 2 and (line := lines.readLine()) is not None:
+        record += "\n" + line
+    lines.close()
+    return tuple(next(csv.reader([record.removeprefix("\ufeff")]), []))
+
+
+def read_csv_text(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
+    """All CSV files of a folder (or one file) as text, with the ``required`` columns found by name.
+
+    Every file is read by its own header, so columns may come in another order from file to file, and
+    extra ones are ignored. Quoted cells keep spaces, commas, doubled quotes and line breaks. Fails if
+    a file lacks a required column, naming all that are missing.
+    """
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in list_files(spark, path, ".csv"):
+        by_header.setdefault(_csv_header(spark, file), []).append(file)
+    if not by_header:
+        raise FileNotFoundError(f"no CSV file in {path}")
+    found = None
+    for header, own in by_header.items():
+        missing = [c for c in required if c not in header]
+        if missing:
+            raise ValueError(f"{own[0]} needs these columns too: {', '.join(missing)}")
+        # positions stand in for names, as extra columns may have equal or empty ones
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+        reader = spark.read.schema(schema).option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+        rows = reader.csv(own).select(*(F.col(f"c{header.index(c)}").alias(c) for c in required))
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

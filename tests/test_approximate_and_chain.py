@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eodlake.functions.expressions import is_finite
 from eodlake.operators import adjustments, coverage, feed, indicators, quality, ranking, regime
 from eodlake.plans import jobs
+from eodlake.sources.storage import commit_version, read_latest
 from eodlake.sources.tables import read_feed, read_prices, read_table, write_table
 
 
@@ -36,14 +37,15 @@ def test_nightly_refresh_counts_match_each_analytic(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
     prices, landed = read_prices(spark, data_dir), read_feed(spark, data_dir)
     counts = jobs.nightly_refresh(prices, landed, scratch)
-    assert set(counts) == set(jobs.NIGHTLY_TABLES)
+    assert set(counts) == {*jobs.NIGHTLY_TABLES, "prices"} and len(counts) == 17
     merged = feed.merge_feed_into_prices(prices, feed.build_price_panel(landed))
     cut = merged.filter(F.col("date") >= F.lit("2014-01-01").cast("date"))
     report, moves = quality.quality_report(cut)
     ranked = ranking.momentum_strategy(merged)
-    labels = regime.market_regime(merged, indicators.sma200(merged))
+    labels = regime.market_regime(merged)
     valid = regime.valid_regime_days(labels)
     expected = {
+        "prices": merged.count(),
         "prices_v2": cut.count(),
         "data_quality_report": report.count(),
         "suspicious_price_moves": moves.count(),
@@ -66,6 +68,15 @@ def test_nightly_refresh_counts_match_each_analytic(spark, data_root, scratch):
         jobs.nightly_refresh(prices, landed, scratch)
 
 
+def test_next_night_refreshes_a_stored_price_table(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    prices, landed = read_prices(spark, data_dir), read_feed(spark, data_dir)
+    commit_version(prices, f"{scratch}/prices")
+    counts = jobs.nightly_refresh(read_latest(spark, f"{scratch}/prices"), landed, scratch)
+    merged = feed.merge_feed_into_prices(prices, feed.build_price_panel(landed))
+    assert counts["prices"] == merged.count() == read_latest(spark, f"{scratch}/prices").count()
+
+
 def test_read_table_names_every_missing_column(spark, scratch):
     path = f"{scratch}/p.csv"
     with open(path, "w") as f:

@@ -1,5 +1,6 @@
 """Multi-table jobs: refusal before writing, row counts, idempotent and order-free maintenance."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from eodlake.operators import feed, indicators
 from eodlake.plans import jobs
-from eodlake.plans.incremental import FeedIngest, extend_sma200, merge_into_price_table
-from eodlake.sources.tables import read_feed, read_prices, write_table
+from eodlake.plans.incremental import FeedIngest, extend_sma200, merge_into_price_table, reload_price_window
+from eodlake.sources.monthly import MonthlyTable
+from eodlake.sources.tables import PRICE_SCHEMA, as_instant, read_feed, read_prices, write_table
+from helpers import feed as landed_rows
+from helpers import prices
 from sql_compare import canonical_rows
 
 
@@ -73,14 +77,47 @@ def test_ingest_in_any_order_skips_applied_runs(spark, data_root, scratch):
     assert same_rows(backward.current_prices(), expected)
 
 
-def test_partial_step_is_invisible(spark, data_root, scratch):
+def test_stopped_ingest_keeps_whole_runs_and_resumes(spark, data_root, scratch, monkeypatch):
     landed = read_feed(spark, f"{data_root}/sf0.001")
-    ingest = FeedIngest(spark, f"{scratch}/i")
-    runs = sorted(r.run_id for r in landed.select("run_id").distinct().collect())
-    ingest.apply(landed, runs[:5])
-    before = ingest.current_prices().count()
-    os.makedirs(f"{scratch}/i/v=000099/bars")  # an interrupted step: no commit marker
-    assert ingest.current_prices().count() == before
+    ingest, publish = FeedIngest(spark, f"{scratch}/i"), FeedIngest.publish
+
+    def stops_after_five(self, run_id, segment):
+        if self.applied_runs().count() == 5:
+            raise RuntimeError("stopped")
+        publish(self, run_id, segment)
+
+    monkeypatch.setattr(FeedIngest, "publish", stops_after_five)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.apply(landed)
+    applied = landed.join(ingest.applied_runs(), "run_id", "left_semi")
+    assert same_rows(ingest.current_prices(), feed.build_price_panel(applied))
+    monkeypatch.setattr(FeedIngest, "publish", publish)
+    again = ingest.apply(landed)
+    assert len(again) == landed.select("run_id").distinct().count() - 5
+    assert same_rows(ingest.current_prices(), feed.build_price_panel(landed))
+
+
+def test_reloading_a_window_leaves_other_months_alone(spark, scratch, monkeypatch):
+    stored = [(dt.date(2026, m, d), t, *[1.0] * 4, 5, None, None) for m, d in [(1, 31), (2, 3), (2, 20), (3, 1)] for t in ("ABC", "old ")]
+    stored += [(None, "x", *[float("nan")] * 4, None, None, None), stored[0]]
+    table = MonthlyTable(spark, f"{scratch}/t", PRICE_SCHEMA)
+    table.store(prices(spark, stored))
+    before = table.folders()
+    row = lambda day, close: (1, dt.datetime(2026, 3, 1), "f", "abc", day, "2", "2", "2", close, None, "7")
+    landed = as_instant(landed_rows(spark, [row("2026-02-10", "2.5"), row("2026-02-20", "3"), row("2026-03-01", "9"), row("2026-02-11", "-")]), "received_at")
+    reload_price_window(table, landed, "2026-02-02", "2026-02-21")
+    new = [(dt.date(2026, 2, d), "ABC", 2.0, 2.0, 2.0, c, 7, None, 7 * c) for d, c in [(10, 2.5), (20, 3.0)]]
+    expected = canonical_rows([r for r in stored if r[0] is None or r[0].month != 2] + new)
+    assert canonical_rows([tuple(r) for r in table.read().collect()]) == expected
+    assert {m for m, f in table.folders().items() if before[m] != f} == {"2026-02"}
+    reload_price_window(table, landed, "2026-02-02", "2026-02-21")
+    assert canonical_rows([tuple(r) for r in table.read().collect()]) == expected
+    with pytest.raises(ValueError, match="nothing new"):
+        reload_price_window(table, landed, "2026-01-01", "2026-02-01")
+    monkeypatch.setattr("eodlake.sources.monthly.commit_version", lambda *a: 1 / 0)  # stopped before the switch
+    with pytest.raises(ZeroDivisionError):
+        reload_price_window(table, landed, "2026-03-01", "2026-03-02")
+    assert canonical_rows([tuple(r) for r in table.read().collect()]) == expected
 
 
 def test_extending_sma_equals_full_history(spark, data_root, scratch):

@@ -29,7 +29,7 @@ def test_trading_index_has_no_gaps(spark, data_root):
 
 def test_period_lengths_sum_to_valid_days(spark, data_root):
     prices = read_prices(spark, f"{data_root}/sf0.01")
-    valid = regime.valid_regime_days(regime.market_regime(prices, indicators.sma200(prices)))
+    valid = regime.valid_regime_days(regime.market_regime(prices))
     periods = regime.regime_periods(valid)
     assert periods.agg(F.sum("duration_days")).collect()[0][0] == valid.count()
 

@@ -87,7 +87,7 @@ def test_regime_stream_equals_batch(spark, scratch):
     from eodlake.operators import indicators, regime
 
     bars = feed.build_price_panel(landed_rows(spark, rows))
-    expected = regime.market_regime(bars, indicators.sma200(bars))
+    expected = regime.market_regime(bars)
     got = fs.read_regime(spark, f"{scratch}/out")
     assert canonical_rows([tuple(r) for r in got.collect()]) == canonical_rows([tuple(r) for r in expected.collect()])
     assert adjustments.suspicious_moves(bars).count() == 0
