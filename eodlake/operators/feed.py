@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions.expressions import clean_ticker, nan_to_null, parse_decimal, parse_iso_date, rnd, round_volume
@@ -277,6 +277,24 @@ def panel_as_of(feed: DataFrame, as_of, start=DEFAULT_START, end=DEFAULT_END) ->
     return build_price_panel(cut, start, end)
 
 
+def bar_versions(feed: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Every version of a bar with the time it was current; the last one has no ``valid_to``.
+
+    Deliveries of one moment are reduced to the one that counts, as in the price build. A delivery
+    that repeats the current values starts no version. Filtering on one moment gives the price table
+    as it was known then.
+    """
+    moments = valid_bars(feed, start, end).groupBy("ticker", "date", "received_at")
+    bars = moments.agg(F.max(F.struct(*CANDIDATE_FIELDS)).alias("bar")).select(*bar_columns(), "received_at")
+    history = Window.partitionBy("ticker", "date").orderBy("received_at")
+    values = F.struct("open", "high", "low", "close", "volume", "adjusted_close")
+    changed = bars.withColumn("before", F.lag(values).over(history)).filter(~F.col("before").eqNullSafe(values))
+    return changed.select(
+        "ticker", "date", F.row_number().over(history).cast("long").alias("version"), F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(history).alias("valid_to"), "open", "high", "low", "close", "volume", "adjusted_close", "traded_value",
+    )
+
+
 def _close_enough(a: Column, b: Column) -> Column:
     both_null = a.isNull() & b.isNull()
     near = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))

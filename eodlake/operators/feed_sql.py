@@ -1,6 +1,7 @@
 """DuckDB check SQL for the feed: parsing, the current-bar build, quarantine and monitoring."""
 
 from eodlake.operators.sql_fragments import FEED_PARSED_CTE, VALID_BARS_CTE, bars_cte, nn, rnd
+from eodlake.sources.tables import PRICE_COLUMNS
 
 BUILD_PRICE_PANEL_SQL = f"""WITH {VALID_BARS_CTE},
 {bars_cte()}
@@ -133,7 +134,25 @@ SELECT ticker, CAST(count(*) AS BIGINT) AS failures, CAST(count_if(outcome = 'em
        arg_max(message, (failed_at, message)) AS last_message
 FROM n GROUP BY ticker"""
 
+BAR_VERSIONS_SQL = f"""WITH {VALID_BARS_CTE},
+{bars_cte().replace("PARTITION BY ticker, date", "PARTITION BY ticker, date, received_at").replace("SELECT date, ticker,", "SELECT received_at, date, ticker,")},
+changes AS (
+  SELECT *, lag(row(open, high, low, close, volume, adjusted_close)) OVER (PARTITION BY ticker, date ORDER BY received_at)
+              IS DISTINCT FROM row(open, high, low, close, volume, adjusted_close) AS changed
+  FROM bars
+)
+SELECT ticker, date, row_number() OVER w AS version, received_at AS valid_from, lead(received_at) OVER w AS valid_to,
+       open, high, low, close, volume, adjusted_close, traded_value
+FROM changes WHERE changed WINDOW w AS (PARTITION BY ticker, date ORDER BY received_at)"""
+
+RELOAD_PRICE_WINDOW_SQL = f"""WITH {VALID_BARS_CTE},
+{bars_cte()}
+SELECT {", ".join(PRICE_COLUMNS)} FROM eod_prices WHERE date IS NULL OR date < DATE '2026-01-01' OR date >= DATE '2026-04-01'
+UNION ALL SELECT {", ".join(PRICE_COLUMNS)} FROM bars WHERE date >= DATE '2026-01-01' AND date < DATE '2026-04-01'"""
+
 STATEMENTS = {
+    "bar_versions": BAR_VERSIONS_SQL,
+    "reload_price_window": RELOAD_PRICE_WINDOW_SQL,
     "build_price_panel": BUILD_PRICE_PANEL_SQL,
     "incremental_feed_ingest": BUILD_PRICE_PANEL_SQL,
     "stream_feed_to_prices": BUILD_PRICE_PANEL_SQL,

@@ -18,6 +18,8 @@ from eodlake.functions.expressions import clean_ticker, nan_to_null, round_volum
 
 SESSION_KEYS = ["date", "close", "volume"]
 PANEL_REQUIRED = ["date", "ticker", "close"]
+#: Mark in a column's metadata: tickers are upper-case and NaN is NULL already.
+NORMALIZED = "normalized"
 MOMENTUM_REQUIRED = ["date", "ticker", "close", "volume"]
 
 
@@ -42,7 +44,9 @@ def coerce_panel(prices: DataFrame, required: list[str] | None = None) -> DataFr
     cols = []
     for field in prices.schema.fields:
         name = field.name
-        if name == "ticker":
+        if field.metadata.get(NORMALIZED):
+            cols.append(F.col(name))
+        elif name == "ticker":
             cols.append(F.upper(F.col(name)).alias(name))
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             cols.append(nan_to_null(name).alias(name))

@@ -18,6 +18,7 @@ FROM eod_prices e
 WHERE upper(trim(e.ticker)) IN (SELECT upper(trim(ticker)) FROM universe_members WHERE list_name = 'research' AND ticker IS NOT NULL)"""
 
 STATEMENTS = {
+    "bucketed_prices": _COERCED,
     "coerce_panel": COERCE_PANEL_SQL,
     "read_table": READ_TABLE_SQL,
     "write_table": READ_TABLE_SQL,

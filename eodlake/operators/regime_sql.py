@@ -1,6 +1,6 @@
 """DuckDB check SQL for the market index, breadth, regime and diagnostics."""
 
-from eodlake.operators.sql_fragments import BREADTH_CTE, INDEX_CTE, REGIME_CTE, SMA_CTE, rnd
+from eodlake.operators.sql_fragments import RANKING_CTE, VALID_BARS_CTE, bars_cte, BREADTH_CTE, INDEX_CTE, REGIME_CTE, SMA_CTE, rnd
 
 EQUAL_WEIGHT_RETURN_SQL = f"""WITH {INDEX_CTE}
 SELECT date, equal_weight_return FROM idx"""
@@ -66,7 +66,19 @@ SELECT regime, CAST(count(*) AS BIGINT) AS days, {rnd('avg(ewr_raw)', 6)} AS avg
        CAST(count_if(ewr_raw > 0) AS BIGINT) AS up_days, CAST(count_if(ewr_raw < 0) AS BIGINT) AS down_days
 FROM regime GROUP BY regime"""
 
+DAILY_FEATURE_TABLE_SQL = f"""WITH {VALID_BARS_CTE},
+{bars_cte()},
+eod_prices AS (SELECT * FROM bars),
+{RANKING_CTE},
+{REGIME_CTE}
+SELECT date, ticker, b.close, sma200, above_sma200, l.avg_traded_value_20d, l.liquid, {rnd('l.rs_63d', 6)} AS rs_63d,
+       {rnd('l.rs_126d', 6)} AS rs_126d, {rnd('l.volume_expansion', 6)} AS volume_expansion,
+       {rnd('l.distance_52w_high', 6)} AS distance_52w_high, score, rank, regime
+FROM bars b LEFT JOIN liq l USING (date, ticker) LEFT JOIN sma USING (date, ticker) LEFT JOIN ranking USING (date, ticker)
+LEFT JOIN regime USING (date)"""
+
 STATEMENTS = {
+    "daily_feature_table": DAILY_FEATURE_TABLE_SQL,
     "equal_weight_return": EQUAL_WEIGHT_RETURN_SQL,
     "market_index": MARKET_INDEX_SQL,
     "market_breadth": MARKET_BREADTH_SQL,

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eodlake.operators import adjustments, backtest, coverage, feed, indicators, quality, ranking, regime
+from eodlake.operators import adjustments, backtest, coverage, faults, feed, indicators, quality, ranking, regime
 from eodlake.operators.prepare import clip_dates as _clip_dates
 from eodlake.operators.prepare import coerce_panel as _coerce_panel
 from eodlake.operators.prepare import select_universe as _select_universe
-from eodlake.plans import jobs
+from eodlake.plans import jobs, sketches
+from eodlake.sources.bucketed import store_bucketed
 from eodlake.sources.storage import new_work_dir
 from eodlake.sources.tables import PRICE_COLUMNS, PRICE_SCHEMA, read_failures, read_feed, read_named, read_prices, read_table, table_path
 from eodlake.sources.tables import write_table as _write_table
@@ -429,3 +430,35 @@ def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "daily_feature_table")
     jobs.daily_feature_table(_feed(spark, data_dir), root)
     return spark.read.parquet(f"{root}/features")
+
+
+# -- price faults and history ---------------------------------------------------------------
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return faults.split_adjusted_prices(_prices(spark, data_dir))
+
+
+def unusual_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return faults.unusual_moves(_prices(spark, data_dir))
+
+
+def cut_date_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    return faults.cut_date_study(_prices(spark, data_dir))
+
+
+def ranking_fault_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return faults.ranking_fault_trace(_prices(spark, data_dir))
+
+
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.bar_versions(_feed(spark, data_dir))
+
+
+def bucketed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the panel by ticker under a new table name and return the table."""
+    folder = new_work_dir(spark, "bucketed_prices")
+    return store_bucketed(_prices(spark, data_dir), folder.rsplit("/", 1)[1].replace("-", "_"), folder)
+
+
+def monthly_return_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.monthly_return_sketches(_prices(spark, data_dir), new_work_dir(spark, "monthly_return_sketches"))
