@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm.words import BLOCK_BYTES, as_texts, blocks, byte_sums, span_codes
+from eodlake.llm.words import BLOCK_BYTES, as_texts, blocks, byte_sums, id_text, own_ids, span_codes
 
 #: Pre-tokens of the byte-level vocabulary.
 PRE_TOKEN = regex.compile(
@@ -331,10 +331,10 @@ def round_trip(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text
             result.insert(0, "id", rows["id"].array)
             yield result
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return as_texts(docs, id=id_column, text=text_column).mapInPandas(
-        digests, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, same boolean"
-    ).withColumnRenamed("id", id_column)
+    found = as_texts(docs, id=id_text(id_column), text=text_column).mapInPandas(
+        digests, "id string, n_tokens long, ids_sha256 string, decoded_sha256 string, same boolean"
+    )
+    return own_ids(found, docs, id_column)
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eodlake.llm.bpe import text_blocks
 from eodlake.llm.toxicity import held_out
-from eodlake.llm.words import as_texts
+from eodlake.llm.words import as_texts, id_text, own_ids
 
 ORDER = 4
 #: Texts of each language that a first model learns from, and as many that set its limit, on average;
@@ -214,10 +214,10 @@ def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colu
                 far = (count == 0) | (least > own.limit[best])
             yield pd.DataFrame({"id": rows["id"].array, "lang_pred": names[best], "score": chance, "rejected": far})
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return as_texts(docs, id=id_column, text=text_column).mapInPandas(
-        identified, f"id {kind}, lang_pred string, score double, rejected boolean"
-    ).withColumnRenamed("id", id_column)
+    found = as_texts(docs, id=id_text(id_column), text=text_column).mapInPandas(
+        identified, "id string, lang_pred string, score double, rejected boolean"
+    )
+    return own_ids(found, docs, id_column)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

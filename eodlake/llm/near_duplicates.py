@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.llm.graph import components
-from eodlake.llm.words import Alphabet, alphabet, as_texts, blocks, mix, split, windows
+from eodlake.llm.words import Alphabet, alphabet, as_texts, blocks, id_text, mix, own_ids, split, windows
 
 #: Chance that all bands miss a pair exactly at the threshold.
 MISSED = 1e-6
@@ -100,10 +100,9 @@ def _signatures(docs: DataFrame, size: int, threshold: float) -> DataFrame:
                     "node": mix(node + count.astype(np.uint64)).view(np.int64), "bands": list(key.view(np.int64)),
                 })
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.withColumn("text", F.col("text").cast("binary")).mapInPandas(
-        signed, f"id {kind}, row long, n_shingles long, node long, bands array<long>"
-    )
+    own = docs.select(id_text("id").alias("id"), "row", F.col("text").cast("binary").alias("text"))
+    found = own.mapInPandas(signed, "id string, row long, n_shingles long, node long, bands array<long>")
+    return own_ids(found, docs, "id")
 
 
 def linked(members: pd.DataFrame, size: int, percent: int, letters: Alphabet) -> list[tuple[int, int]]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.llm.bpe import encoder, text_blocks, vocabulary_text
-from eodlake.llm.words import as_texts
+from eodlake.llm.words import as_texts, id_text, own_ids
 
 #: A piece before it gets its place: id, start, ids, tokens of its document.
 Piece = tuple[object, int, bytes, int]
@@ -113,11 +113,10 @@ def pack(
             yield placed(full)
         yield placed(list(packer.close()))
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return as_texts(docs, id=id_column, text=text_column).mapInPandas(
-        packed,
-        f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
-    ).withColumnRenamed("id", id_column)
+    found = as_texts(docs, id=id_text(id_column), text=text_column).mapInPandas(
+        packed, "id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    )
+    return own_ids(found, docs, id_column)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

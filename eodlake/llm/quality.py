@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm.words import Words, alphabet, as_texts, blocks, covered, split, windows
+from eodlake.llm.words import Words, alphabet, as_texts, blocks, covered, id_text, own_ids, split, windows
 
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -102,11 +102,10 @@ def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                 out.insert(0, "id", batch["id"].iloc[rows].array)
                 yield out
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    rows = as_texts(docs, id=id_column, text=F.col(text_column).cast("binary"))
-    found = rows.mapInPandas(measured, f"id {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
+    rows = as_texts(docs, id=id_text(id_column), text=F.col(text_column).cast("binary"))
+    found = rows.mapInPandas(measured, "id string, " + ", ".join(f"{m} long" for m in MEASURES))
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, rule in enumerate(RULES.values())]
-    return found.withColumn("failures", sum(bits[1:], bits[0]).cast("long")).withColumnRenamed("id", id_column)
+    return own_ids(found.withColumn("failures", sum(bits[1:], bits[0]).cast("long")), docs, id_column)
 
 
 def _mask(rules: tuple[str, ...]) -> int:

@@ -132,10 +132,8 @@ def mask_secrets(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> D
     masked = F.aggregate("spans", start, step, lambda d: F.concat(
         F.array_join(d["parts"], ""), F.substring(F.col("text"), (d["at"] + 1).cast("int"), F.length("text"))
     ))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked)
-    return (
-        docs.withColumn("row", F.xxhash64("doc_id", "text")).join(marked, "row", "left")
-        .withColumn("text", text)
-        .withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-        .select(*docs.columns)
-    )
+    rows = docs.select(F.struct("*").alias("doc"), "text", F.xxhash64("doc_id", "text").alias("row")).join(marked, "row", "left")
+    rows = rows.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked))
+    chars = F.when(F.col("spans").isNull(), F.col("doc.n_chars")).otherwise(F.length("text"))
+    new = {"text": F.col("text"), "n_chars": chars.cast(docs.schema["n_chars"].dataType)}
+    return rows.select(*(new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns))

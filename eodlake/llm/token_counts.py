@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodlake.llm.bpe import Encoder, text_blocks, vocabulary_text
-from eodlake.llm.words import as_texts, byte_sums, span_codes
+from eodlake.llm.words import as_texts, byte_sums, id_text, own_ids, span_codes
 
 #: Bytes of a word that go into the trie; the rest of a longer word is counted by itself.
 TRIE_DEPTH = 64
@@ -126,10 +126,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
                 "id": rows["id"].array, "n_tokens": [int(c.sum()) for c in counts], "n_words": list(map(len, counts)),
             })
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return as_texts(docs, id=id_column, text=text_column).mapInPandas(
-        counted, f"id {kind}, n_tokens long, n_words long"
-    ).withColumnRenamed("id", id_column)
+    found = as_texts(docs, id=id_text(id_column), text=text_column).mapInPandas(counted, "id string, n_tokens long, n_words long")
+    return own_ids(found, docs, id_column)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

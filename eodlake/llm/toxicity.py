@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodlake.llm.words import alphabet, as_texts, blocks, mix, split
+from eodlake.llm.words import alphabet, as_texts, blocks, id_text, mix, own_ids, split
 
 #: Labelled documents that a model learns from at most; also bounds what is sent to all tasks.
 TRAINING_DOCUMENTS = 20_000
@@ -159,11 +159,8 @@ def score_toxicity(docs: DataFrame, model: Model, id_column: str = "doc_id", tex
             })
 
     rows = as_texts(docs, id=id_column, text=text_column).withColumn("row", F.xxhash64("id", "text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return (
-        rows.withColumn("text", F.col("text").cast("binary")).mapInPandas(scored, f"id {kind}, row long, score double")
-        .withColumnRenamed("id", id_column)
-    )
+    rows = rows.select(id_text("id").alias("id"), "row", F.col("text").cast("binary").alias("text"))
+    return own_ids(rows.mapInPandas(scored, "id string, row long, score double"), docs, id_column)
 
 
 def held_out(folds: int, fold: int) -> Column:

@@ -32,6 +32,16 @@ def as_texts(docs: DataFrame, **columns: str | Column) -> DataFrame:
     return docs.select(*((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()))
 
 
+def id_text(id_column: str) -> Column:
+    """Ids as text. pandas turns whole numbers beside a NULL into floats, which changes large ones."""
+    return F.col(id_column).cast("string")
+
+
+def own_ids(found: DataFrame, docs: DataFrame, id_column: str) -> DataFrame:
+    """Rows whose ``id`` came through Python as text, with the ids' own type and name."""
+    return found.withColumn("id", F.col("id").cast(docs.schema[id_column].dataType)).withColumnRenamed("id", id_column)
+
+
 class Alphabet(NamedTuple):
     """What each byte stands for, and which bytes end a word."""
 
