@@ -4,7 +4,7 @@
   price table: readers see the previous or the new snapshot, never a mix.
 * ``FeedIngest`` loads the feed pull run by pull run. It keeps every run's winning
   deliveries (raw values and arrival time), so applying runs in any order, or a run
-  twice, reaches the same table; a ledger records the runs.
+  twice, reaches the same table.
 * ``MovingAverageTable`` adds newly arrived sessions to a stored moving average,
   reading only the last ``window - 1`` sessions of the affected tickers.
 * ``reload_price_window`` replaces one window of dates and leaves all other months alone.
@@ -56,10 +56,9 @@ def merge_into_price_table(
 class FeedIngest:
     """Apply pull runs to a price table exactly once, in any order.
 
-    Deliveries of new runs are staged together, each with its run. A run is applied by one small
-    ledger entry that names where its deliveries lie. So runs go in one at a time, at a cost that
-    depends neither on the table nor on the runs before, and a run that stops midway has no entry
-    and no effect.
+    Deliveries of new runs are staged together as one segment, in which each run has a number. Runs
+    are applied one at a time by raising the segment's progress, a few bytes in a small file, so the cost
+    depends neither on the table nor on the runs before. A run that stops midway has no effect.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,12 +66,14 @@ class FeedIngest:
         self.root = root.rstrip("/")
 
     def applied_runs(self) -> DataFrame:
-        """``run_id`` and ``segment`` (the folder of its deliveries) of every applied run."""
-        if not path_exists(self.spark, f"{self.root}/ledger"):
+        """``run_id`` and ``segment`` (where its deliveries lie) of every applied run."""
+        if not path_exists(self.spark, f"{self.root}/progress"):
             return self.spark.createDataFrame([], "run_id long, segment string")
         entry = F.split("value", " ")
-        lines = self.spark.read.text(f"{self.root}/ledger").filter(F.col("value").rlike("^[0-9]+ [0-9a-f]{32}$"))
-        return lines.select(entry[0].cast("long").alias("run_id"), entry[1].alias("segment"))
+        lines = self.spark.read.text(f"{self.root}/progress").filter(F.col("value").rlike("^[0-9a-f]{32} [0-9]+$"))
+        done = lines.groupBy(entry[0].alias("segment")).agg(F.max(entry[1].cast("long")).alias("done"))
+        runs = self.spark.read.parquet(f"{self.root}/runs").join(done, "segment")
+        return runs.filter(F.col("number") <= F.col("done")).select("run_id", "segment")
 
     def apply(self, landed: DataFrame, run_ids: list[int] | None = None, start=DEFAULT_START, end=DEFAULT_END) -> list[int]:
         """Apply the runs of ``landed`` (or those named) one after the other; returns those that were new."""
@@ -80,18 +81,22 @@ class FeedIngest:
             offered = self.spark.createDataFrame([(int(r),) for r in run_ids], "run_id long")
             landed = landed.join(offered, "run_id", "left_semi")
         new = landed.join(self.applied_runs(), "run_id", "left_anti")
-        pending = [r["run_id"] for r in new.select("run_id").distinct().toLocalIterator()]
-        if not pending:
-            return []
         segment = uuid.uuid4().hex
+        runs = new.select("run_id").distinct().withColumn("number", F.row_number().over(Window.orderBy("run_id")))  # one row a run
+        runs.write.parquet(f"{self.root}/runs/segment={segment}")
         deliveries = valid_bars(new, start, end).groupBy("run_id", "ticker", "date")
         deliveries.agg(F.max(F.struct(*CANDIDATE_FIELDS)).alias("bar")).write.parquet(f"{self.root}/bars/segment={segment}")
-        for run_id in pending:
-            self.publish(run_id, segment)
-        return pending
+        pending = self.spark.read.parquet(f"{self.root}/runs/segment={segment}").orderBy("number").collect()
+        for run in pending:
+            self.publish(segment, run["number"])
+        return [run["run_id"] for run in pending]
 
-    def publish(self, run_id: int, segment: str) -> None:
-        write_marker(self.spark, f"{self.root}/ledger/{run_id}", f"{run_id} {segment}")
+    def publish(self, segment: str, number: int) -> None:
+        """Record that a segment's runs up to ``number`` are applied.
+
+        Two files take turns, so one of them is whole at any moment.
+        """
+        write_marker(self.spark, f"{self.root}/progress/{segment}-{number % 2}", f"{segment} {number}")
 
     def current_prices(self) -> DataFrame:
         """The clean price table over all applied runs."""

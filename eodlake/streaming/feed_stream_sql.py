@@ -5,7 +5,7 @@ price table built from the whole feed. A CTE named ``eod_prices`` holding that
 build shadows the stored table, so the batch statements apply unchanged.
 """
 
-from eodlake.operators.adjustments_sql import SUSPICIOUS_MOVES_SQL
+from eodlake.operators.adjustments_sql import MOVE_CLUSTERS_SQL, SUSPICIOUS_MOVES_SQL
 from eodlake.operators.regime_sql import MARKET_REGIME_SQL
 from eodlake.operators.sql_fragments import FEED_PARSED_CTE, VALID_BARS_CTE, bars_cte, rnd
 
@@ -20,6 +20,7 @@ def _over_feed(batch_sql: str) -> str:
 
 
 STREAM_SUSPICIOUS_MOVE_ALERTS_SQL = _over_feed(SUSPICIOUS_MOVES_SQL)
+STREAM_MOVE_CLUSTERS_SQL = _over_feed(MOVE_CLUSTERS_SQL)
 STREAM_MARKET_REGIME_SQL = _over_feed(MARKET_REGIME_SQL)
 
 STREAM_INTRADAY_LATEST_BAR_SQL = f"""WITH {FEED_PARSED_CTE},
@@ -41,6 +42,7 @@ WHERE p.pick = 1"""
 
 STATEMENTS = {
     "stream_suspicious_move_alerts": STREAM_SUSPICIOUS_MOVE_ALERTS_SQL,
+    "stream_move_clusters": STREAM_MOVE_CLUSTERS_SQL,
     "stream_market_regime": STREAM_MARKET_REGIME_SQL,
     "stream_intraday_latest_bar": STREAM_INTRADAY_LATEST_BAR_SQL,
 }

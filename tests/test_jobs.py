@@ -81,14 +81,15 @@ def test_stopped_ingest_keeps_whole_runs_and_resumes(spark, data_root, scratch,
     landed = read_feed(spark, f"{data_root}/sf0.001")
     ingest, publish = FeedIngest(spark, f"{scratch}/i"), FeedIngest.publish
 
-    def stops_after_five(self, run_id, segment):
-        if self.applied_runs().count() == 5:
+    def stops_after_five(self, segment, number):
+        if number == 6:
             raise RuntimeError("stopped")
-        publish(self, run_id, segment)
+        publish(self, segment, number)
 
     monkeypatch.setattr(FeedIngest, "publish", stops_after_five)
     with pytest.raises(RuntimeError, match="stopped"):
         ingest.apply(landed)
+    assert ingest.applied_runs().count() == 5
     applied = landed.join(ingest.applied_runs(), "run_id", "left_semi")
     assert same_rows(ingest.current_prices(), feed.build_price_panel(applied))
     monkeypatch.setattr(FeedIngest, "publish", publish)

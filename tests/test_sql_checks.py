@@ -6,7 +6,8 @@ from eodlake.operators.sql_checks import statements
 from eodlake.plans import from_tables
 from sql_compare import compare, duck_connection
 
-STREAMS = {"stream_feed_to_prices", "stream_suspicious_move_alerts", "stream_market_regime", "stream_intraday_latest_bar"}
+STREAMS = {"stream_feed_to_prices", "stream_suspicious_move_alerts", "stream_market_regime", "stream_intraday_latest_bar",
+           "stream_move_clusters"}
 FUNCTIONS = {"read_table": "read_table_query"}
 BATCH = sorted(n for n in statements() if n not in STREAMS)
 

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from eodlake.operators import adjustments, feed
+from eodlake.streaming import cluster_stream
 from eodlake.streaming import feed_stream as fs
 from helpers import feed as landed_rows
 from sql_compare import canonical_rows
@@ -114,3 +115,27 @@ def test_a_later_end_lets_newer_bars_in(spark, scratch):
     late = [(20270105, dt.datetime(2027, 1, 5), "daily_20270105.csv", "AAA", "2027-01-04", "1", "1", "1", "1", None, "1")]
     fs.upsert_price_batch(landed_rows(spark, late), f"{scratch}/p", 0, end="2028-01-01")
     assert fs.read_stream_prices(spark, f"{scratch}/p").count() == 1
+
+
+def test_clusters_are_reported_when_closed_and_corrected_by_late_bars(spark, scratch):
+    def advance(rows, name):
+        _land(spark, rows, f"{scratch}/land/{name}")
+        fs.run_to_end(cluster_stream.stream_move_clusters(spark, f"{scratch}/land/*", f"{scratch}/out", gap=2))
+        reports = spark.read.parquet(f"{scratch}/out/reports").drop("batch_id").groupBy("action").count().collect()
+        return cluster_stream.read_clusters(spark, f"{scratch}/out").orderBy("date"), {r["action"]: r["count"] for r in reports}
+
+    closes = [100.0, 150.0, 150.0, 200.0, 200.0, 200.0, 300.0, 300.0]
+    found, reports = advance(_rows("AAA", closes[:5]), "f1")
+    assert [(r.trading_index, r.cluster_id, r.cluster_size, r.closed) for r in found.collect()] == [(1, 0, 2, False), (3, 0, 2, False)]
+    assert reports == {}
+    found, reports = advance(_rows("AAA", closes)[5:], "f2")
+    assert [(r.trading_index, r.cluster_id, r.closed) for r in found.collect()] == [(1, 0, True), (3, 0, True), (6, 1, False)]
+    assert reports == {"closed": 2}
+    # a late bar before all others moves every later session by one place
+    late = [(20210401, T0 + dt.timedelta(days=31), "daily_20210401.csv", "AAA", "2021-02-25", "90", "99", "80", "100", None, "5")]
+    found, reports = advance(late, "f3")
+    assert [(r.trading_index, r.closed) for r in found.collect()] == [(2, True), (4, True), (7, False)]
+    assert reports == {"closed": 4, "withdrawn": 2}
+    bars = fs.read_stream_prices(spark, f"{scratch}/out/prices")
+    expected = adjustments.move_clusters(bars, cluster_window=2)
+    assert canonical_rows([tuple(r) for r in found.drop("closed").collect()]) == canonical_rows([tuple(r) for r in expected.collect()])
