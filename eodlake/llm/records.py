@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -26,6 +26,7 @@ from eodlake.llm.bpe import vocabulary_text
 from eodlake.llm.words import alphabet, as_texts, blocks, split
 from eodlake.sources.storage import new_work_dir
 
+Encode = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Text whose sequences make up one file.
 FILE_BYTES = 64 << 20
 #: White-space-separated words kept with their ids in each worker process, about 150 MB.
@@ -185,13 +186,13 @@ def _word_encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
-def token_ids(docs: DataFrame, spec: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id`` and ``ids`` of every row: its text's ids and then ``end_id``, as little-endian 32-bit numbers.
+def id_encoder(spark: SparkSession, spec: str, end_id: int) -> Encode:
+    """Turns batches of ``id`` and ``text`` into ``id`` and ``ids``: each text's ids and then ``end_id``.
 
-    ``spec`` is the JSON of a byte-pair vocabulary with word ends, as ``WordEncoder`` reads it. NULL counts as the
-    empty text. Rows keep their order and partitions.
+    Ids are little-endian 32-bit numbers. ``spec`` is the JSON of a byte-pair vocabulary with word ends, as
+    ``WordEncoder`` reads it. NULL counts as the empty text.
     """
-    held = docs.sparkSession.sparkContext.broadcast(spec)
+    held = spark.sparkContext.broadcast(spec)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,20 +203,21 @@ def token_ids(docs: DataFrame, spec: str, end_id: int, id_column: str = "doc_id"
                 own = batch.column("id").slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([own, pa.array(ids, pa.binary())], names=["id", "ids"])
 
-    own = as_texts(docs, id=id_column, text=F.col(text_column).cast("binary"))
-    return own.mapInArrow(encoded, f"id {docs.schema[id_column].dataType.simpleString()}, ids binary")
+    return encoded
 
 
 def in_order(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows by ascending id (NULL first, then by text), in partitions of about ``FILE_BYTES`` of text."""
+    """``id`` and ``text`` (as bytes) of the rows by ascending id (NULL first, then by text), in partitions of about ``FILE_BYTES`` of text."""
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // FILE_BYTES))
-    return docs.repartitionByRange(parts, id_column, F.xxhash64(text_column)).sortWithinPartitions(id_column, F.xxhash64(text_column))
+    rows = as_texts(docs, id=id_column, text=F.col(text_column).cast("binary"))
+    return rows.repartitionByRange(parts, "id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text"))
 
 
-def write_records(sequences: DataFrame, root: str, vocabulary_size: int) -> None:
+def write_records(sequences: DataFrame, root: str, vocabulary_size: int, encode: Encode = iter) -> None:
     """Write ``(id, ids)`` rows as record files below ``root``, one for each partition, in the order they have.
 
+    ``encode`` may make these rows from others, batch by batch, in the task that writes them.
     Ids under 65,536 take two bytes, so vocabularies up to that size make files half as large.
     Every attempt at a task writes a file of its own. A file counts once the index names it, and the
     index appears when all files are complete, so lost executors leave no damage. ``root`` must be a
@@ -229,7 +231,7 @@ def write_records(sequences: DataFrame, root: str, vocabulary_size: int) -> None
         files.create_dir(folder)
         with files.open_output_stream(f"{folder}/{name}") as out:
             offset = before = 0
-            for batch in batches:
+            for batch in encode(batches):
                 ids = [np.frombuffer(s, "<u4") for s in batch.column("ids").to_pylist()]
                 count = np.fromiter(map(len, ids), np.int64, len(ids))
                 if max((int(s.max(initial=0)) for s in ids), default=0) >= vocabulary_size:
@@ -302,7 +304,7 @@ def recorded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = vocabulary_text(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     root = new_work_dir(spark, "records")
     docs = in_order(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
-    write_records(token_ids(docs, spec, end_id=2), root, vocabulary_size=49_408)
+    write_records(docs, root, vocabulary_size=49_408, encode=id_encoder(spark, spec, end_id=2))
     found = read_records(spark, root)
     return found.select(
         F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eodlake.llm.bpe import vocabulary_text
-from eodlake.llm.records import framed, in_order, masked_checksums, read_records, token_ids, unframed, write_records
+from eodlake.llm.records import framed, id_encoder, in_order, masked_checksums, read_records, unframed, write_records
 
 
 @pytest.fixture(scope="session")
@@ -59,7 +59,7 @@ def test_round_trip_in_ascending_order(spark, documents, tmp_path, word_vocabula
     tokenizer = Tokenizer.from_str(word_vocabulary)
     rows = [(i * 7 % 10, text) for i, text in enumerate(ODD_TEXTS)] + [(2**60 + 1, "last one"), (None, "no id"), (3, "again"), (3, "again")]
     docs = documents(*rows)
-    write_records(token_ids(in_order(docs), word_vocabulary, end_id=2), f"{tmp_path}/r", 49_408)
+    write_records(in_order(docs), f"{tmp_path}/r", 49_408, id_encoder(spark, word_vocabulary, end_id=2))
     found = sorted(((r.start, r.id, bytes(r.ids)) for r in read_records(spark, f"{tmp_path}/r").collect()))
     expected = {(i, np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes()) for i, t in rows}
     assert {f[1:] for f in found} == expected and len(found) == len(rows)
