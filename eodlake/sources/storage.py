@@ -54,6 +54,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return str(text)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself."""
+    fs, hpath = file_system(spark, path)
+    fs.delete(hpath, True)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, else the session's warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -73,17 +79,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 # a reader sees either the previous or the next complete version, never a mix.
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in list_dirs(spark, root):
-        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = _committed_versions(spark, root)
-    return versions[-1] if versions else None
+def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -> int | None:
+    """The newest complete version, or the newest one up to ``at_most``."""
+    numbers = sorted((int(name[2:]) for name in list_dirs(spark, root) if name.startswith("v=")), reverse=True)
+    wanted = (n for n in numbers if at_most is None or n <= at_most)
+    return next((n for n in wanted if path_exists(spark, f"{version_path(root, n)}/_SUCCESS")), None)
 
 
 def version_path(root: str, version: int) -> str:

@@ -7,7 +7,7 @@ cluster closes once enough sessions without a move have followed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eodlake.operators.adjustments import move_clusters
 from eodlake.operators.feed import DEFAULT_END, DEFAULT_START
 from eodlake.streaming import feed_stream as fs
+from eodlake.streaming.state import read_state, replace_keys
+
+#: Partitions of the stored clusters, by a hash of the ticker.
+BUCKETS = 64
 
 CLUSTER_COLUMNS = ["ticker", "date", "trading_index", "daily_return", "cluster_id", "cluster_size"]
 CLUSTER_SCHEMA = (
@@ -23,6 +27,10 @@ CLUSTER_SCHEMA = (
 )
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(BUCKETS)).cast("int")
+
+
 def clusters_with_state(prices: DataFrame, threshold: float, gap: int) -> DataFrame:
     """The moves in their clusters, each with whether its cluster is closed."""
     moves = move_clusters(prices, threshold, gap)
@@ -34,7 +42,7 @@ def clusters_with_state(prices: DataFrame, threshold: float, gap: int) -> DataFr
 
 def read_clusters(spark: SparkSession, out_root: str, before: int | None = None) -> DataFrame:
     """All current moves with their clusters, open ones included, and the column ``closed``."""
-    rows = fs.read_state(spark, f"{out_root}/clusters", CLUSTER_SCHEMA, before)
+    rows = read_state(spark, f"{out_root}/clusters", CLUSTER_SCHEMA, before)
     return rows.filter(F.col("date").isNotNull()).select(*CLUSTER_COLUMNS, "closed")
 
 
@@ -53,20 +61,20 @@ def stream_move_clusters(
     def handle(batch: DataFrame, batch_id: int) -> None:
         fs._quarantine(batch, batch_id, f"{root}/quarantine")
         changed = fs.upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
-        tickers = changed.select("ticker").distinct().withColumn("bucket", fs._bucket()).checkpoint(eager=True)
+        tickers = changed.select("ticker").distinct().withColumn("bucket", _bucket()).checkpoint(eager=True)
         history = fs.read_stream_prices(spark, f"{root}/prices").join(tickers.select("ticker"), "ticker", "left_semi")
         # a row without a date for each touched ticker, so that a ticker that lost all its moves is replaced too
         empty = tickers.select(*(
             F.col(f.name) if f.name in ("ticker", "bucket") else F.lit(None).cast(f.dataType).alias(f.name) for f in CLUSTER_SCHEMA
         ))
-        fresh = clusters_with_state(history, threshold, gap).withColumn("bucket", fs._bucket()).unionByName(empty).checkpoint(eager=True)
+        fresh = clusters_with_state(history, threshold, gap).withColumn("bucket", _bucket()).unionByName(empty).checkpoint(eager=True)
         reported = lambda rows: rows.filter("closed").select(*CLUSTER_COLUMNS)
         before = reported(read_clusters(spark, root, batch_id).join(tickers.select("ticker"), "ticker", "left_semi"))
         after = reported(fresh)
         closed = after.exceptAll(before).withColumn("action", F.lit("closed"))
         reports = closed.unionByName(before.exceptAll(after).withColumn("action", F.lit("withdrawn")))
         reports.write.mode("overwrite").parquet(f"{root}/reports/batch_id={batch_id}")
-        fs.replace_keys(fresh, tickers, ["ticker"], f"{root}/clusters", CLUSTER_SCHEMA, "bucket", batch_id)
+        replace_keys(fresh, tickers, ["ticker"], f"{root}/clusters", CLUSTER_SCHEMA, "bucket", batch_id)
 
     stream = fs.landed_feed_stream(spark, landing_glob, files_per_trigger)
     return fs._start(stream, handle, f"{root}/_checkpoint", available_now)

@@ -4,19 +4,16 @@ Landed files are read with Spark's file source in arrival order, a bounded numbe
 per micro-batch. Progress lives in each query's checkpoint folder, so a restarted
 query resumes after the last committed micro-batch.
 
-Sinks are ``foreachBatch`` upserts. A micro-batch writes new versions of the partitions it
-touches (months, or ticker buckets for alerts) to a folder of its own, named by its id, and
-readers take the newest version of each partition. So no stored row is ever replaced in place,
-an interrupted write leaves the earlier versions, and a replayed micro-batch starts from the
-same state and leaves the same table:
+Sinks are ``foreachBatch`` upserts into tables partitioned by month (see ``state``), so a replayed
+micro-batch starts from the same state and leaves the same table:
 
 * prices keep each key's winning delivery (a ``max`` over arrival time, close,
   volume), which new deliveries only ever raise, so late and repeated rows of any
   age are safe;
 * intraday polls use Spark's stateful aggregation, whose state store versions the
   counts with the checkpoint, and the sink writes absolute values;
-* alerts and the regime are recomputed from the current prices of the tickers (or
-  for the dates) a micro-batch touched.
+* alerts are raised or withdrawn for the changed sessions and those that follow them, and
+  the regime is recomputed for the dates that a change can reach.
 """
 
 from __future__ import annotations
@@ -39,8 +36,12 @@ from eodlake.operators.feed import (
     quarantine_feed_rows,
     valid_bars,
 )
-from eodlake.sources.storage import commit_version, list_dirs, path_exists, read_latest
+from eodlake.operators.series import series_window
+from eodlake.sources.storage import commit_version, read_latest
 from eodlake.sources.tables import FEED_SCHEMA, PRICE_COLUMNS, as_instant
+from eodlake.streaming import regime_state
+from eodlake.streaming.regime_state import context
+from eodlake.streaming.state import read_state, replace_keys
 
 BAR_TYPE = T.StructType(
     [
@@ -75,7 +76,7 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("previous_close", T.DoubleType()),
         T.StructField("close", T.DoubleType()),
         T.StructField("daily_return", T.DoubleType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("month", T.DateType()),
     ]
 )
 INTRADAY_SCHEMA = T.StructType(
@@ -90,7 +91,8 @@ INTRADAY_SCHEMA = T.StructType(
         T.StructField("month", T.DateType()),
     ]
 )
-ALERT_BUCKETS = 64
+#: Days before a changed session in which the one before it is looked for first.
+SESSION_GAP_DAYS = 40
 
 
 def landed_feed_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
@@ -103,52 +105,6 @@ def landed_feed_stream(spark: SparkSession, landing_glob: str, files_per_trigger
     return as_instant(raw, "received_at")
 
 
-def read_state(
-    spark: SparkSession, table_root: str, schema: T.StructType, before: int | None = None
-) -> DataFrame:
-    """The newest version of every partition, or the newest one written before a micro-batch."""
-    newest: dict[str, tuple[int, str]] = {}
-    for folder in list_dirs(spark, table_root):
-        batch_id = int(folder.removeprefix("batch_id="))
-        if (before is None or batch_id < before) and path_exists(spark, f"{table_root}/{folder}/_SUCCESS"):
-            for partition in list_dirs(spark, f"{table_root}/{folder}"):
-                newest[partition] = max(newest.get(partition, (-1, "")), (batch_id, f"{table_root}/{folder}/{partition}"))
-    if not newest:
-        return spark.createDataFrame([], schema)
-    paths = [path for _, path in newest.values()]
-    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths).select(*schema.fieldNames())
-
-
-def replace_keys(
-    new_rows: DataFrame,
-    keys: DataFrame,
-    key_cols: list[str],
-    table_root: str,
-    schema: T.StructType,
-    partition_col: str,
-    batch_id: int,
-) -> None:
-    """Replace every stored row whose key is in ``keys`` by ``new_rows``.
-
-    ``keys`` carries the key columns and the partition column. Only the partitions those keys
-    fall in are read and written anew. The ``rebalance`` hint keeps each partition in few files
-    while splitting an oversized one over several tasks.
-    """
-    touched = [r[0] for r in keys.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    stored = read_state(new_rows.sparkSession, table_root, schema, before=batch_id).filter(F.col(partition_col).isin(touched))
-    kept = stored.join(keys.select(*key_cols).distinct(), key_cols, "left_anti")
-    (
-        kept.unionByName(new_rows.select(*schema.fieldNames()))
-        .hint("rebalance", partition_col)
-        .sortWithinPartitions(partition_col, "ticker")
-        .write.mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(f"{table_root}/batch_id={batch_id}")
-    )
-
-
 def read_stream_prices(spark: SparkSession, table_root: str) -> DataFrame:
     """The current price table a feed stream maintains, in the price-table layout."""
     return read_state(spark, table_root, PRICE_STATE_SCHEMA).select(*PRICE_COLUMNS)
@@ -164,10 +120,9 @@ def upsert_price_batch(
     """
     spark = batch.sparkSession
     fresh = candidate(valid_bars(batch, start, end)).withColumn("month", F.trunc("date", "month")).checkpoint(eager=True)
-    months = [r[0] for r in fresh.select("month").distinct().collect()]
+    months = {f"month={r[0]}" for r in fresh.select("month").distinct().collect()}
     stored = (
-        read_state(spark, prices_root, PRICE_STATE_SCHEMA, before=batch_id)
-        .filter(F.col("month").isin(months))
+        read_state(spark, prices_root, PRICE_STATE_SCHEMA, before=batch_id, only=months)
         .select("ticker", "date", "bar")
         .join(fresh.select("ticker", "date"), ["ticker", "date"], "left_semi")
     )
@@ -211,22 +166,24 @@ def stream_feed_to_prices(
     return _start(landed_feed_stream(spark, landing_glob, files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 
 
-def _alerts_for(prices: DataFrame, tickers: DataFrame, threshold: float) -> DataFrame:
-    """Suspicious moves of the given tickers over their whole current history."""
-    history = prices.join(tickers, "ticker", "left_semi")
-    return adjustments.suspicious_moves(history, threshold)
+def alerts_of_changes(prices: DataFrame, changed: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The suspicious moves of changed sessions and of those right after one, and the keys of all these sessions.
 
-
-def _bucket(c: str = "ticker"):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(ALERT_BUCKETS)).cast("int")
+    ``prices`` has a column ``month``. Only sessions from shortly before a ticker's first change are read;
+    a ticker without an earlier one there is read as a whole.
+    """
+    starts = changed.groupBy("ticker").agg(F.min("date").alias("d0"), F.max("date").alias("d1"))
+    near = context(prices, starts, window=2, lookback_days=SESSION_GAP_DAYS).select("ticker", "date", "close", "volume")
+    near = near.join(changed.select("ticker", "date", F.lit(True).alias("changed")), ["ticker", "date"], "left")
+    follows = F.lag("changed", 1).over(series_window())
+    month = F.trunc("date", "month").alias("month")
+    keys = near.select("ticker", "date", F.coalesce("changed", follows).alias("due")).filter("due").select("ticker", "date", month)
+    moves = adjustments.suspicious_moves(near, threshold).join(keys, ["ticker", "date"])
+    return moves.select(*ALERT_SCHEMA.fieldNames()), keys
 
 
 def read_alerts(spark: SparkSession, alerts_root: str, before: int | None = None) -> DataFrame:
-    return (
-        read_state(spark, alerts_root, ALERT_SCHEMA, before)
-        .filter(F.col("date").isNotNull())
-        .select("date", "ticker", "previous_close", "close", "daily_return")
-    )
+    return read_state(spark, alerts_root, ALERT_SCHEMA, before).drop("month")
 
 
 def stream_suspicious_move_alerts(
@@ -241,9 +198,8 @@ def stream_suspicious_move_alerts(
 ) -> StreamingQuery:
     """Maintain prices and the current suspicious-move alerts as bars arrive.
 
-    For every ticker a micro-batch touched, its alerts are recomputed from its
-    current history and replace the stored ones, so a revised or late bar can raise,
-    change or withdraw the alert of its own and the next session. The raised and
+    A revised or late bar can raise, change or withdraw the alert of its own session and
+    the next one, so these are judged again. The raised and
     withdrawn alerts of each micro-batch are also written to ``alert_log``.
     """
     root = out_root.rstrip("/")
@@ -252,25 +208,15 @@ def stream_suspicious_move_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _quarantine(batch, batch_id, f"{root}/quarantine")
         changed = upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
-        tickers = changed.select("ticker").distinct().withColumn("bucket", _bucket()).checkpoint(eager=True)
-        prices = read_stream_prices(spark, f"{root}/prices")
-        fresh = _alerts_for(prices, tickers.select("ticker"), threshold).withColumn("bucket", _bucket())
-        # One marker row per touched ticker keeps its bucket in the rewrite even when
-        # all of its alerts are withdrawn; readers skip rows without a date.
-        markers = tickers.select(
-            F.lit(None).cast("date").alias("date"), "ticker",
-            *[F.lit(None).cast("double").alias(c) for c in ("previous_close", "close", "daily_return")],
-            "bucket",
-        )
-        new_rows = fresh.unionByName(markers).checkpoint(eager=True)
-        cols = ["date", "ticker", "previous_close", "close", "daily_return"]
-        before = read_alerts(spark, alerts_root, batch_id).join(tickers.select("ticker"), "ticker", "left_semi").select(*cols)
-        after = new_rows.filter(F.col("date").isNotNull()).select(*cols)
+        prices = read_state(spark, f"{root}/prices", PRICE_STATE_SCHEMA)
+        fresh, keys = (rows.checkpoint(eager=True) for rows in alerts_of_changes(prices, changed, threshold))
+        before = read_alerts(spark, alerts_root, batch_id).join(keys.select("ticker", "date"), ["ticker", "date"], "left_semi")
+        before, after = (rows.select(*ALERT_SCHEMA.fieldNames()[:-1]) for rows in (before, fresh))
         raised = after.exceptAll(before).withColumn("action", F.lit("raised"))
         withdrawn = before.exceptAll(after).withColumn("action", F.lit("withdrawn"))
         log = raised.unionByName(withdrawn)
         log.write.mode("overwrite").parquet(f"{root}/alert_log/batch_id={batch_id}")
-        replace_keys(new_rows, tickers, ["ticker"], alerts_root, ALERT_SCHEMA, "bucket", batch_id)
+        replace_keys(fresh, keys, ["ticker", "date"], alerts_root, ALERT_SCHEMA, "month", batch_id)
 
     return _start(landed_feed_stream(spark, landing_glob, files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 
@@ -287,8 +233,6 @@ def stream_market_regime(
     series and stored as snapshot ``v=<batch_id + 1>``, which a replayed micro-batch
     rewrites identically.
     """
-    from eodlake.streaming import regime_state
-
     root = out_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from eodlake.functions.expressions import div, is_finite, rnd, rounded_rolling_mean
 from eodlake.operators import regime
 from eodlake.operators.prepare import SESSION_KEYS
-from eodlake.sources.storage import commit_version, list_dirs, path_exists, version_path
+from eodlake.sources.storage import commit_version, latest_version, version_path
+from eodlake.streaming.state import read_state, replace_keys
 
 CONTRIBUTION_SCHEMA = T.StructType(
     [
@@ -52,7 +53,7 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def _context(prices: DataFrame, starts: DataFrame, window: int, lookback_days: int) -> DataFrame:
+def context(prices: DataFrame, starts: DataFrame, window: int, lookback_days: int) -> DataFrame:
     """Each touched ticker's rows from ``window - 1`` sessions before its first change.
 
     Rows come from a calendar look-back first; tickers with fewer than ``window - 1``
@@ -60,8 +61,8 @@ def _context(prices: DataFrame, starts: DataFrame, window: int, lookback_days: i
     """
     floor = starts.agg(F.min("d0")).collect()[0][0]
     if floor is None:
-        return prices.limit(0).select("ticker", "date", "close", "volume", F.lit(None).cast("date").alias("d0"),
-                                      F.lit(True).alias("_complete"))
+        none = F.lit(None).cast("date")
+        return prices.limit(0).select("ticker", "date", "close", "volume", none.alias("d0"), none.alias("d1"), F.lit(True).alias("_complete"))
     lower_month = (floor - dt.timedelta(days=lookback_days)).replace(day=1)
     recent = (
         prices.filter(F.col("month") >= F.lit(lower_month))
@@ -73,28 +74,27 @@ def _context(prices: DataFrame, starts: DataFrame, window: int, lookback_days: i
     short = starts.join(enough.select("ticker"), "ticker", "left_anti")
     full = prices.join(short, "ticker").withColumn("_complete", F.lit(True))
     partial = recent.join(enough.select("ticker"), "ticker", "left_semi").withColumn("_complete", F.lit(False))
-    cols = ["ticker", "date", "close", "volume", "d0", "_complete"]
+    cols = ["ticker", "date", "close", "volume", "d0", "d1", "_complete"]
     return full.select(*cols).unionByName(partial.select(*cols))
 
 
 def refresh_contributions(
     prices: DataFrame, changed: DataFrame, contrib_root: str, batch_id: int, window: int = 200, lookback_days: int = 300
 ) -> DataFrame:
-    """Recompute and store the contributions of touched tickers from their first changed date.
+    """Recompute and store the contributions of touched tickers, from their first changed date until no average reaches back to the last.
 
     Returns the dates whose contributions were rewritten.
     """
-    from eodlake.streaming.feed_stream import replace_keys
-
-    starts = changed.groupBy("ticker").agg(F.min("date").alias("d0"))
-    ctx = _context(prices, starts, window, lookback_days)
+    starts = changed.groupBy("ticker").agg(F.min("date").alias("d0"), F.max("date").alias("d1"))
+    ctx = context(prices, starts, window, lookback_days)
     w = Window.partitionBy("ticker").orderBy(*SESSION_KEYS)
     rows = ctx.select(
         "ticker", "date", "close", "d0", "_complete",
         F.lag("close", 1).over(w).alias("prev_close"),
         F.row_number().over(w).alias("_n"),
         rounded_rolling_mean("close", 4, window, w).alias("_sma"),
-    ).filter(F.col("date") >= F.col("d0"))
+        F.count_if(F.col("date") > F.col("d1")).over(w).alias("_after"),
+    ).filter((F.col("date") >= F.col("d0")) & (F.col("_after") < window))
     # Rows emitted from a look-back context have at least window - 1 predecessors,
     # so their average is always complete; whole histories count from session one.
     has_sma = ~F.col("_complete") | (F.col("_n") >= window)
@@ -110,24 +110,14 @@ def refresh_contributions(
     return out.select("date", "month").distinct()
 
 
-def _daily_version(spark: SparkSession, root: str, at_most: int) -> int | None:
-    versions = [
-        int(name[2:]) for name in list_dirs(spark, root)
-        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS") and int(name[2:]) <= at_most
-    ]
-    return max(versions) if versions else None
-
-
 def refresh_daily(spark: SparkSession, contrib_root: str, dates: DataFrame, daily_root: str, batch_id: int) -> DataFrame:
     """Re-sum the affected dates and store the daily table as snapshot ``batch_id + 1``.
 
     The base is the newest snapshot written before this micro-batch, so a replayed
     micro-batch reproduces the same snapshot.
     """
-    from eodlake.streaming.feed_stream import read_state
-
-    months = [r[0] for r in dates.select("month").distinct().collect()]
-    contrib = read_state(spark, contrib_root, CONTRIBUTION_SCHEMA).filter(F.col("month").isin(months))
+    months = {f"month={r[0]}" for r in dates.select("month").distinct().collect()}
+    contrib = read_state(spark, contrib_root, CONTRIBUTION_SCHEMA, only=months)
     sums = contrib.join(dates.select("date"), "date", "left_semi").groupBy("date").agg(
         F.sum("r").alias("sum_r"),
         F.count("r").alias("n_r"),
@@ -135,7 +125,7 @@ def refresh_daily(spark: SparkSession, contrib_root: str, dates: DataFrame, dail
         F.count_if("has_sma").alias("n_sma"),
         F.count_if(F.col("has_sma") & (F.col("above") != 0)).alias("n_above"),
     )
-    base_version = _daily_version(spark, daily_root, batch_id)
+    base_version = latest_version(spark, daily_root, at_most=batch_id)
     if base_version is None:
         daily = sums
     else:

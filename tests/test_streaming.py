@@ -1,11 +1,13 @@
 """Streaming jobs on landed files: restarts resume, late and repeated rows are applied once."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from eodlake.operators import adjustments, feed
-from eodlake.streaming import cluster_stream
+from eodlake.sources.storage import write_marker
+from eodlake.streaming import cluster_stream, state
 from eodlake.streaming import feed_stream as fs
 from helpers import feed as landed_rows
 from sql_compare import canonical_rows
@@ -139,3 +141,29 @@ def test_clusters_are_reported_when_closed_and_corrected_by_late_bars(spark, scr
     bars = fs.read_stream_prices(spark, f"{scratch}/out/prices")
     expected = adjustments.move_clusters(bars, cluster_window=2)
     assert canonical_rows([tuple(r) for r in found.drop("closed").collect()]) == canonical_rows([tuple(r) for r in expected.collect()])
+
+
+def test_state_stays_small_and_survives_cut_off_writes(spark, scratch):
+    root = f"{scratch}/prices"
+    for number in range(7):
+        rows = _rows("AAA", [1.0 + number, 2.0], delay=number) + _rows(f"T{number}", [5.0])
+        fs.upsert_price_batch(landed_rows(spark, rows), root, number)
+    expected = canonical_rows([tuple(r) for r in fs.read_stream_prices(spark, root).collect()])
+    assert len(expected) == 9
+    assert len(state._manifests(spark, root)) == state.KEPT_MANIFESTS
+    assert len(list(Path(root).glob("batch_id=*/month=*"))) == state.KEPT_MANIFESTS
+    # a manifest that was cut off, and with it the rows it would have named, does not count
+    write_marker(spark, f"{root}/_manifests/7.json", '{"month=2021')
+    assert canonical_rows([tuple(r) for r in fs.read_stream_prices(spark, root).collect()]) == expected
+    fs.upsert_price_batch(landed_rows(spark, _rows("T9", [5.0])), root, 7)
+    assert fs.read_stream_prices(spark, root).count() == 10
+
+
+def test_only_sessions_next_to_a_change_are_judged_again(spark):
+    bars = [("AAA", dt.date(2021, m, 1), c, 10, dt.date(2021, m, 1)) for m, c in [(1, 10.0), (5, 20.0), (6, 20.0), (7, 40.0), (8, 90.0)]]
+    bars += [("BBB", dt.date(2021, 1, 1), 1.0, 10, dt.date(2021, 1, 1))]
+    prices = spark.createDataFrame(bars, "ticker string, date date, close double, volume long, month date")
+    changed = spark.createDataFrame([("AAA", dt.date(2021, 5, 1)), ("BBB", dt.date(2021, 1, 1))], "ticker string, date date")
+    moves, keys = fs.alerts_of_changes(prices, changed, 0.15)
+    assert {(r.ticker, r.date.month) for r in keys.collect()} == {("AAA", 5), ("AAA", 6), ("BBB", 1)}
+    assert [(r.date.month, r.previous_close, r.close, r.daily_return) for r in moves.collect()] == [(5, 10.0, 20.0, 1.0)]
