@@ -23,7 +23,7 @@ from eodlake.llm.words import Words, alphabet, as_texts, blocks, covered, mix, p
 #: Bytes of text whose suffixes make up one part of the tree.
 PART_BYTES = 8 << 20
 FEWEST_PARTS = 64
-_SUFFIXES = "part int, block long, ids binary, first binary, rows binary, place binary, code binary, known binary"
+_SUFFIXES = "part int, block long, ids binary, many binary, first binary, rows binary, place binary, code binary, known binary"
 
 
 def _planes(numbers: np.ndarray, width: int) -> bytes:
@@ -82,7 +82,8 @@ def _frequent_prefixes(docs: DataFrame, length: int, parts: int) -> list[np.ndar
 def _suffixes(docs: DataFrame, length: int, parts: int, frequent: list[np.ndarray]) -> DataFrame:
     """Suffixes of every block of texts, dealt to the parts of the tree.
 
-    Where documents of a block share a passage, only the smallest one asks for earlier
+    A part gets the ids of those documents only that have suffixes in it. What belongs to the whole block
+    goes to one of its parts. Where documents of a block share a passage, only the smallest one asks for earlier
     occurrences; for the others the answer is known. So a passage that very many documents
     share comes to its part once for each block.
     """
@@ -107,16 +108,17 @@ def _suffixes(docs: DataFrame, length: int, parts: int, frequent: list[np.ndarra
             known[order] = own[order] > smallest
             first = np.searchsorted(words.doc, np.arange(len(ids)))
             order = np.argsort(part, kind="stable")
-            out, names = [], rows["row"].to_numpy().astype("<i8").tobytes()
+            out, whole = [], (_planes(first, 4), rows["row"].to_numpy().astype("<i8").tobytes())
             for mine in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
                 ask, told = mine[~known[mine]], mine[known[mine]]
+                asking, many = np.unique(words.doc[at[ask]], return_counts=True)
                 out.append((
-                    part[mine[0]], block, _planes(ids, 8), _planes(first, 4), names, _rising(at[ask]),
+                    part[mine[0]], block, _planes(ids[asking], 8), _planes(many, 4), *whole, _rising(at[ask]),
                     _planes(code[ask], 7), _rising(at[told]),
                 ))
-                names = None
+                whole = None, None
             block += 1
-            yield pd.DataFrame(out, columns=["part", "block", "ids", "first", "rows", "place", "code", "known"])
+            yield pd.DataFrame(out, columns=["part", "block", "ids", "many", "first", "rows", "place", "code", "known"])
 
     return docs.where("id IS NOT NULL").mapInPandas(dealt, _SUFFIXES)
 
@@ -126,8 +128,8 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
     places = [_places(p) for p in rows["place"]]
     code = np.concatenate([_numbers(c, 7) for c in rows["code"]])
     own = np.concatenate([
-        _numbers(ids, 8).view(np.int64)[np.searchsorted(_places_of(first), place, side="right") - 1]
-        for ids, first, place in zip(rows["ids"], rows["first"], places, strict=True)
+        np.repeat(_numbers(ids, 8).view(np.int64), _numbers(many, 4).astype(np.int64))
+        for ids, many in zip(rows["ids"], rows["many"], strict=True)
     ])
     order, later = np.argsort(code), np.zeros(len(code), dtype=bool)
     if len(order):
@@ -136,7 +138,7 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
         later[order] = own > np.repeat(np.minimum.reduceat(own, node), np.diff(node, append=len(order)))
     cuts = np.cumsum([len(p) for p in places])[:-1]
     found = [_rising(np.union1d(p[x], _places(k))) for p, x, k in zip(places, np.split(later, cuts), rows["known"], strict=True)]
-    return pd.DataFrame({"block": rows["block"], "first": rows["first"].where(rows["rows"].notna()), "rows": rows["rows"], "place": found})
+    return pd.DataFrame({"block": rows["block"], "first": rows["first"], "rows": rows["rows"], "place": found})
 
 
 def _places_of(first: bytes) -> np.ndarray:
