@@ -24,6 +24,8 @@ from eodlake.llm.words import Alphabet, alphabet, as_texts, blocks, id_text, mix
 MISSED = 1e-6
 #: Members of a family that one task compares with each other, or with as many others.
 FAMILY_BLOCK = 500
+#: Shingles of different near copies compared in one task, which bounds its memory when texts are long.
+FAMILY_SHINGLES = 1_000_000
 _ROUND = 0x9E3779B97F4A7C15
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -161,16 +163,16 @@ def near_duplicates(
         "row", F.xxhash64("id", "text")
     )
     signed = _signatures(own, shingle_words, threshold_percent / 100).checkpoint()
-    classes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
+    classes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n"))
     buckets = classes.select("node", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other < last")
     families = components(buckets.join(shared, "band").select("node", "other"))
 
-    blocks_of = families.groupBy("root").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("n_blocks"))
+    families = families.join(classes.select("node", "row", "n"), "node")
+    needed = F.greatest(F.ceil(F.count("*") / FAMILY_BLOCK), F.ceil(F.sum("n") / FAMILY_SHINGLES))
     members = (
-        families.join(blocks_of, "root")
+        families.join(families.groupBy("root").agg(needed.alias("n_blocks")), "root")
         .withColumn("own", F.expr("pmod(xxhash64(node), n_blocks)"))
-        .join(classes.select("node", "row"), "node")
         .join(own.select("row", F.col("text").cast("binary").alias("text")), "row")
         .withColumn("partner", F.explode(F.expr("sequence(0, n_blocks - 1)")))
         .select("root", "node", "own", "text", F.least("own", "partner").alias("a"), F.greatest("own", "partner").alias("b"))
