@@ -27,6 +27,8 @@ from eodlake.llm.words import as_texts, byte_sums, id_text, own_ids, span_codes
 TRIE_DEPTH = 64
 #: Distinct words that share a trie while the model is fitted.
 TRIE_WORDS = 20_000
+#: Different pieces of text that a task counts before it hands on their words.
+HELD_PIECES = 300_000
 #: Turns of segmenting and counting. The first starts from equally likely entries, so it prefers few tokens.
 ROUNDS = 2
 _MANY = np.int64(1 << 40)
@@ -146,7 +148,15 @@ def _counter(spec: str, scores: np.ndarray) -> UnigramCounter:
 def word_totals(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The distinct words (pre-tokens) of all texts, one letter a byte, and how often each occurs."""
 
+    def words(pieces: dict[bytes, int]) -> pd.DataFrame:
+        totals: dict[str, int] = {}
+        for piece, n in pieces.items():
+            for word in PRE_TOKEN.findall(piece.decode()):
+                totals[word] = totals.get(word, 0) + n
+        return pd.DataFrame({"word": [w.encode().decode("latin-1") for w in totals], "total": totals.values()})
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces: dict[bytes, int] = {}
         for _, texts in text_blocks(batches):
             raw = [t.encode() for t in texts]
             data = b"".join(raw)
@@ -155,14 +165,15 @@ def word_totals(docs: DataFrame, text_column: str = "text") -> DataFrame:
             letters = np.frombuffer(data, np.uint8)
             start = _cuts(letters, np.cumsum([0, *map(len, raw)]))
             end = np.append(start[1:], len(data))
-            _, at, times = np.unique(
-                span_codes(byte_sums(letters + np.uint64(1)), start, end), return_index=True, return_counts=True
-            )
-            totals: dict[str, int] = {}
+            codes = span_codes(byte_sums(letters + np.uint64(1)), start, end)
+            _, at, times = np.unique(codes, return_index=True, return_counts=True)
             for a, b, n in zip(start[at].tolist(), end[at].tolist(), times.tolist(), strict=True):
-                for word in PRE_TOKEN.findall(data[a:b].decode()):
-                    totals[word] = totals.get(word, 0) + n
-            yield pd.DataFrame({"word": [w.encode().decode("latin-1") for w in totals], "total": totals.values()})
+                pieces[data[a:b]] = pieces.get(data[a:b], 0) + n
+            if len(pieces) > HELD_PIECES:
+                yield words(pieces)
+                pieces = {}
+        if pieces:
+            yield words(pieces)
 
     found = as_texts(docs, text=text_column).mapInPandas(counted, "word string, total long")
     return found.groupBy("word").agg(F.sum("total").alias("total"))
