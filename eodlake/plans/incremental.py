@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,20 +54,38 @@ def merge_into_price_table(
     return read_latest(spark, table_root, PRICE_SCHEMA)
 
 
+#: Time between two saves of an ingest's progress.
+SAVE_SECONDS = 1.0
+
+
+def _numbered(runs: DataFrame) -> DataFrame:
+    """The runs with a ``number`` from 1 on, day by day; only the days' counts meet in one task."""
+    dated = runs.withColumn("day", F.substring(F.col("run_id").cast("string"), 1, 8))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("day").agg(F.count(F.lit(1)).alias("runs"))
+    days = days.select("day", F.coalesce(F.sum("runs").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy("run_id"))
+    return dated.join(days, "day").select("run_id", (F.col("before") + place).alias("number"))
+
+
 class FeedIngest:
     """Apply pull runs to a price table exactly once, in any order.
 
     Deliveries of new runs are staged together as one segment, in which each run has a number. Runs
-    are applied one at a time by raising the segment's progress, a few bytes in a small file, so the cost
-    depends neither on the table nor on the runs before. A run that stops midway has no effect.
+    are applied one at a time by raising the segment's progress, so the cost depends neither on the table
+    nor on the runs before. A run that stops midway has no effect. Progress is saved in a small file, once
+    for all runs of ``SAVE_SECONDS``. After a crash, runs that it does not name yet are applied again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._unsaved: tuple[str, int] | None = None
+        self._saves, self._saved_at = 0, 0.0
 
     def applied_runs(self) -> DataFrame:
         """``run_id`` and ``segment`` (where its deliveries lie) of every applied run."""
+        self.save_progress()
         if not path_exists(self.spark, f"{self.root}/progress"):
             return self.spark.createDataFrame([], "run_id long, segment string")
         entry = F.split("value", " ")
@@ -82,21 +101,35 @@ class FeedIngest:
             landed = landed.join(offered, "run_id", "left_semi")
         new = landed.join(self.applied_runs(), "run_id", "left_anti")
         segment = uuid.uuid4().hex
-        runs = new.select("run_id").distinct().withColumn("number", F.row_number().over(Window.orderBy("run_id")))  # one row a run
-        runs.write.parquet(f"{self.root}/runs/segment={segment}")
+        _numbered(new.select("run_id").distinct()).write.parquet(f"{self.root}/runs/segment={segment}")
         deliveries = valid_bars(new, start, end).groupBy("run_id", "ticker", "date")
         deliveries.agg(F.max(F.struct(*CANDIDATE_FIELDS)).alias("bar")).write.parquet(f"{self.root}/bars/segment={segment}")
-        pending = self.spark.read.parquet(f"{self.root}/runs/segment={segment}").orderBy("number").collect()
-        for run in pending:
-            self.publish(segment, run["number"])
-        return [run["run_id"] for run in pending]
+        pending = self.spark.read.parquet(f"{self.root}/runs/segment={segment}").orderBy("number").select("run_id")
+        applied = []
+        try:
+            for number, run in enumerate(pending.toLocalIterator(), start=1):
+                self.publish(segment, number)
+                applied.append(run[0])
+        finally:
+            self.save_progress()
+        return applied
 
     def publish(self, segment: str, number: int) -> None:
-        """Record that a segment's runs up to ``number`` are applied.
+        """Apply a segment's runs up to ``number``: from now on, their deliveries count."""
+        self._unsaved = segment, number
+        if time.monotonic() - self._saved_at >= SAVE_SECONDS:
+            self.save_progress()
+
+    def save_progress(self) -> None:
+        """Record the runs applied since the last save.
 
         Two files take turns, so one of them is whole at any moment.
         """
-        write_marker(self.spark, f"{self.root}/progress/{segment}-{number % 2}", f"{segment} {number}")
+        if self._unsaved is None:
+            return
+        segment, number = self._unsaved
+        write_marker(self.spark, f"{self.root}/progress/{segment}-{self._saves % 2}", f"{segment} {number}")
+        self._unsaved, self._saves, self._saved_at = None, self._saves + 1, time.monotonic()
 
     def current_prices(self) -> DataFrame:
         """The clean price table over all applied runs."""

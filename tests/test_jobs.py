@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eodlake.operators import feed, indicators
-from eodlake.plans import jobs
+from eodlake.plans import incremental, jobs
 from eodlake.plans.incremental import FeedIngest, extend_sma200, merge_into_price_table, reload_price_window
 from eodlake.sources.monthly import MonthlyTable
+from eodlake.sources.storage import write_marker
 from eodlake.sources.tables import PRICE_SCHEMA, as_instant, read_feed, read_prices, write_table
 from helpers import feed as landed_rows
 from helpers import prices
@@ -98,6 +99,18 @@ def test_stopped_ingest_keeps_whole_runs_and_resumes(spark, data_root, scratch,
     assert same_rows(ingest.current_prices(), feed.build_price_panel(landed))
 
 
+def test_progress_of_many_runs_is_saved_in_few_writes(spark, scratch, monkeypatch):
+    saved = []
+    monkeypatch.setattr(incremental, "write_marker", lambda spark, path, text: (saved.append(text), write_marker(spark, path, text)))
+    row = lambda run: (run, dt.datetime(2026, 3, 1), "f", "abc", "2026-02-10", "2", "2", "2", str(run % 97), None, "7")
+    runs = [20260211, *range(20260210070000, 20260210070000 + 3000)]  # made-up pulls of one stock
+    ingest = FeedIngest(spark, f"{scratch}/i")
+    assert sorted(ingest.apply(as_instant(landed_rows(spark, [row(r) for r in runs]), "received_at"))) == runs
+    assert len(saved) < 100 and saved[-1].endswith(" 3001")
+    assert FeedIngest(spark, f"{scratch}/i").applied_runs().count() == 3001
+    assert [r.close for r in ingest.current_prices().collect()] == [96.0]
+
+
 def test_reloading_a_window_leaves_other_months_alone(spark, scratch, monkeypatch):
     stored = [(dt.date(2026, m, d), t, *[1.0] * 4, 5, None, None) for m, d in [(1, 31), (2, 3), (2, 20), (3, 1)] for t in ("ABC", "old ")]
     stored += [(None, "x", *[float("nan")] * 4, None, None, None), stored[0]]
