@@ -12,6 +12,7 @@ same reduction merges a new pull into an existing table incrementally.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -352,20 +353,37 @@ def merge_feed_into_prices(prices: DataFrame, bars: DataFrame) -> DataFrame:
 WIDE_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
-def _split_header(name: str, separator: str, ticker_level: str) -> tuple[str, str]:
-    """Ticker and field of a column; the field is a known one, so tickers may contain the separator."""
-    parts = name.split(separator)
-    for i in range(1, len(parts)) if ticker_level == "first" else range(len(parts) - 1, 0, -1):
-        sides = separator.join(parts[:i]), separator.join(parts[i:])
-        ticker, field = sides if ticker_level == "first" else sides[::-1]
-        field = _normalise_name(field).replace(" ", "_")
-        if ticker and field in WIDE_FIELDS:
-            return ticker, field
-    return "", ""
+def _header_pattern(separator: str, ticker_level: str) -> str:
+    """Matches a column's name; the field is a known one, so tickers may contain the separator."""
+    field = rf"\s*({'|'.join(f.replace('_', '[ _]') for f in WIDE_FIELDS)})\s*"
+    levels = ["(.+?)", field] if ticker_level == "first" else [field, "(.+)"]
+    return f"(?i)^{re.escape(separator).join(levels)}$"
+
+
+def _unpivot_downloads(
+    wide: DataFrame, headers: DataFrame, date_column: str, pattern: str, ticker_group: int
+) -> DataFrame:
+    """The rows of many downloads; where a ticker's fields stand comes from data, so the plan stays small."""
+    names = headers.select("download", F.posexplode("names").alias("place", "name"))
+    ticker = F.regexp_extract("name", pattern, ticker_group)
+    unplaced = F.raise_error(F.concat(F.lit("a column that names no ticker and known field: "), "name"))
+    fields = names.select(
+        "download", "place", F.when(ticker != "", ticker).otherwise(unplaced).alias("ticker"),
+        F.translate(F.lower(F.regexp_extract("name", pattern, 3 - ticker_group)), " ", "_").alias("field"),
+    )
+    places = [F.max(F.when(F.col("field") == f, F.col("place"))).alias(f) for f in WIDE_FIELDS]
+    tickers = fields.groupBy("download", "ticker").agg(*places)
+    layouts = tickers.groupBy("download").agg(F.collect_list(F.struct("ticker", *WIDE_FIELDS)).alias("tickers"))
+    bars = F.transform("tickers", lambda t: F.struct(
+        t["ticker"].alias("ticker"), F.col(f"`{date_column}`").cast("string").alias("date"),
+        *(F.get("cells", t[f]).cast("string").alias(f) for f in WIDE_FIELDS),
+    ))
+    return wide.join(F.broadcast(layouts), "download").select(F.inline(bars))
 
 
 def unpivot_feed(
-    wide: DataFrame, date_column: str = "date", separator: str = "_", ticker_level: str = "first"
+    wide: DataFrame, date_column: str = "date", separator: str = "_", ticker_level: str = "first",
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Reshape a wide download (one column per ticker and field) into one row per ticker and session.
 
@@ -373,17 +391,26 @@ def unpivot_feed(
     ``first`` or ``last`` level. All tickers are reshaped at once with ``inline`` over
     an array of structs, a narrow transformation without a shuffle; a ticker with
     no value on a date yields no row. Values stay as delivered.
+
+    With ``headers``, many downloads are reshaped at once, whatever the number of their columns.
+    ``headers`` has a row per ``download`` with the array ``names`` of its columns; ``wide`` has the columns
+    ``download``, the date, and ``cells``, an array of the row's values in the order of those names.
     """
     if ticker_level not in ("first", "last"):
         raise ValueError("ticker_level must be 'first' or 'last'")
+    pattern, ticker_group = _header_pattern(separator, ticker_level), 1 if ticker_level == "first" else 2
+    has_value = F.coalesce(*WIDE_FIELDS).isNotNull()
+    if headers is not None:
+        return _unpivot_downloads(wide, headers, date_column, pattern, ticker_group).filter(has_value)
     by_ticker: dict[str, dict[str, str]] = {}
     unplaced = []
     for name in wide.columns:
         if name == date_column:
             continue
-        ticker, field = _split_header(name, separator, ticker_level)
-        if ticker:
-            by_ticker.setdefault(ticker, {})[field] = name
+        found = re.match(pattern, name)
+        if found:
+            field = _normalise_name(found[3 - ticker_group])
+            by_ticker.setdefault(found[ticker_group], {})[field] = name
         else:
             unplaced.append(name)
     if unplaced:
@@ -397,9 +424,4 @@ def unpivot_feed(
             for f in WIDE_FIELDS
         ]
         entries.append(F.struct(F.lit(ticker).alias("ticker"), F.col(f"`{date_column}`").cast("string").alias("date"), *values))
-    long = wide.select(F.inline(F.array(*entries)))
-    present = None
-    for f in WIDE_FIELDS:
-        cond = F.col(f).isNotNull()
-        present = cond if present is None else present | cond
-    return long.filter(present)
+    return wide.select(F.inline(F.array(*entries))).filter(has_value)

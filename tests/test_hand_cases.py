@@ -231,3 +231,18 @@ def test_wide_headers_with_separators_in_tickers(spark):
 def test_rollup_of_an_empty_table_has_its_grand_total(spark):
     rows = coverage.monthly_coverage_rollup(prices(spark, [])).collect()
     assert [(r.level, r.rows, r.tickers) for r in rows] == [(2, 0, 0)]
+
+
+def test_unpivot_of_many_downloads_has_one_plan(spark):
+    headers = [(1, ["BRK_B_close", "BRK_B_Adj Close", "AAA_open"]), (2, ["CCC_volume"])]
+    cells = [(1, "2021-03-01", ["1.0", "2.0", None]), (1, "2021-03-02", [None, None, "3"]), (2, "2021-03-01", ["7"])]
+    wide = spark.createDataFrame(cells, "download long, date string, cells array<string>")
+    found = feed.unpivot_feed(wide, headers=spark.createDataFrame(headers, "download long, names array<string>"))
+    rows = {(r.ticker, r.date, r.open, r.close, r.adj_close, r.volume) for r in found.collect()}
+    assert rows == {
+        ("BRK_B", "2021-03-01", None, "1.0", "2.0", None), ("AAA", "2021-03-02", "3", None, None, None),
+        ("CCC", "2021-03-01", None, None, None, "7"),
+    }
+    unknown = spark.createDataFrame([(1, ["BRK_size"]), (2, ["CCC_volume"])], "download long, names array<string>")
+    with pytest.raises(Exception, match="no ticker and known field: BRK_size"):
+        feed.unpivot_feed(wide, headers=unknown).collect()
