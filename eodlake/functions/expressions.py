@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Text that a provider uses for "no value"; anything else that is not a decimal
 # number also becomes NULL.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -65,7 +65,7 @@ def parse_decimal(text: str | Column) -> Column:
 def parse_iso_date(text: str | Column) -> Column:
     """``YYYY-MM-DD`` naming a real day, else NULL."""
     t = F.trim(col(text))
-    return F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_TEXT), t.try_cast("date"))
 
 
 def round_volume(c: str | Column) -> Column:

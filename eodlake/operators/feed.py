@@ -35,8 +35,8 @@ def parse_shares(text: str) -> Column:
     return F.when(F.abs(shares) < F.lit(2.0**63), shares)
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Type every landed row: trimmed upper-case ticker, ISO date, decimal prices; junk is NULL."""
+def parse_feed(feed: DataFrame, *others: str) -> DataFrame:
+    """Type every landed row: trimmed upper-case ticker, ISO date, decimal prices; junk is NULL. ``others`` stay as they are."""
     return feed.select(
         "run_id", "received_at", "batch_file",
         clean_ticker("symbol").alias("ticker"),
@@ -47,6 +47,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         parse_decimal("close").alias("close"),
         parse_decimal("adj_close").alias("adj_close"),
         parse_shares("volume").alias("volume"),
+        *others,
     )
 
 
@@ -91,6 +92,36 @@ def merge_candidates(*tables: DataFrame) -> DataFrame:
     return union.groupBy("ticker", "date").agg(F.max("bar").alias("bar"))
 
 
+def sort_out(feed: DataFrame) -> DataFrame:
+    """One candidate per (ticker, date) as ``bar``, and every landed row that cannot become one as ``rejected``.
+
+    Each row is parsed once for both. ``rejected`` holds the columns of ``quarantine_feed_rows``; equal
+    rejected rows are one row with their number in ``deliveries``. No date is left out.
+    """
+    landed = [F.col(c).alias(f"_{c}") for c in FEED_COLUMNS]
+    parsed = parse_feed(feed.select("*", *landed), *[f"_{c}" for c in FEED_COLUMNS])
+    complete = _complete(parsed)
+    rejected = F.struct(*[F.col(f"_{c}").alias(c) for c in FEED_COLUMNS], _reasons(parsed).alias("reasons"))
+    tagged = parsed.select(
+        F.when(complete, F.col("ticker")).alias("ticker"),
+        F.when(complete, F.col("date")).alias("date"),
+        F.when(~complete, rejected).alias("rejected"),
+        F.when(complete, F.struct(*CANDIDATE_FIELDS)).alias("bar"),
+    )
+    return tagged.groupBy("ticker", "date", "rejected").agg(F.max("bar").alias("bar"), F.count(F.lit(1)).alias("deliveries"))
+
+
+def rejected_rows(sorted_out: DataFrame) -> DataFrame:
+    """The rejected rows of ``sort_out`` as ``quarantine_feed_rows`` gives them, repeats included."""
+    rows = sorted_out.filter(F.col("rejected").isNotNull())
+    return rows.select("rejected", F.explode(F.sequence(F.lit(1).cast("long"), F.col("deliveries")))).select("rejected.*")
+
+
+def candidates_within(sorted_out: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The candidates of ``sort_out`` dated inside ``[start, end)``."""
+    return sorted_out.filter(F.col("rejected").isNull() & _in_window(start, end)).select("ticker", "date", "bar")
+
+
 def bar_columns() -> list[Column]:
     """The price-table columns of a candidate's winning delivery, rounded."""
     close = rnd("bar.close", 4)
@@ -189,19 +220,19 @@ def normalize_feed(feed: DataFrame, ticker: str | None = None) -> DataFrame:
     return named.select(*cols)
 
 
+def _joined_reasons(ticker: Column, *values: Column) -> Column:
+    failed = [ticker.isNull() | (ticker == ""), *(v.isNull() for v in values)]
+    return F.concat_ws("|", *[F.when(cond, F.lit(name)) for name, cond in zip(QUARANTINE_REASONS, failed, strict=True)])
+
+
+def _reasons(parsed: DataFrame) -> Column:
+    return _joined_reasons(*(parsed[c] for c in ["ticker", "date", "open", "high", "low", "close", "volume"]))
+
+
 def quarantine_reasons(feed: DataFrame) -> Column:
     """The '|'-joined reasons a landed row cannot become a bar (empty when it can)."""
-    t = F.trim(F.col("symbol"))
-    checks = [
-        ("blank_symbol", t.isNull() | (t == "")),
-        ("bad_date", parse_iso_date("bar_date").isNull()),
-        ("missing_open", parse_decimal("open").isNull()),
-        ("missing_high", parse_decimal("high").isNull()),
-        ("missing_low", parse_decimal("low").isNull()),
-        ("missing_close", parse_decimal("close").isNull()),
-        ("missing_volume", parse_shares("volume").isNull()),
-    ]
-    return F.concat_ws("|", *[F.when(cond, F.lit(name)) for name, cond in checks])
+    prices = [parse_decimal(c) for c in ["open", "high", "low", "close"]]
+    return _joined_reasons(F.trim(F.col("symbol")), parse_iso_date("bar_date"), *prices, parse_shares("volume"))
 
 
 def quarantine_feed_rows(feed: DataFrame) -> DataFrame:

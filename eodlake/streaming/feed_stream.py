@@ -32,16 +32,19 @@ from eodlake.operators.feed import (
     DEFAULT_START,
     bar_columns,
     candidate,
-    merge_candidates,
+    candidates_within,
     quarantine_feed_rows,
+    rejected_rows,
+    sort_out,
     valid_bars,
 )
+from eodlake.operators.prepare import PANEL_REQUIRED, coerce_panel
 from eodlake.operators.series import series_window
 from eodlake.sources.storage import commit_version, read_latest
 from eodlake.sources.tables import FEED_SCHEMA, PRICE_COLUMNS, as_instant
 from eodlake.streaming import regime_state
 from eodlake.streaming.regime_state import context
-from eodlake.streaming.state import read_state, replace_keys
+from eodlake.streaming.state import keeping, merge_rows, read_state, replace_keys
 
 BAR_TYPE = T.StructType(
     [
@@ -54,17 +57,11 @@ BAR_TYPE = T.StructType(
         T.StructField("adj_close", T.DoubleType()),
     ]
 )
+#: The winning delivery of each key; the price table is computed from it (see ``price_rows``).
 PRICE_STATE_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
         T.StructField("ticker", T.StringType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("adjusted_close", T.DoubleType()),
-        T.StructField("traded_value", T.DoubleType()),
         T.StructField("bar", BAR_TYPE),
         T.StructField("month", T.DateType()),
     ]
@@ -105,9 +102,20 @@ def landed_feed_stream(spark: SparkSession, landing_glob: str, files_per_trigger
     return as_instant(raw, "received_at")
 
 
+def price_rows(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current price table with the column ``month``, by which it is partitioned."""
+    return read_state(spark, table_root, PRICE_STATE_SCHEMA).select(*bar_columns(), "month")
+
+
 def read_stream_prices(spark: SparkSession, table_root: str) -> DataFrame:
     """The current price table a feed stream maintains, in the price-table layout."""
-    return read_state(spark, table_root, PRICE_STATE_SCHEMA).select(*PRICE_COLUMNS)
+    return price_rows(spark, table_root).select(*PRICE_COLUMNS)
+
+
+def _upsert_candidates(fresh: DataFrame, prices_root: str, batch_id: int) -> DataFrame:
+    fresh = fresh.withColumn("month", F.trunc("date", "month"))
+    merge_rows(fresh, [F.max("bar").alias("bar")], prices_root, PRICE_STATE_SCHEMA, batch_id)
+    return fresh.select("ticker", "date")
 
 
 def upsert_price_batch(
@@ -116,20 +124,20 @@ def upsert_price_batch(
     """Merge one micro-batch of landed rows into the price table; returns the changed keys.
 
     The batch is first reduced to one candidate per key (map-side), then merged with
-    the stored winner of the same keys only.
+    the stored winners of the months it touches.
     """
-    spark = batch.sparkSession
-    fresh = candidate(valid_bars(batch, start, end)).withColumn("month", F.trunc("date", "month")).checkpoint(eager=True)
-    months = {f"month={r[0]}" for r in fresh.select("month").distinct().collect()}
-    stored = (
-        read_state(spark, prices_root, PRICE_STATE_SCHEMA, before=batch_id, only=months)
-        .select("ticker", "date", "bar")
-        .join(fresh.select("ticker", "date"), ["ticker", "date"], "left_semi")
-    )
-    current = merge_candidates(stored, fresh.select("ticker", "date", "bar"))
-    rows = current.select(*bar_columns(), "bar", F.trunc("date", "month").alias("month"))
-    replace_keys(rows, fresh.select("ticker", "date", "month"), ["ticker", "date"], prices_root, PRICE_STATE_SCHEMA, "month", batch_id)
-    return fresh.select("ticker", "date")
+    return _upsert_candidates(candidate(valid_bars(batch, start, end)), prices_root, batch_id)
+
+
+def apply_deliveries(batch: DataFrame, root: str, batch_id: int, start, end, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring ``{root}/prices`` up to date with a micro-batch and set its rejected rows aside; returns the changed keys.
+
+    Rejected rows go to the micro-batch's own folder in ``{root}/quarantine``, which a replay overwrites.
+    """
+    rows = keep(sort_out(batch))
+    changed = _upsert_candidates(candidates_within(rows, start, end), f"{root}/prices", batch_id)
+    rejected_rows(rows).hint("rebalance").write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+    return changed
 
 
 def _quarantine(batch: DataFrame, batch_id: int, quarantine_root: str) -> None:
@@ -160,8 +168,8 @@ def stream_feed_to_prices(
     root = out_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(batch, batch_id, f"{root}/quarantine")
-        upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
+        with keeping(batch) as keep:
+            apply_deliveries(batch, root, batch_id, start, end, keep)
 
     return _start(landed_feed_stream(spark, landing_glob, files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 
@@ -208,7 +216,7 @@ def stream_suspicious_move_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _quarantine(batch, batch_id, f"{root}/quarantine")
         changed = upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
-        prices = read_state(spark, f"{root}/prices", PRICE_STATE_SCHEMA)
+        prices = price_rows(spark, f"{root}/prices")
         fresh, keys = (rows.checkpoint(eager=True) for rows in alerts_of_changes(prices, changed, threshold))
         before = read_alerts(spark, alerts_root, batch_id).join(keys.select("ticker", "date"), ["ticker", "date"], "left_semi")
         before, after = (rows.select(*ALERT_SCHEMA.fieldNames()[:-1]) for rows in (before, fresh))
@@ -240,7 +248,7 @@ def stream_market_regime(
         changed = upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
         if changed.isEmpty():
             return
-        prices = read_state(spark, f"{root}/prices", PRICE_STATE_SCHEMA)
+        prices = price_rows(spark, f"{root}/prices")
         dates = regime_state.refresh_contributions(prices, changed, f"{root}/contributions", batch_id)
         daily = regime_state.refresh_daily(spark, f"{root}/contributions", dates, f"{root}/daily", batch_id)
         commit_version(regime_state.regime_from_daily(daily), f"{root}/regime", version=batch_id + 1)

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +22,8 @@ from eodlake.sources.storage import list_dirs, list_files, path_exists, read_mar
 
 #: Manifests that stay readable: a replay needs the last but one, and running queries may still read older ones.
 KEPT_MANIFESTS = 4
+#: New rows of one month that one task merges and writes, about.
+PART_ROWS = 500_000
 
 #: By table: what this run has written and not removed. Nothing else is ever removed.
 _written: dict[str, dict[str, int]] = defaultdict(dict)
@@ -54,6 +58,45 @@ def read_state(
     return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
 
 
+@contextmanager
+def keeping(batch: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that keeps rows which several steps of a micro-batch use, so that they are computed once.
+
+    Kept rows lie in twice as many partitions as the micro-batch is read in, at most: a small one needs few tasks.
+    """
+    kept: list[DataFrame] = []
+    partitions = 2 * batch.rdd.getNumPartitions()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(rows.coalesce(partitions).persist())
+        return kept[-1]
+
+    try:
+        yield keep
+    finally:
+        for rows in kept:
+            rows.unpersist()
+
+
+def merge_rows(
+    new_rows: DataFrame, totals: list[Column], root: str, schema: T.StructType, batch_id: int
+) -> None:
+    """Reduce the stored and the new rows of each (ticker, date) to one row by the aggregates ``totals``.
+
+    The table is partitioned by ``month``. Rows are shuffled and sorted once, for the reduction and for
+    writing; a month of many rows is split over several tasks by ticker.
+    """
+    spark = new_rows.sparkSession
+    counts = {f"month={r['month']}": r["count"] for r in new_rows.groupBy("month").count().collect()}
+    if not counts:
+        return
+    rows = read_state(spark, root, schema, batch_id, set(counts)).unionByName(new_rows.select(*schema.fieldNames()))
+    part = F.pmod(F.xxhash64("ticker"), F.lit(1 + max(counts.values()) // PART_ROWS)).alias("part")
+    keys = ["month", "part", "ticker", "date"]
+    merged = rows.select("*", part).repartition("month", "part").groupBy(*keys).agg(*totals)
+    _write(merged.select(*schema.fieldNames()), set(counts), root, "month", batch_id)
+
+
 def replace_keys(
     new_rows: DataFrame, keys: DataFrame, key_cols: list[str], root: str, schema: T.StructType, partition_col: str,
     batch_id: int,
@@ -64,22 +107,21 @@ def replace_keys(
     fall in are read and written anew. The ``rebalance`` hint keeps each partition in few files
     while splitting an oversized one over several tasks.
     """
-    spark = new_rows.sparkSession
     touched = {f"{partition_col}={r[0]}" for r in keys.select(partition_col).distinct().collect()}
     if not touched:
         return
+    stored = read_state(new_rows.sparkSession, root, schema, batch_id, touched)
+    kept = stored.join(keys.select(*key_cols), key_cols, "left_anti")
+    rows = kept.unionByName(new_rows.select(*schema.fieldNames())).hint("rebalance", partition_col)
+    _write(rows.sortWithinPartitions(partition_col, "ticker"), touched, root, partition_col, batch_id)
+
+
+def _write(rows: DataFrame, touched: set[str], root: str, partition_col: str, batch_id: int) -> None:
+    """Write the touched partitions anew, then the manifest that names them."""
+    spark = rows.sparkSession
     held = _partitions(spark, root, batch_id)
-    stored = read_state(spark, root, schema, batch_id, touched)
-    kept = stored.join(keys.select(*key_cols).distinct(), key_cols, "left_anti")
     folder = f"batch_id={batch_id}"
-    (
-        kept.unionByName(new_rows.select(*schema.fieldNames()))
-        .hint("rebalance", partition_col)
-        .sortWithinPartitions(partition_col, "ticker")
-        .write.mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(f"{root}/{folder}")
-    )
+    rows.write.mode("overwrite").partitionBy(partition_col).parquet(f"{root}/{folder}")
     written = [name for name in list_dirs(spark, f"{root}/{folder}") if "=" in name]
     current = {name: f for name, f in held.items() if name not in touched} | dict.fromkeys(written, folder)
     write_marker(spark, f"{root}/_manifests/{batch_id}.json", json.dumps(current))

@@ -167,3 +167,14 @@ def test_only_sessions_next_to_a_change_are_judged_again(spark):
     moves, keys = fs.alerts_of_changes(prices, changed, 0.15)
     assert {(r.ticker, r.date.month) for r in keys.collect()} == {("AAA", 5), ("AAA", 6), ("BBB", 1)}
     assert [(r.date.month, r.previous_close, r.close, r.daily_return) for r in moves.collect()] == [(5, 10.0, 20.0, 1.0)]
+
+
+def test_rows_are_sorted_into_bars_and_rejects_in_one_pass(spark):
+    rows = _rows("AAA", [1.0, 2.0]) + _rows("aaa ", [1.5], delay=3)
+    junk = (20210320, T0, "daily_20210320.csv", " ", "2021-02-30", "1", "x", "1", "1", None, "1")  # made up for the test
+    landed = landed_rows(spark, [*rows, junk, junk])
+    found = feed.sort_out(landed)
+    same = lambda a, b: canonical_rows([tuple(r) for r in a.collect()]) == canonical_rows([tuple(r) for r in b.collect()])
+    assert same(feed.rejected_rows(found), feed.quarantine_feed_rows(landed)) and feed.rejected_rows(found).count() == 2
+    assert same(feed.finalize_bars(feed.candidates_within(found)), feed.build_price_panel(landed))
+    assert feed.candidates_within(found, end="2021-03-02").count() == 1
