@@ -178,3 +178,14 @@ def test_rows_are_sorted_into_bars_and_rejects_in_one_pass(spark):
     assert same(feed.rejected_rows(found), feed.quarantine_feed_rows(landed)) and feed.rejected_rows(found).count() == 2
     assert same(feed.finalize_bars(feed.candidates_within(found)), feed.build_price_panel(landed))
     assert feed.candidates_within(found, end="2021-03-02").count() == 1
+
+
+def test_only_sessions_since_the_first_change_are_searched_for_moves(spark):
+    closes = [1.0, 2.0, 2.0, 2.0, 4.0, 4.0, 8.0]
+    bars = [("AAA", dt.date(2021, 3, i + 1), c, 10) for i, c in enumerate(closes)] + [("BBB", dt.date(2021, 3, 1), 1.0, 10)]
+    prices = spark.createDataFrame(bars, "ticker string, date date, close double, volume long")
+    changed = spark.createDataFrame([("AAA", dt.date(2021, 3, 5)), ("AAA", dt.date(2021, 3, 7)), ("BBB", dt.date(2021, 3, 1))], "ticker string, date date")
+    changes = cluster_stream.ticker_changes(prices, changed)
+    assert {(r.ticker, r.n_before, r.sessions) for r in changes.collect()} == {("AAA", 4, 7), ("BBB", 0, 1)}
+    moves = cluster_stream.moves_of_changes(prices, changes, 0.15).orderBy("date").collect()
+    assert [(r.date.day, r.trading_index, r.daily_return) for r in moves] == [(5, 4, 1.0), (7, 6, 1.0)]
