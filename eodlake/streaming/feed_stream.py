@@ -244,14 +244,14 @@ def stream_market_regime(
     root = out_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(batch, batch_id, f"{root}/quarantine")
-        changed = upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
-        if changed.isEmpty():
-            return
-        prices = price_rows(spark, f"{root}/prices")
-        dates = regime_state.refresh_contributions(prices, changed, f"{root}/contributions", batch_id)
-        daily = regime_state.refresh_daily(spark, f"{root}/contributions", dates, f"{root}/daily", batch_id)
-        commit_version(regime_state.regime_from_daily(daily), f"{root}/regime", version=batch_id + 1)
+        with keeping(batch) as keep:
+            changed = apply_deliveries(batch, root, batch_id, start, end, keep)
+            if changed.isEmpty():
+                return
+            prices = price_rows(spark, f"{root}/prices")
+            dates = regime_state.refresh_contributions(prices, changed, f"{root}/contributions", batch_id, keep=keep)
+            daily = regime_state.refresh_daily(spark, f"{root}/contributions", dates, f"{root}/daily", batch_id)
+            commit_version(regime_state.regime_from_daily(daily), f"{root}/regime", version=batch_id + 1)
 
     return _start(landed_feed_stream(spark, landing_glob, files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 

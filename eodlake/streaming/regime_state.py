@@ -20,6 +20,7 @@ which holds one row per date.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,15 +30,22 @@ from eodlake.functions.expressions import div, is_finite, rnd, rounded_rolling_m
 from eodlake.operators import regime
 from eodlake.operators.prepare import SESSION_KEYS
 from eodlake.sources.storage import commit_version, latest_version, version_path
-from eodlake.streaming.state import read_state, replace_keys
+from eodlake.streaming.state import merge_rows, read_state
 
-CONTRIBUTION_SCHEMA = T.StructType(
+#: A later micro-batch's value replaces an earlier one: ``batch`` comes first, so it is the larger.
+CONTRIBUTION_TYPE = T.StructType(
     [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("date", T.DateType()),
+        T.StructField("batch", T.LongType()),
         T.StructField("r", T.DoubleType()),
         T.StructField("has_sma", T.BooleanType()),
         T.StructField("above", T.IntegerType()),
+    ]
+)
+CONTRIBUTION_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("value", CONTRIBUTION_TYPE),
         T.StructField("month", T.DateType()),
     ]
 )
@@ -56,30 +64,27 @@ DAILY_SCHEMA = T.StructType(
 def context(prices: DataFrame, starts: DataFrame, window: int, lookback_days: int) -> DataFrame:
     """Each touched ticker's rows from ``window - 1`` sessions before its first change.
 
-    Rows come from a calendar look-back first; tickers with fewer than ``window - 1``
-    earlier sessions in it are read again over their whole history.
+    Rows come from a calendar look-back; tickers with fewer than ``window - 1`` earlier sessions in
+    it are read over their whole history (``_complete``). ``starts`` has one row per ticker and goes to every
+    task, so that only the rows of interest are shuffled.
     """
     floor = starts.agg(F.min("d0")).collect()[0][0]
     if floor is None:
         none = F.lit(None).cast("date")
         return prices.limit(0).select("ticker", "date", "close", "volume", none.alias("d0"), none.alias("d1"), F.lit(True).alias("_complete"))
     lower_month = (floor - dt.timedelta(days=lookback_days)).replace(day=1)
-    recent = (
-        prices.filter(F.col("month") >= F.lit(lower_month))
-        .join(starts, "ticker")
-        .filter(F.col("date") >= F.date_sub(F.col("d0"), lookback_days))
-    )
-    before = recent.filter(F.col("date") < F.col("d0")).groupBy("ticker").agg(F.count(F.lit(1)).alias("n_before"))
-    enough = starts.join(before, "ticker", "left").filter(F.coalesce(F.col("n_before"), F.lit(0)) >= window - 1)
-    short = starts.join(enough.select("ticker"), "ticker", "left_anti")
-    full = prices.join(short, "ticker").withColumn("_complete", F.lit(True))
-    partial = recent.join(enough.select("ticker"), "ticker", "left_semi").withColumn("_complete", F.lit(False))
-    cols = ["ticker", "date", "close", "volume", "d0", "d1", "_complete"]
-    return full.select(*cols).unionByName(partial.select(*cols))
+    recent = F.col("date") >= F.date_sub("d0", lookback_days)
+    earlier = prices.filter(F.col("month") >= F.lit(lower_month)).select("ticker", "date").join(F.broadcast(starts), "ticker")
+    earlier = earlier.filter(recent & (F.col("date") < F.col("d0"))).groupBy("ticker").agg(F.count(F.lit(1)).alias("n_before"))
+    short = F.coalesce("n_before", F.lit(0)) < window - 1
+    starts = starts.join(earlier, "ticker", "left").select("ticker", "d0", "d1", short.alias("_complete"))
+    rows = prices.select("ticker", "date", "close", "volume").join(F.broadcast(starts), "ticker")
+    return rows.filter(F.col("_complete") | recent)
 
 
 def refresh_contributions(
-    prices: DataFrame, changed: DataFrame, contrib_root: str, batch_id: int, window: int = 200, lookback_days: int = 300
+    prices: DataFrame, changed: DataFrame, contrib_root: str, batch_id: int, window: int = 200, lookback_days: int = 300,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Recompute and store the contributions of touched tickers, from their first changed date until no average reaches back to the last.
 
@@ -99,14 +104,14 @@ def refresh_contributions(
     # so their average is always complete; whole histories count from session one.
     has_sma = ~F.col("_complete") | (F.col("_n") >= window)
     ret = div("close", "prev_close") - 1
-    out = rows.select(
-        "ticker", "date",
+    value = F.struct(
+        F.lit(batch_id).cast("long").alias("batch"),
         F.when(is_finite(ret), ret).alias("r"),
         has_sma.alias("has_sma"),
         F.when(has_sma & (rnd("close", 4) > F.col("_sma")), 1).otherwise(0).cast("int").alias("above"),
-        F.trunc("date", "month").alias("month"),
-    ).checkpoint(eager=True)
-    replace_keys(out, out.select("ticker", "date", "month"), ["ticker", "date"], contrib_root, CONTRIBUTION_SCHEMA, "month", batch_id)
+    )
+    out = keep(rows.select("ticker", "date", value.alias("value"), F.trunc("date", "month").alias("month")))
+    merge_rows(out, [F.max("value").alias("value")], contrib_root, CONTRIBUTION_SCHEMA, batch_id)
     return out.select("date", "month").distinct()
 
 
@@ -118,7 +123,8 @@ def refresh_daily(spark: SparkSession, contrib_root: str, dates: DataFrame, dail
     """
     months = {f"month={r[0]}" for r in dates.select("month").distinct().collect()}
     contrib = read_state(spark, contrib_root, CONTRIBUTION_SCHEMA, only=months)
-    sums = contrib.join(dates.select("date"), "date", "left_semi").groupBy("date").agg(
+    contrib = contrib.join(F.broadcast(dates.select("date")), "date", "left_semi").select("date", "value.*")
+    sums = contrib.groupBy("date").agg(
         F.sum("r").alias("sum_r"),
         F.count("r").alias("n_r"),
         F.count(F.lit(1)).alias("n_rows"),

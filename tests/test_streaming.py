@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eodlake.operators import adjustments, feed
 from eodlake.sources.storage import write_marker
-from eodlake.streaming import cluster_stream, state
+from eodlake.streaming import cluster_stream, regime_state, state
 from eodlake.streaming import feed_stream as fs
 from helpers import feed as landed_rows
 from sql_compare import canonical_rows
@@ -189,3 +189,19 @@ def test_only_sessions_since_the_first_change_are_searched_for_moves(spark):
     assert {(r.ticker, r.n_before, r.sessions) for r in changes.collect()} == {("AAA", 4, 7), ("BBB", 0, 1)}
     moves = cluster_stream.moves_of_changes(prices, changes, 0.15).orderBy("date").collect()
     assert [(r.date.day, r.trading_index, r.daily_return) for r in moves] == [(5, 4, 1.0), (7, 6, 1.0)]
+
+
+def test_prices_are_not_shuffled_to_find_the_context_of_a_change(spark):
+    month = dt.date(2021, 3, 1)
+    bars = [("AAA", dt.date(2021, 3, i), 1.0, 10, month) for i in range(1, 9)] + [("BBB", dt.date(2021, 3, 8), 1.0, 10, month)]
+    prices = spark.createDataFrame(bars, "ticker string, date date, close double, volume long, month date")
+    starts = spark.createDataFrame([("AAA", dt.date(2021, 3, 7), dt.date(2021, 3, 8))], "ticker string, d0 date, d1 date")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near = regime_state.context(prices, starts, window=3, lookback_days=3)
+        top = near._jdf.queryExecution().sparkPlan().toString().splitlines()
+        assert next(line for line in top if "Join" in line).strip().startswith(("BroadcastHashJoin", "+- BroadcastHashJoin"))
+        assert sorted((r.ticker, r.date.day) for r in near.collect()) == [("AAA", d) for d in (4, 5, 6, 7, 8)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
