@@ -174,7 +174,9 @@ def stream_feed_to_prices(
     return _start(landed_feed_stream(spark, landing_glob, files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 
 
-def alerts_of_changes(prices: DataFrame, changed: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def alerts_of_changes(
+    prices: DataFrame, changed: DataFrame, threshold: float, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
     """The suspicious moves of changed sessions and of those right after one, and the keys of all these sessions.
 
     ``prices`` has a column ``month``. Only sessions from shortly before a ticker's first change are read;
@@ -183,11 +185,16 @@ def alerts_of_changes(prices: DataFrame, changed: DataFrame, threshold: float) -
     starts = changed.groupBy("ticker").agg(F.min("date").alias("d0"), F.max("date").alias("d1"))
     near = context(prices, starts, window=2, lookback_days=SESSION_GAP_DAYS).select("ticker", "date", "close", "volume")
     near = near.join(changed.select("ticker", "date", F.lit(True).alias("changed")), ["ticker", "date"], "left")
-    follows = F.lag("changed", 1).over(series_window())
-    month = F.trunc("date", "month").alias("month")
-    keys = near.select("ticker", "date", F.coalesce("changed", follows).alias("due")).filter("due").select("ticker", "date", month)
-    moves = adjustments.suspicious_moves(near, threshold).join(keys, ["ticker", "date"])
-    return moves.select(*ALERT_SCHEMA.fieldNames()), keys
+    returns = adjustments.with_session_returns(coerce_panel(near, PANEL_REQUIRED))
+    due = F.coalesce("changed", F.lag("changed", 1).over(series_window()))
+    judged = keep(
+        returns.withColumn("due", due).filter("due").select(
+            "date", "ticker",
+            rnd("prev_close", 4).alias("previous_close"), rnd("close", 4).alias("close"), rnd("daily_return", 6).alias("daily_return"),
+            F.trunc("date", "month").alias("month"), adjustments.is_move(threshold).alias("move"),
+        )
+    )
+    return judged.filter("move").drop("move"), judged.select("ticker", "date", "month")
 
 
 def read_alerts(spark: SparkSession, alerts_root: str, before: int | None = None) -> DataFrame:
@@ -214,17 +221,18 @@ def stream_suspicious_move_alerts(
     alerts_root = f"{root}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(batch, batch_id, f"{root}/quarantine")
-        changed = upsert_price_batch(batch, f"{root}/prices", batch_id, start, end)
-        prices = price_rows(spark, f"{root}/prices")
-        fresh, keys = (rows.checkpoint(eager=True) for rows in alerts_of_changes(prices, changed, threshold))
-        before = read_alerts(spark, alerts_root, batch_id).join(keys.select("ticker", "date"), ["ticker", "date"], "left_semi")
-        before, after = (rows.select(*ALERT_SCHEMA.fieldNames()[:-1]) for rows in (before, fresh))
-        raised = after.exceptAll(before).withColumn("action", F.lit("raised"))
-        withdrawn = before.exceptAll(after).withColumn("action", F.lit("withdrawn"))
-        log = raised.unionByName(withdrawn)
-        log.write.mode("overwrite").parquet(f"{root}/alert_log/batch_id={batch_id}")
-        replace_keys(fresh, keys, ["ticker", "date"], alerts_root, ALERT_SCHEMA, "month", batch_id)
+        with keeping(batch) as keep:
+            changed = apply_deliveries(batch, root, batch_id, start, end, keep)
+            fresh, keys = alerts_of_changes(price_rows(spark, f"{root}/prices"), changed, threshold, keep)
+            held = read_state(spark, alerts_root, ALERT_SCHEMA, batch_id)
+            held = keep(held.join(keys.select("ticker", "date"), ["ticker", "date"], "left_semi"))
+            before, after = (rows.select(*ALERT_SCHEMA.fieldNames()[:-1]) for rows in (held, fresh))
+            raised = after.exceptAll(before).withColumn("action", F.lit("raised"))
+            withdrawn = before.exceptAll(after).withColumn("action", F.lit("withdrawn"))
+            log = raised.unionByName(withdrawn)
+            log.write.mode("overwrite").parquet(f"{root}/alert_log/batch_id={batch_id}")
+            judged = held.unionByName(fresh).select("ticker", "date", "month")
+            replace_keys(fresh, judged, ["ticker", "date"], alerts_root, ALERT_SCHEMA, "month", batch_id)
 
     return _start(landed_feed_stream(spark, landing_glob, files_per_trigger), handle, f"{root}/_checkpoint", available_now)
 

@@ -205,3 +205,11 @@ def test_prices_are_not_shuffled_to_find_the_context_of_a_change(spark):
         assert sorted((r.ticker, r.date.day) for r in near.collect()) == [("AAA", d) for d in (4, 5, 6, 7, 8)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_months_without_alerts_are_not_written_anew(spark, scratch):
+    for name, rows in (("f1", _rows("AAA", [1.0, 2.0])), ("f2", _rows("BBB", [1.0, 1.0]))):
+        _land(spark, rows, f"{scratch}/land/{name}")
+        fs.run_to_end(fs.stream_suspicious_move_alerts(spark, f"{scratch}/land/*", f"{scratch}/out"))
+    assert [(r.ticker, r.daily_return) for r in fs.read_alerts(spark, f"{scratch}/out/alerts").collect()] == [("AAA", 1.0)]
+    assert {p.name for p in Path(f"{scratch}/out/alerts").glob("batch_id=*")} == {"batch_id=0"}
