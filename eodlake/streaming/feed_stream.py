@@ -10,8 +10,8 @@ micro-batch starts from the same state and leaves the same table:
 * prices keep each key's winning delivery (a ``max`` over arrival time, close,
   volume), which new deliveries only ever raise, so late and repeated rows of any
   age are safe;
-* intraday polls use Spark's stateful aggregation, whose state store versions the
-  counts with the checkpoint, and the sink writes absolute values;
+* intraday polls keep each key's count, latest poll and whether its daily bar has landed,
+  merged with the months that a micro-batch touches;
 * alerts are raised or withdrawn for the changed sessions and those that follow them, and
   the regime is recomputed for the dates that a change can reach.
 """
@@ -33,7 +33,6 @@ from eodlake.operators.feed import (
     bar_columns,
     candidate,
     candidates_within,
-    quarantine_feed_rows,
     rejected_rows,
     sort_out,
     valid_bars,
@@ -80,10 +79,8 @@ INTRADAY_SCHEMA = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
         T.StructField("date", T.DateType()),
-        T.StructField("polled_at", T.TimestampType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
         T.StructField("polls", T.LongType()),
+        T.StructField("latest", T.StructType(BAR_TYPE.fields[:3])),
         T.StructField("superseded", T.BooleanType()),
         T.StructField("month", T.DateType()),
     ]
@@ -140,19 +137,10 @@ def apply_deliveries(batch: DataFrame, root: str, batch_id: int, start, end, kee
     return changed
 
 
-def _quarantine(batch: DataFrame, batch_id: int, quarantine_root: str) -> None:
-    """Write this micro-batch's rejected rows to its own folder (a replay overwrites it)."""
-    quarantine_feed_rows(batch).write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
-
-
 def _start(
-    stream: DataFrame,
-    handler: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    available_now: bool,
-    output_mode: str = "append",
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
 ) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -289,36 +277,33 @@ def stream_intraday_latest_bar(
 ) -> StreamingQuery:
     """Keep, per (ticker, session), the latest intraday poll and whether the daily bar has landed.
 
-    A streaming aggregation holds the per-key state (poll count, latest poll,
-    daily-bar flag) in the state store; each micro-batch upserts the keys it updated.
+    A micro-batch is reduced to one row per key (map-side), then merged with the stored rows of the
+    months it touches. Keys without a poll are kept too, since their daily bar may land first.
     """
     root = out_root.rstrip("/")
     rows = _intraday_rows(landed_feed_stream(spark, landing_glob, files_per_trigger))
     poll = F.when(F.col("is_poll"), F.struct("received_at", "close", "volume"))
-    state = rows.groupBy("ticker", "date").agg(
-        F.count_if("is_poll").alias("polls"),
-        F.max(poll).alias("latest"),
-        F.bool_or("is_daily").alias("superseded"),
-    )
-    table = f"{root}/intraday"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.filter(F.col("polls") > 0).select(
-            "ticker", "date",
-            F.col("latest.received_at").alias("polled_at"),
-            rnd("latest.close", 4).alias("close"),
-            round_volume("latest.volume").alias("volume"),
-            F.col("polls").cast("long").alias("polls"),
-            F.col("superseded"),
-            F.trunc("date", "month").alias("month"),
-        ).checkpoint(eager=True)
-        replace_keys(updated, updated.select("ticker", "date", "month"), ["ticker", "date"], table, INTRADAY_SCHEMA, "month", batch_id)
+        with keeping(batch) as keep:
+            fresh = keep(batch.groupBy("ticker", "date").agg(
+                F.count_if("is_poll").alias("polls"), F.max(poll).alias("latest"), F.bool_or("is_daily").alias("superseded"),
+            )).withColumn("month", F.trunc("date", "month"))
+            totals = [F.sum("polls").alias("polls"), F.max("latest").alias("latest"), F.bool_or("superseded").alias("superseded")]
+            merge_rows(fresh, totals, f"{root}/intraday", INTRADAY_SCHEMA, batch_id)
 
-    return _start(state, handle, f"{root}/_checkpoint", available_now, output_mode="update")
+    return _start(rows, handle, f"{root}/_checkpoint", available_now)
 
 
 def read_intraday(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_state(spark, f"{out_root.rstrip('/')}/intraday", INTRADAY_SCHEMA).drop("month")
+    rows = read_state(spark, f"{out_root.rstrip('/')}/intraday", INTRADAY_SCHEMA).filter(F.col("polls") > 0)
+    return rows.select(
+        "ticker", "date",
+        F.col("latest.received_at").alias("polled_at"),
+        rnd("latest.close", 4).alias("close"),
+        round_volume("latest.volume").alias("volume"),
+        "polls", "superseded",
+    )
 
 
 def run_to_end(query: StreamingQuery) -> None:

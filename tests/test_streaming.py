@@ -213,3 +213,13 @@ def test_months_without_alerts_are_not_written_anew(spark, scratch):
         fs.run_to_end(fs.stream_suspicious_move_alerts(spark, f"{scratch}/land/*", f"{scratch}/out"))
     assert [(r.ticker, r.daily_return) for r in fs.read_alerts(spark, f"{scratch}/out/alerts").collect()] == [("AAA", 1.0)]
     assert {p.name for p in Path(f"{scratch}/out/alerts").glob("batch_id=*")} == {"batch_id=0"}
+
+
+def test_a_daily_bar_can_land_before_its_polls(spark, scratch):
+    at = dt.datetime(2021, 3, 1, 9)
+    poll = (int(at.strftime("%Y%m%d%H%M%S")), at, "intraday_poll_aaa.csv", "AAA", "2021-03-01", "1", "1", "1", "7", None, "5")
+    for name, rows in (("f1", _rows("AAA", [1.0])), ("f2", [poll])):
+        _land(spark, rows, f"{scratch}/land/{name}")
+        fs.run_to_end(fs.stream_intraday_latest_bar(spark, f"{scratch}/land/*", f"{scratch}/out"))
+    assert [(r.close, r.polls, r.superseded) for r in fs.read_intraday(spark, f"{scratch}/out").collect()] == [(7.0, 1, True)]
+    assert not Path(f"{scratch}/out/_checkpoint/state").exists()  # no key is held in the executors' memory
